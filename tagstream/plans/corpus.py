@@ -179,3 +179,21 @@ def generated_author_leaderboard(
 def read_corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus line table (line_id, value)."""
     return read_table(spark, data_dir, CORPUS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CORPUS_WORD_COUNTS_SQL = """
+SELECT token, count(*)::BIGINT AS n FROM (SELECT unnest(string_split(value, ' ')) AS token FROM corpus_lines)
+GROUP BY token
+"""
+
+MARKOV_TRANSITIONS_SQL = r"""
+WITH w AS (
+    SELECT regexp_extract_all(value, '[^ \t\n\r\f\x0B]+') AS words FROM corpus_lines
+),
+p AS (SELECT ['', ''] || words || [''] AS pad, len(words) AS m FROM w WHERE len(words) > 0),
+t AS (SELECT pad[i + 1] AS word1, pad[i + 2] AS word2, pad[i + 3] AS "next" FROM p, range(0, m + 1) AS r(i)),
+c AS (SELECT word1, word2, "next", count(*)::BIGINT AS n FROM t GROUP BY ALL)
+SELECT word1, word2, "next", n, n / sum(n) OVER (PARTITION BY word1, word2) AS probability FROM c
+"""

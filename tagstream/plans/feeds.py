@@ -109,3 +109,60 @@ def topic_publish(
     records = as_records(read_table(spark, data_dir, CORPUS), topic)
     publish(records, folder)
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(folder).select("key", "value", "topic")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ALL = """
+rec AS (
+    SELECT * FROM (SELECT * FROM text_feed UNION ALL SELECT * FROM tweet_feed)
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+)
+"""
+
+TOPIC_REPLAY_SQL = f"""
+WITH {_ALL}
+SELECT topic, "partition", "offset", "timestamp" AS ts, try(decode(value)) AS payload
+FROM rec WHERE topic = 'chatter_signed' AND try(decode(value)) IS NOT NULL
+"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+WITH {_ALL}
+SELECT topic, "partition", "offset", CASE WHEN value IS NULL THEN 'null_value' ELSE 'invalid_utf8' END AS reason
+FROM rec WHERE value IS NULL OR try(decode(value)) IS NULL
+"""
+
+DISTINCT_RECORDS_SQL = f"""
+WITH {_ALL}
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM rec
+"""
+
+OFFSET_GAPS_SQL = f"""
+WITH {_ALL},
+o AS (SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM rec)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end FROM o WHERE nxt > "offset" + 1
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH {_ALL},
+m AS (
+    SELECT topic, "partition", "offset", "timestamp" AS ts,
+           max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM rec
+)
+SELECT topic, "partition", "offset", ts, (epoch_us(mark) - epoch_us(ts))::BIGINT AS lag_us
+FROM m WHERE epoch_us(mark) - epoch_us(ts) > 60000000
+"""
+
+FEED_VOLUME_SQL = f"""
+WITH {_ALL}
+SELECT topic, make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS window_start,
+       count(*)::BIGINT AS records, coalesce(sum(octet_length(value)), 0)::BIGINT AS payload_bytes,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values
+FROM rec GROUP BY ALL
+"""
+
+TOPIC_PUBLISH_SQL = """
+SELECT NULL::BLOB AS key, encode(value) AS value, 'corpus_replay' AS topic FROM corpus_lines
+"""

@@ -198,3 +198,93 @@ def author_top_words(spark: SparkSession, data_dir: str, user: str = "orla", run
 def author_top_hashtags(spark: SparkSession, data_dir: str, user: str = "orla", run_dir: str | None = None) -> DataFrame:
     """Running top 10 hashtag tokens of one roster author (default Orla)."""
     return author_leaderboard(spark, data_dir, user, HASHTAG, run_dir=run_dir, job="author_top_hashtags")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SIGNED = """
+rec AS (
+    SELECT * FROM text_feed WHERE topic = 'chatter_signed'
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+),
+dec AS (SELECT "partition", "offset", "timestamp" AS ts, try(decode(value)) AS payload FROM rec),
+sig AS (
+    SELECT "partition", "offset", ts, payload,
+           substr(payload, 1, strpos(payload, ':') - 1) AS author,
+           substr(payload, strpos(payload, ':') + 1) AS body
+    FROM dec WHERE payload IS NOT NULL AND strpos(payload, ':') > 0
+)
+"""
+
+SIGNED_MESSAGES_SQL = f"""
+WITH {_SIGNED}
+SELECT "partition", "offset", ts, author, body FROM sig
+"""
+
+SIGNED_MESSAGE_REJECTS_SQL = f"""
+WITH {_SIGNED.replace("WHERE payload IS NOT NULL AND strpos(payload, ':') > 0", "WHERE payload IS NOT NULL")}
+SELECT "partition", "offset",
+       CASE WHEN strpos(payload, ':') > 0 THEN author END AS author,
+       CASE WHEN strpos(payload, ':') = 0 THEN 'no_colon' ELSE 'unknown_author' END AS reason
+FROM sig
+WHERE strpos(payload, ':') = 0 OR lower(author) NOT IN (SELECT lower(name) FROM roster)
+"""
+
+AUTHOR_ROSTER_ACTIVITY_SQL = f"""
+WITH {_SIGNED},
+a AS (
+    SELECT lower(author) AS k, count(*) AS messages,
+           sum(len(string_split(body, ' '))) AS tokens, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM sig GROUP BY 1
+)
+SELECT r.name, coalesce(a.messages, 0)::BIGINT AS messages, coalesce(a.tokens, 0)::BIGINT AS tokens,
+       a.first_ts, a.last_ts
+FROM roster AS r LEFT JOIN a ON a.k = lower(r.name)
+"""
+
+UNKNOWN_AUTHORS_SQL = f"""
+WITH {_SIGNED}
+SELECT author, count(*)::BIGINT AS messages FROM sig
+WHERE lower(author) NOT IN (SELECT lower(name) FROM roster) GROUP BY author
+"""
+
+AUTHOR_MESSAGE_COUNTS_SQL = f"""
+WITH {_SIGNED}
+SELECT make_timestamp((epoch_us(ts) // 60000000) * 60000000) AS window_start, lower(author) AS author,
+       count(*)::BIGINT AS messages
+FROM sig GROUP BY ALL
+"""
+
+_AUTHOR_TOKENS = f"""
+{_SIGNED},
+toks AS (SELECT lower(author) AS author, unnest(string_split(body, ' ')) AS token FROM sig)
+"""
+
+AUTHOR_WORD_TOTALS_SQL = f"""
+WITH {_AUTHOR_TOKENS}
+SELECT author, token, count(*)::BIGINT AS n FROM toks GROUP BY ALL
+"""
+
+AUTHOR_HASHTAG_TOTALS_SQL = f"""
+WITH {_AUTHOR_TOKENS}
+SELECT author, token, count(*)::BIGINT AS n FROM toks WHERE contains(token, '#') GROUP BY ALL
+"""
+
+AUTHOR_TOP_WORDS_ALL_SQL = f"""
+WITH {_AUTHOR_TOKENS},
+c AS (SELECT author, token, count(*)::BIGINT AS n FROM toks GROUP BY ALL)
+SELECT author, (row_number() OVER (PARTITION BY author ORDER BY n DESC, token ASC))::INTEGER AS rank, token, n
+FROM c QUALIFY rank <= 10
+"""
+
+
+def _author_top(filter_sql: str) -> str:
+    return f"""
+WITH {_AUTHOR_TOKENS},
+c AS (SELECT token, count(*)::BIGINT AS n FROM toks WHERE author = 'orla' {filter_sql} GROUP BY token)
+SELECT (row_number() OVER (ORDER BY n DESC, token ASC))::INTEGER AS rank, token, n FROM c QUALIFY rank <= 10
+"""
+
+
+AUTHOR_TOP_WORDS_SQL = _author_top("")
+AUTHOR_TOP_HASHTAGS_SQL = _author_top("AND contains(token, '#')")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import HASHTAG, MENTION
+from tagstream.functions.text import tokens as tokens_of
 from tagstream.operators.counts import (
     count_order,
     count_tokens,
@@ -41,9 +42,15 @@ from tagstream.workspace import ensure_checkpoint_dir, new_run_dir
 DEFAULT_SEED = {"hello": 1, "world": 1}
 
 
-def topic_messages(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC, stream: bool = False) -> DataFrame:
-    """Distinct, readable records of ``topic`` as (ts, payload)."""
-    path = table_path(data_dir, TEXT_FEED)
+def topic_messages(
+    spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC, stream: bool = False, feed_path: str | None = None
+) -> DataFrame:
+    """Distinct, readable records of ``topic`` as (ts, payload).
+
+    ``feed_path`` reads another archive (file, folder or glob) of the topic
+    than the data folder's ``text_feed``.
+    """
+    path = feed_path or table_path(data_dir, TEXT_FEED)
     feed = stream_feed(spark, path, topic) if stream else read_feed(spark, path, topic)
     return decoded_messages(distinct_records(feed))
 
@@ -284,10 +291,15 @@ def running_leaderboard(
     run_dir: str | None = None,
     job: str = "leaderboard",
     preview: int = 0,
+    feed_path: str | None = None,
 ) -> DataFrame:
-    """Running top k tokens (rank, token, n), published every trigger."""
+    """Running top k tokens (rank, token, n), published every trigger.
+
+    Called again with the same ``run_dir`` it resumes from its checkpoint and
+    counts only records it has not seen.
+    """
     run = _run_dir(spark, job, run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path)
     totals = count_tokens(explode_tokens(msgs, "payload", marker))
     sink = LeaderboardSink(f"{run}/board", k, preview=preview)
     run_stream(totals, f"{run}/checkpoint", sink, "update")
@@ -358,3 +370,174 @@ def hashtag_window_change(spark: SparkSession, data_dir: str, seconds: int = 60,
     msgs = topic_messages(spark, data_dir, topic)
     tok = explode_tokens(msgs, "payload", HASHTAG, keep=["ts"])
     return with_previous_window(tok, seconds).select("window_start", "token", "n", "prev_n")
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_hashtag_heavy_hitters(
+    spark: SparkSession,
+    data_dir: str,
+    support: float = 0.01,
+    eps: float = 0.001,
+    topic: str = PLAIN_TOPIC,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Hashtags holding at least ``support`` of all hashtag uses, in bounded memory.
+
+    Each trigger's hashtag counts update a Count-Min sketch of fixed size; the
+    reported n is the sketch estimate, within eps * N above the true count.
+    """
+    from tagstream.operators.sketches import HeavyHitterSink
+
+    run = _run_dir(spark, "approx_hashtag_heavy_hitters", run_dir)
+    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    sink = HeavyHitterSink(f"{run}/sketch", support, eps)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        sink(count_tokens(explode_tokens(batch, "payload", HASHTAG)), batch_id)
+
+    run_stream(msgs, f"{run}/checkpoint", per_batch, "append")
+    return sink.result(spark).select("token", F.col("n").cast("bigint"))
+
+
+def approx_distinct_tokens_per_window(
+    spark: SparkSession,
+    data_dir: str,
+    length: str = "60 seconds",
+    rsd: float = 0.01,
+    topic: str = PLAIN_TOPIC,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Per window: exact record count and a HyperLogLog++ estimate of distinct tokens.
+
+    At 1% relative standard deviation an estimate strays 5% from the exact
+    count only at five standard deviations; the sketch per window has a fixed
+    size however large the vocabulary.
+    """
+    run = _run_dir(spark, "approx_distinct_tokens_per_window", run_dir)
+    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    tok = msgs.select("ts", F.posexplode(tokens_of("payload")).alias("pos", "token"))
+    per_window = (
+        tok.groupBy(F.window("ts", length).alias("w"))
+        .agg(
+            F.count_if(F.col("pos") == 0).cast("bigint").alias("records"),
+            F.greatest(F.approx_count_distinct("token", rsd), F.lit(1)).cast("bigint").alias("distinct_estimate"),
+        )
+        .select(F.col("w.start").alias("window_start"), "records", "distinct_estimate")
+    )
+    sink = ChangelogSink(f"{run}/windows", ["window_start"])
+    run_stream(per_window, f"{run}/checkpoint", sink, "update")
+    return sink.current(spark).select("window_start", "records", "distinct_estimate")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the job of the same name returns, over the
+# tables registered as views under their own names.
+
+_PLAIN_TOKENS = """
+rec AS (
+    SELECT * FROM text_feed WHERE topic = 'chatter'
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+),
+msgs AS (SELECT "timestamp" AS ts, try(decode(value)) AS payload FROM rec),
+toks AS (SELECT ts, unnest(string_split(payload, ' ')) AS token FROM msgs WHERE payload IS NOT NULL)
+"""
+
+
+def _bucket(seconds: int) -> str:
+    us = seconds * 1_000_000
+    return f"make_timestamp((epoch_us(ts) // {us}) * {us})"
+
+
+WORD_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS}
+SELECT {_bucket(10)} AS window_start, token, count(*)::BIGINT AS n FROM toks GROUP BY ALL
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS}
+SELECT {_bucket(5)} AS window_start, token, count(*)::BIGINT AS n
+FROM toks WHERE contains(token, '#') GROUP BY ALL
+"""
+
+MENTION_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS}
+SELECT {_bucket(5)} AS window_start, token, count(*)::BIGINT AS n
+FROM toks WHERE contains(token, '@') GROUP BY ALL
+"""
+
+RUNNING_WORD_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS},
+c AS (
+    SELECT token, count(*) AS n FROM toks GROUP BY token
+    UNION ALL SELECT * FROM (VALUES ('hello', 1), ('world', 1)) AS seed(token, n)
+)
+SELECT token, sum(n)::BIGINT AS n FROM c GROUP BY token
+"""
+
+SEEDED_TOKEN_TOTALS_SQL = f"""
+WITH {_PLAIN_TOKENS},
+c AS (
+    SELECT token, count(*) AS n FROM toks GROUP BY token
+    UNION ALL SELECT token, n FROM initial_counts
+)
+SELECT token, sum(n)::BIGINT AS n FROM c GROUP BY token
+"""
+
+RUNNING_HASHTAG_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS}
+SELECT token, count(*)::BIGINT AS n FROM toks WHERE contains(token, '#') GROUP BY token
+"""
+
+RUNNING_MENTION_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS}
+SELECT token, count(*)::BIGINT AS n FROM toks WHERE contains(token, '@') GROUP BY token
+"""
+
+
+def _top(filter_sql: str, k: int | None) -> str:
+    limit = f"QUALIFY rank <= {k}" if k else ""
+    return f"""
+WITH {_PLAIN_TOKENS},
+c AS (SELECT token, count(*)::BIGINT AS n FROM toks {filter_sql} GROUP BY token)
+SELECT (row_number() OVER (ORDER BY n DESC, token ASC))::INTEGER AS rank, token, n FROM c {limit}
+"""
+
+
+TOP_HASHTAGS_SQL = _top("WHERE contains(token, '#')", 10)
+TOP_MENTIONS_SQL = _top("WHERE contains(token, '@')", 10)
+TOP_WORDS_SQL = _top("", 10)
+RANKED_HASHTAG_TOTALS_SQL = _top("WHERE contains(token, '#')", None)
+
+
+def _window_top(filter_sql: str) -> str:
+    return f"""
+WITH {_PLAIN_TOKENS},
+c AS (SELECT {_bucket(10)} AS window_start, token, count(*)::BIGINT AS n FROM toks {filter_sql} GROUP BY ALL)
+SELECT window_start,
+       (row_number() OVER (PARTITION BY window_start ORDER BY n DESC, token ASC))::INTEGER AS rank,
+       token, n
+FROM c QUALIFY rank <= 10
+"""
+
+
+WINDOW_TOP_HASHTAGS_SQL = _window_top("WHERE contains(token, '#')")
+WINDOW_TOP_WORDS_SQL = _window_top("")
+
+SLIDING_HASHTAG_COUNTS_SQL = f"""
+WITH {_PLAIN_TOKENS},
+w AS (
+    SELECT {_bucket(10)} - to_seconds(10 * k) AS window_start, token
+    FROM toks, range(6) AS r(k) WHERE contains(token, '#')
+)
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, token, count(*)::BIGINT AS n
+FROM w GROUP BY ALL
+"""
+
+HASHTAG_WINDOW_CHANGE_SQL = f"""
+WITH {_PLAIN_TOKENS},
+c AS (SELECT {_bucket(60)} AS window_start, token, count(*)::BIGINT AS n FROM toks WHERE contains(token, '#') GROUP BY ALL)
+SELECT c.window_start, c.token, c.n, coalesce(p.n, 0)::BIGINT AS prev_n
+FROM c LEFT JOIN c AS p ON p.token = c.token AND p.window_start = c.window_start - INTERVAL 60 SECOND
+"""

@@ -271,3 +271,184 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("t.uses").cast("bigint").alias("uses"),
         F.count(F.lit(1)).cast("bigint").alias("statuses"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSED = r"""
+rec AS (
+    SELECT * FROM tweet_feed
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+),
+dec AS (SELECT "partition", "offset", "timestamp" AS ts, value, try(decode(value)) AS payload FROM rec),
+js AS (
+    SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN payload END AS doc FROM dec
+),
+parsed AS (
+    SELECT *,
+        json_type(doc) AS doc_type,
+        json_type(doc, '$.user.screen_name') AS author_type,
+        json_extract_string(doc, '$.user.screen_name') AS author,
+        json_type(doc, '$.entities.hashtags') AS h_type,
+        json_type(doc, '$.entities.user_mentions') AS m_type,
+        list_transform(json_extract(doc, '$.entities.hashtags[*]'), lambda e: json_extract_string(e, '$.text')) AS htexts,
+        list_transform(json_extract(doc, '$.entities.user_mentions[*]'), lambda e: json_extract_string(e, '$.screen_name')) AS mnames
+    FROM js
+),
+checked AS (
+    SELECT *,
+        author_type = 'VARCHAR' AND h_type = 'ARRAY' AND m_type = 'ARRAY'
+            AND len(list_filter(htexts, lambda x: x IS NULL)) = 0
+            AND len(list_filter(mnames, lambda x: x IS NULL)) = 0 AS complete
+    FROM parsed
+),
+usable AS (
+    SELECT "partition", "offset", ts, author,
+        list_transform(mnames, lambda m: '@' || m) || [author] AS people,
+        list_filter(list_transform(htexts, lambda h: '#' || h), lambda h: NOT regexp_matches(h, '[^\x00-\x7F]')) AS hashtags,
+        list_transform(htexts, lambda h: '#' || h) AS all_hashtags
+    FROM checked WHERE coalesce(complete, false) AND len(htexts) > 0
+)
+"""
+
+HASHTAG_PARTICIPANTS_SQL = f"""
+WITH {_PARSED},
+uses AS (SELECT ts, author, people, unnest(hashtags) AS hashtag FROM usable)
+SELECT make_timestamp((epoch_us(ts) // 10000000) * 10000000) AS window_start, hashtag,
+       sum(CASE WHEN contains(author, '@') THEN 0 ELSE 1 END)::BIGINT AS n,
+       list_sort(list_distinct(flatten(list(people)))) AS people
+FROM uses GROUP BY ALL
+"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH p AS ({HASHTAG_PARTICIPANTS_SQL})
+SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY n DESC, hashtag ASC))::INTEGER AS rank,
+       hashtag, n, people
+FROM p WHERE n >= 1 QUALIFY rank <= 20
+"""
+
+RUNNING_HASHTAG_PARTICIPANTS_SQL = f"""
+WITH {_PARSED},
+uses AS (SELECT author, people, unnest(hashtags) AS hashtag FROM usable)
+SELECT hashtag, sum(CASE WHEN contains(author, '@') THEN 0 ELSE 1 END)::BIGINT AS n,
+       list_sort(list_distinct(flatten(list(people)))) AS people
+FROM uses GROUP BY hashtag
+"""
+
+RUNNING_TRENDING_HASHTAGS_SQL = f"""
+WITH p AS ({RUNNING_HASHTAG_PARTICIPANTS_SQL})
+SELECT (row_number() OVER (ORDER BY n DESC, hashtag ASC))::INTEGER AS rank, hashtag, n, people
+FROM p WHERE n >= 1 QUALIFY rank <= 20
+"""
+
+TOP_STATUS_HASHTAGS_SQL = f"""
+WITH {_PARSED},
+c AS (SELECT hashtag, count(*)::BIGINT AS uses FROM (SELECT unnest(hashtags) AS hashtag FROM usable) GROUP BY hashtag)
+SELECT (row_number() OVER (ORDER BY uses DESC, hashtag ASC))::INTEGER AS rank, hashtag, uses
+FROM c QUALIFY rank <= 10
+"""
+
+HASHTAG_PEOPLE_COUNTS_SQL = f"""
+WITH {_PARSED},
+uses AS (SELECT "partition", "offset", author, people, unnest(hashtags) AS hashtag FROM usable),
+n AS (SELECT hashtag, sum(CASE WHEN contains(author, '@') THEN 0 ELSE 1 END)::BIGINT AS n,
+             count(DISTINCT author)::BIGINT AS authors FROM uses GROUP BY hashtag),
+pp AS (SELECT hashtag, count(DISTINCT person)::BIGINT AS people
+       FROM (SELECT hashtag, unnest(people) AS person FROM uses) GROUP BY hashtag)
+SELECT n.hashtag, n.n, pp.people, n.authors FROM n JOIN pp USING (hashtag)
+"""
+
+STATUS_MENTION_COUNTS_SQL = f"""
+WITH {_PARSED},
+ok AS (
+    SELECT ts, mnames FROM checked
+    WHERE m_type = 'ARRAY' AND len(list_filter(mnames, lambda x: x IS NULL)) = 0
+)
+SELECT make_timestamp((epoch_us(ts) // 5000000) * 5000000) AS window_start, '@' || m AS mention,
+       count(*)::BIGINT AS n
+FROM (SELECT ts, unnest(mnames) AS m FROM ok) GROUP BY ALL
+"""
+
+TWEET_ENTITIES_SQL = f"""
+WITH {_PARSED}
+SELECT "partition", "offset", ts, author, people, hashtags FROM usable
+"""
+
+TWEET_REJECTS_SQL = f"""
+WITH {_PARSED},
+r AS (
+    SELECT "partition", "offset",
+        CASE WHEN value IS NULL THEN 'null_value'
+             WHEN doc IS NULL OR doc_type <> 'OBJECT' THEN 'not_json'
+             WHEN NOT coalesce(complete, false) THEN 'missing_field'
+             WHEN len(htexts) = 0 THEN 'no_hashtags' END AS reason
+    FROM checked
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+HASHTAG_PERSON_PAIRS_SQL = f"""
+WITH {_PARSED},
+h AS (SELECT "partition", "offset", people, unnest(hashtags) AS hashtag FROM usable)
+SELECT "partition", "offset", hashtag, person, NOT contains(person, '@') AS is_author
+FROM (SELECT "partition", "offset", hashtag, unnest(people) AS person FROM h)
+"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH {_PARSED},
+s AS (SELECT "partition", "offset", unnest(list_distinct(hashtags)) AS tag FROM usable)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS statuses
+FROM s AS a JOIN s AS b ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.tag < b.tag
+GROUP BY ALL
+"""
+
+MENTION_GRAPH_SQL = f"""
+WITH {_PARSED},
+ok AS (
+    SELECT author, mnames FROM checked
+    WHERE author_type = 'VARCHAR' AND m_type = 'ARRAY' AND len(list_filter(mnames, lambda x: x IS NULL)) = 0
+)
+SELECT author, mentioned, count(*)::BIGINT AS mentions
+FROM (SELECT author, unnest(mnames) AS mentioned FROM ok) GROUP BY ALL
+"""
+
+STATUSES_PER_AUTHOR_SQL = f"""
+WITH {_PARSED},
+st AS (
+    SELECT author, json_extract(doc, '$.id')::BIGINT AS id, ts FROM checked
+    WHERE author_type = 'VARCHAR' AND json_type(doc, '$.id') IN ('UBIGINT', 'BIGINT')
+)
+SELECT author, count(*)::BIGINT AS statuses, count(DISTINCT id)::BIGINT AS distinct_ids,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM st GROUP BY author
+"""
+
+DISTINCT_STATUSES_SQL = f"""
+WITH {_PARSED},
+st AS (
+    SELECT json_extract(doc, '$.id')::BIGINT AS id, "partition", "offset", ts, payload AS value FROM checked
+    WHERE json_type(doc, '$.id') IN ('UBIGINT', 'BIGINT')
+)
+SELECT id, "partition", "offset", ts, value FROM st
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts, "partition", "offset") = 1
+"""
+
+NON_ASCII_HASHTAGS_SQL = r"""
+WITH """ + _PARSED + r""",
+h AS (
+    SELECT "partition", "offset", len(hashtags) = 0 AS emptied, unnest(all_hashtags) AS hashtag FROM usable
+),
+bad AS (SELECT * FROM h WHERE regexp_matches(hashtag, '[^\x00-\x7F]'))
+SELECT hashtag, count(*)::BIGINT AS uses,
+       count(DISTINCT ("partition", "offset"))::BIGINT AS statuses,
+       count(DISTINCT CASE WHEN emptied THEN ("partition", "offset") END)::BIGINT AS emptied
+FROM bad GROUP BY hashtag
+"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH {_PARSED},
+h AS (SELECT "partition", "offset", ts, unnest(hashtags) AS hashtag FROM usable)
+SELECT hashtag, min(ts) AS first_seen, max(ts) AS last_seen, count(*)::BIGINT AS uses,
+       count(DISTINCT ("partition", "offset"))::BIGINT AS statuses
+FROM h GROUP BY hashtag
+"""

@@ -159,6 +159,7 @@ def per_trigger_counts(
     preview: int = 10,
     run_dir: str | None = None,
     job: str = "per_trigger_counts",
+    feed_path: str | None = None,
 ) -> DataFrame:
     """Counts of exactly the records each micro-batch received: batch_id, token, n.
 
@@ -167,7 +168,7 @@ def per_trigger_counts(
     triggers by the stream's deduplication state.
     """
     run = _run_dir(spark, job, run_dir)
-    feed = stream_feed(spark, table_path(data_dir, TEXT_FEED), topic, max_files_per_trigger)
+    feed = stream_feed(spark, feed_path or table_path(data_dir, TEXT_FEED), topic, max_files_per_trigger)
     msgs = decoded_messages(distinct_records(feed))
 
     def per_batch(batch: DataFrame) -> DataFrame:
@@ -198,10 +199,11 @@ def running_counts(
     topic: str = PLAIN_TOPIC,
     run_dir: str | None = None,
     job: str = "running_counts",
+    feed_path: str | None = None,
 ) -> DataFrame:
     """All-time totals per token, writing only changed totals each trigger."""
     run = _run_dir(spark, job, run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path)
     totals = count_tokens(explode_tokens(msgs, "payload", marker))
     sink = ChangelogSink(f"{run}/totals", ["token"])
     run_stream(totals, f"{run}/checkpoint", sink, "update")
@@ -224,6 +226,7 @@ def running_word_counts(
     seed: dict[str, int] | None = None,
     topic: str = PLAIN_TOPIC,
     run_dir: str | None = None,
+    feed_path: str | None = None,
 ) -> DataFrame:
     """All-time word totals started from seed counts, every total emitted each trigger.
 
@@ -233,7 +236,7 @@ def running_word_counts(
     """
     seed = DEFAULT_SEED if seed is None else seed
     run = _run_dir(spark, "running_word_counts", run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path)
     totals = count_tokens(explode_tokens(msgs, "payload"))
     seed_df = spark.createDataFrame(list(seed.items()), "token string, n bigint")
     sink = SnapshotSink(f"{run}/totals", lambda batch: seeded_totals(batch, seed_df), preview=10)

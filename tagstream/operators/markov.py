@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Most walk rows (walks x tries) sent whole to every task in a sampling step.
+BROADCAST_WALKS = 2_000_000
+
 # Characters that separate words: space, tab, newline, carriage return, form feed, vertical tab.
 WORD_PATTERN = r"[^ \t\n\r\f\x0B]+"
 
@@ -31,15 +34,15 @@ def line_words(text: Column | str) -> Column:
 def transition_counts(lines: DataFrame, text: str = "value") -> DataFrame:
     """Occurrences of each (word1, word2, next) over the lines: word1, word2, next, n."""
     words = lines.select(line_words(text).alias("w")).where(F.size("w") > 0)
-    padded = F.concat(F.array(F.lit(""), F.lit("")), F.col("w"), F.array(F.lit("")))
-    triples = words.select(
+    padded = words.select(F.concat(F.array(F.lit(""), F.lit("")), F.col("w"), F.array(F.lit(""))).alias("p"))
+    triples = padded.select(
         F.explode(
             F.transform(
-                F.sequence(F.lit(0), F.size("w")),
-                lambda i: F.struct(
-                    F.element_at(padded, i + 1).alias("word1"),
-                    F.element_at(padded, i + 2).alias("word2"),
-                    F.element_at(padded, i + 3).alias("next"),
+                F.slice("p", 1, F.size("p") - 2),
+                lambda _, i: F.struct(
+                    F.element_at("p", i + 1).alias("word1"),
+                    F.element_at("p", i + 2).alias("word2"),
+                    F.element_at("p", i + 3).alias("next"),
                 ),
             )
         ).alias("t")
@@ -76,18 +79,16 @@ def sampling_index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     bucket it overlaps, about 3 S rows per context in all.  ``next_total`` and
     ``next_width`` describe the context the walk moves to.
     """
-    ctx = Window.partitionBy("word1", "word2")
-    ordered = ctx.orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
+    contexts = counts.groupBy("word1", "word2").agg(
+        F.sum("n").alias("total"), F.count(F.lit(1)).alias("succ")
+    ).select(
+        "word1", "word2", "total",
+        F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("succ"))).cast("bigint").alias("width"),
+    )
+    ordered = Window.partitionBy("word1", "word2").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.select(
-        "word1", "word2", "next", "n",
-        F.coalesce(F.sum("n").over(ordered), F.lit(0)).alias("lo"),
-        F.sum("n").over(ctx).alias("total"),
-        F.count(F.lit(1)).over(ctx).alias("succ"),
-    ).withColumn("width", F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("succ"))).cast("bigint"))
-    contexts = cum.select(
-        F.col("word1").alias("c1"), F.col("word2").alias("c2"),
-        F.col("total").alias("next_total"), F.col("width").alias("next_width"),
-    ).distinct()
+        "word1", "word2", "next", "n", F.coalesce(F.sum("n").over(ordered), F.lit(0)).alias("lo")
+    ).join(contexts.select("word1", "word2", "width"), ["word1", "word2"])
     bucketed = cum.select(
         "word1", "word2", "next", "lo",
         (F.col("lo") + F.col("n")).alias("hi"),
@@ -98,12 +99,16 @@ def sampling_index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
             )
         ).alias("bucket"),
     )
+    following = contexts.select(
+        F.col("word1").alias("c1"), F.col("word2").alias("c2"),
+        F.col("total").alias("next_total"), F.col("width").alias("next_width"),
+    )
     index = bucketed.join(
-        contexts,
+        following,
         (F.col("word2") == F.col("c1")) & (F.col("next") == F.col("c2")),
         "left",
     ).select("word1", "word2", "bucket", "next", "lo", "hi", "next_total", "next_width")
-    start = contexts.where((F.col("c1") == "") & (F.col("c2") == "")).select("next_total", "next_width")
+    start = following.where((F.col("c1") == "") & (F.col("c2") == "")).select("next_total", "next_width")
     return index, start
 
 
@@ -119,14 +124,13 @@ def sample_walks(
     limit: int,
     tries: int,
     seed: int,
-    checkpoint_every: int = 6,
 ) -> DataFrame:
     """Advance every (walk, try) from the start context until it ends or outgrows ``limit``.
 
     Walks are numbered 0..walk_count-1.  All tries run at once, so retries add
     rows, not rounds.  Returns walk, try and text of every try that ended
-    within the limit.  The walk state is checkpointed every few steps to cut
-    the plan's lineage.
+    within the limit.  Each step's walks are checkpointed, which cuts the
+    plan's lineage and lets a lost executor cost at most one step.
     """
     spark = index.sparkSession
     first = start.first()
@@ -143,12 +147,17 @@ def sample_walks(
         F.lit(-1).cast("int").alias("length"),
         F.lit("run").alias("status"),
     )
+    # Walk rows are bounded by walk_count x tries, so that side is broadcast
+    # and each step streams the index once without shuffling it.
+    small = walk_count * tries <= BROADCAST_WALKS
+    parts = spark.sparkContext.defaultParallelism
+    finished = []
     max_steps = limit // 2 + 2
     for step in range(max_steps):
-        running = state.where(F.col("status") == "run").withColumn("step", F.lit(step))
-        settled = state.where(F.col("status") != "run")
-        drawn = running.withColumn("u", _draw(seed)).withColumn("bucket", F.floor(F.col("u") / F.col("width")))
-        moved = drawn.join(
+        drawn = state.withColumn("step", F.lit(step)).withColumn("u", _draw(seed))
+        drawn = drawn.withColumn("bucket", F.floor(F.col("u") / F.col("width")))
+        side = F.broadcast(drawn) if small else drawn
+        moved = side.join(
             index,
             (drawn["w1"] == index["word1"]) & (drawn["w2"] == index["word2"]) & (drawn["bucket"] == index["bucket"])
             & (drawn["u"] >= index["lo"]) & (drawn["u"] < index["hi"]),
@@ -165,15 +174,15 @@ def sample_walks(
             F.when(F.col("next") == "", F.lit("done"))
             .when(new_length > limit, F.lit("long"))
             .otherwise(F.lit("run")).alias("status"),
-        )
-        state = settled.unionByName(advanced.where(F.col("status") != "long"))
-        if (step + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
-            if state.where(F.col("status") == "run").isEmpty():
-                break
-    return state.where(F.col("status") == "done").select(
-        "walk", "try", F.array_join("words", " ").alias("text")
-    )
+        ).where(F.col("status") != "long").coalesce(parts).checkpoint()
+        finished.append(advanced.where(F.col("status") == "done"))
+        state = advanced.where(F.col("status") == "run")
+        if state.isEmpty():
+            break
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out.select("walk", "try", F.array_join("words", " ").alias("text"))
 
 
 def first_fitting(done: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Most walk rows (walks x tries) sent whole to every task in a sampling step.
 BROADCAST_WALKS = 2_000_000
+# Sampling steps between checkpoints of the walk state.
+CHECKPOINT_EVERY = 1
 
 # Characters that separate words: space, tab, newline, carriage return, form feed, vertical tab.
 WORD_PATTERN = r"[^ \t\n\r\f\x0B]+"
@@ -129,8 +131,8 @@ def sample_walks(
 
     Walks are numbered 0..walk_count-1.  All tries run at once, so retries add
     rows, not rounds.  Returns walk, try and text of every try that ended
-    within the limit.  Each step's walks are checkpointed, which cuts the
-    plan's lineage and lets a lost executor cost at most one step.
+    within the limit.  The walks are checkpointed every few steps, which cuts
+    the plan's lineage and bounds what a lost executor costs.
     """
     spark = index.sparkSession
     first = start.first()
@@ -174,10 +176,12 @@ def sample_walks(
             F.when(F.col("next") == "", F.lit("done"))
             .when(new_length > limit, F.lit("long"))
             .otherwise(F.lit("run")).alias("status"),
-        ).where(F.col("status") != "long").coalesce(parts).checkpoint()
+        ).where(F.col("status") != "long").coalesce(parts)
+        if (step + 1) % CHECKPOINT_EVERY == 0:
+            advanced = advanced.checkpoint()
         finished.append(advanced.where(F.col("status") == "done"))
         state = advanced.where(F.col("status") == "run")
-        if state.isEmpty():
+        if (step + 1) % CHECKPOINT_EVERY == 0 and state.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:

@@ -15,7 +15,7 @@ from tagstream.operators.markov import (
     transition_counts,
     with_probability,
 )
-from tagstream.sources.feed import KafkaTopics
+from tagstream.sources.feed import KafkaTopics, spread
 from tagstream.sources.publish import as_records, publish
 from tagstream.sources.tables import CORPUS, SIGNED_TOPIC, read_table, roster_names, table_path
 from tagstream.workspace import ensure_checkpoint_dir, new_run_dir
@@ -24,8 +24,8 @@ from tagstream.workspace import ensure_checkpoint_dir, new_run_dir
 def corpus_lines(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Corpus lines as a ``value`` column: a line table (Parquet) or plain text files."""
     if fmt == "text":
-        return spark.read.text(source)
-    return spark.read.parquet(source).select("value")
+        return spread(spark.read.text(source))
+    return spread(spark.read.parquet(source).select("value"))
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,9 @@ def sentences_from_lines(
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
     index, start = sampling_index(transition_counts(lines))
-    index = index.checkpoint()
+    # Written once to the checkpoint folder, then kept in memory: every
+    # sampling step scans it, and a lost copy is re-read, not recomputed.
+    index = index.checkpoint().persist()
     done = sample_walks(index, start, walks, limit, tries, seed)
     return first_fitting(done).select(F.col("walk").cast("bigint").alias("sentence_id"), "text")
 

@@ -128,6 +128,20 @@ def stream_feed(
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that arrives in fewer splits than there are cores.
+
+    An archive of many files is read in many splits and left alone; a small
+    table stored as one file would otherwise be parsed by a single task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_records(df: DataFrame, horizon: str | None = None) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tagstream.operators.counts import count_tokens, explode_tokens
+from tagstream.operators.counts import count_tokens, explode_tokens, rank_all
 from tagstream.operators.markov import (
     first_fitting,
     merge_counts,
@@ -117,18 +117,21 @@ def markov_sentences(
 def tag_authors(sentences: DataFrame, roster: DataFrame, seed: int, include_authors: bool = True) -> DataFrame:
     """Give each sentence an author drawn uniformly from the roster names.
 
-    The roster is numbered once (it is a short list of names) and joined by the
-    drawn number; only its size passes through the driver.
+    The roster is numbered in name order without gathering it into one task,
+    and joined by the drawn number; only its size passes through the driver.
     """
     if not include_authors:
         return sentences.select(
             F.col("sentence_id").alias("message_id"), F.lit(None).cast("string").alias("author"),
             F.col("text").alias("value"),
         )
+    ensure_checkpoint_dir(sentences.sparkSession)
     size = roster.count()
     if size == 0:
         raise ValueError("the author roster is empty")
-    numbered = roster.select("name", (F.row_number().over(Window.orderBy("name")) - 1).alias("_i"))
+    numbered = rank_all(roster.select("name"), [F.col("name").asc()], "_rank").select(
+        "name", (F.col("_rank") - 1).alias("_i")
+    )
     drawn = sentences.withColumn(
         "_i", F.pmod(F.xxhash64(F.lit(seed), F.lit("author"), F.col("sentence_id")), F.lit(size))
     )

@@ -40,11 +40,16 @@ RECORD_KEY = ("topic", "partition", "offset")
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """A live broker: bootstrap servers plus per-trigger rate limit."""
+    """A live broker: bootstrap servers, per-trigger rate limit and read parallelism.
+
+    ``min_partitions`` lets Spark split topic partitions into more tasks than
+    the topic has partitions, without a shuffle.
+    """
 
     bootstrap_servers: str
     max_offsets_per_trigger: int | None = None
     starting_offsets: str = "earliest"
+    min_partitions: int | None = None
 
 
 def _topic_list(topics: str | Iterable[str] | None) -> list[str] | None:
@@ -84,6 +89,7 @@ def read_feed(
             .option("subscribe", ",".join(wanted))
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
+            .option("minPartitions", source.min_partitions or spark.sparkContext.defaultParallelism)
             .load()
             .select(*ENVELOPE_SCHEMA.fieldNames())
         )
@@ -118,6 +124,8 @@ def stream_feed(
         )
         if source.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", source.max_offsets_per_trigger)
+        if source.min_partitions:
+            reader = reader.option("minPartitions", source.min_partitions)
         return reader.load().select(*ENVELOPE_SCHEMA.fieldNames())
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:

@@ -161,7 +161,12 @@ class LeaderboardSink(_BatchTableSink):
         if self.threshold is not None:
             changed = changed.where(F.col(self.count_col) >= self.threshold)
         candidates = changed.withColumn("_fresh", F.lit(1))
-        prev_id = latest_batch(spark, self.path, before=batch_id)
+        # The board this sink wrote last is the previous one; the folder is
+        # only listed after a restart or when a batch is replayed.
+        if self.last_batch is not None and self.last_batch < batch_id:
+            prev_id = self.last_batch
+        else:
+            prev_id = latest_batch(spark, self.path, before=batch_id)
         if prev_id is not None:
             prev = spark.read.parquet(_batch_path(self.path, prev_id)).drop("rank")
             candidates = (

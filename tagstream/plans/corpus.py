@@ -186,6 +186,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CORPUS)
 
 
+def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as text lines (one ``value`` per line), spread over the cores."""
+    return corpus_lines(spark, table_path(data_dir, CORPUS))
+
+
+def tagged_corpus(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
+    """Every corpus line signed by a roster author drawn uniformly: line_id, author, value."""
+    lines = read_table(spark, data_dir, CORPUS).select(F.col("line_id").alias("sentence_id"), F.col("value").alias("text"))
+    tagged = tag_authors(lines, roster_names(spark, data_dir), seed)
+    return tagged.select(F.col("message_id").alias("line_id"), "author", "value")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CORPUS_WORD_COUNTS_SQL = """
@@ -202,3 +214,6 @@ t AS (SELECT pad[i + 1] AS word1, pad[i + 2] AS word2, pad[i + 3] AS "next" FROM
 c AS (SELECT word1, word2, "next", count(*)::BIGINT AS n FROM t GROUP BY ALL)
 SELECT word1, word2, "next", n, n / sum(n) OVER (PARTITION BY word1, word2) AS probability FROM c
 """
+
+CORPUS_SCAN_SQL = "SELECT value FROM corpus_lines"
+

@@ -111,6 +111,11 @@ def topic_publish(
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(folder).select("key", "value", "topic")
 
 
+def message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable record of every topic as text: topic, partition, offset, ts, payload."""
+    return replay_topic(drop_copies(all_records(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ALL = """
@@ -166,3 +171,10 @@ FROM rec GROUP BY ALL
 TOPIC_PUBLISH_SQL = """
 SELECT NULL::BLOB AS key, encode(value) AS value, 'corpus_replay' AS topic FROM corpus_lines
 """
+
+MESSAGE_PAYLOADS_SQL = f"""
+WITH {_ALL}
+SELECT topic, "partition", "offset", "timestamp" AS ts, try(decode(value)) AS payload
+FROM rec WHERE try(decode(value)) IS NOT NULL
+"""
+

@@ -200,6 +200,19 @@ def author_top_hashtags(spark: SparkSession, data_dir: str, user: str = "orla",
     return author_leaderboard(spark, data_dir, user, HASHTAG, run_dir=run_dir, job="author_top_hashtags")
 
 
+def author_messages(spark: SparkSession, data_dir: str, user: str = "orla", topic: str = SIGNED_TOPIC) -> DataFrame:
+    """One roster author's signed messages: partition, offset, ts, author, body.
+
+    The author matches ignoring case but not surrounding spaces; the user must
+    be on the roster.
+    """
+    require_roster_author(spark, data_dir, user)
+    signed = signed_records(_signed_feed(spark, data_dir, topic))
+    return signed.where(F.lower("author") == F.lit(user.lower())).select(
+        "partition", "offset", "ts", "author", "body"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SIGNED = """
@@ -288,3 +301,9 @@ SELECT (row_number() OVER (ORDER BY n DESC, token ASC))::INTEGER AS rank, token,
 
 AUTHOR_TOP_WORDS_SQL = _author_top("")
 AUTHOR_TOP_HASHTAGS_SQL = _author_top("AND contains(token, '#')")
+
+AUTHOR_MESSAGES_SQL = f"""
+WITH {_SIGNED}
+SELECT "partition", "offset", ts, author, body FROM sig WHERE lower(author) = 'orla'
+"""
+

@@ -10,7 +10,7 @@ folder resumes the job instead of starting over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import HASHTAG, MENTION
@@ -375,6 +375,120 @@ def hashtag_window_change(spark: SparkSession, data_dir: str, seconds: int = 60,
     return with_previous_window(tok, seconds).select("window_start", "token", "n", "prev_n")
 
 
+# ---------------------------------------------------------------- building blocks as jobs
+
+
+def message_tokens(
+    spark: SparkSession, data_dir: str, marker: str | None = None, topic: str = PLAIN_TOPIC
+) -> DataFrame:
+    """One row per token of each message: partition, offset, position, token.
+
+    ``position`` counts from 0 over all tokens of the message, so tokens left
+    out by a marker keep their place.
+    """
+    feed = read_feed(spark, table_path(data_dir, TEXT_FEED), topic)
+    msgs = decoded_messages(distinct_records(feed), keep=("partition", "offset", "timestamp"))
+    if marker is not None:
+        msgs = msgs.where(F.col("payload").contains(marker))
+    out = msgs.select("partition", "offset", F.posexplode(tokens_of("payload")).alias("position", "token"))
+    if marker is not None:
+        out = out.where(F.col("token").contains(marker))
+    return out.select("partition", "offset", F.col("position").cast("int"), "token")
+
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every plain message, in place."""
+    return message_tokens(spark, data_dir)
+
+
+def hashtag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens containing '#' of every plain message, in place."""
+    return message_tokens(spark, data_dir, HASHTAG)
+
+
+def mention_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens containing '@' of every plain message, in place."""
+    return message_tokens(spark, data_dir, MENTION)
+
+
+def token_totals(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC) -> DataFrame:
+    """All-time occurrences of every token of the plain topic, in one batch job."""
+    msgs = topic_messages(spark, data_dir, topic)
+    return count_tokens(explode_tokens(msgs, "payload")).select("token", F.col("n").cast("bigint"))
+
+
+def ranked_word_totals(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC) -> DataFrame:
+    """Every token with its position in the full ranking by count."""
+    ensure_checkpoint_dir(spark)
+    return rank_all(token_totals(spark, data_dir, topic), count_order()).select("rank", "token", "n")
+
+
+def top_words_batch(spark: SparkSession, data_dir: str, k: int = 10, topic: str = PLAIN_TOPIC) -> DataFrame:
+    """The k most frequent tokens of the plain topic, in one batch job."""
+    return top_k(token_totals(spark, data_dir, topic), k).select("rank", "token", "n")
+
+
+def windowed_word_counts(spark: SparkSession, data_dir: str, length: str = "10 seconds", topic: str = PLAIN_TOPIC) -> DataFrame:
+    """Word counts per tumbling window over the whole archive, in one batch job."""
+    msgs = topic_messages(spark, data_dir, topic)
+    return windowed_token_counts(explode_tokens(msgs, "payload", keep=["ts"]), length).select(
+        "window_start", "token", F.col("n").cast("bigint")
+    )
+
+
+def running_word_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Streaming all-time totals of every token, without seed counts."""
+    return running_counts(spark, data_dir, None, run_dir=run_dir, job="running_word_totals")
+
+
+def resumed_word_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the word totals stream, then start it again from its checkpoint.
+
+    The second start finds every record already counted and must leave the
+    totals as they are; the returned table is the one after the restart.
+    """
+    run = _run_dir(spark, "resumed_word_totals", run_dir)
+    running_counts(spark, data_dir, None, run_dir=run, job="resumed_word_totals")
+    return running_counts(spark, data_dir, None, run_dir=run, job="resumed_word_totals")
+
+
+def stream_messages(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC, run_dir: str | None = None) -> DataFrame:
+    """Subscribe to a topic and append each readable record once to a message table.
+
+    Output: topic, partition, offset, ts, payload.
+    """
+    run = _run_dir(spark, "stream_messages", run_dir)
+    feed = distinct_records(stream_feed(spark, table_path(data_dir, TEXT_FEED), topic))
+    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
+    run_append(msgs, f"{run}/checkpoint", f"{run}/messages")
+    return spark.read.schema(msgs.schema).parquet(f"{run}/messages")
+
+
+def preview_word_counts(
+    spark: SparkSession, data_dir: str, rows: int = 10, length: str = "10 seconds", topic: str = PLAIN_TOPIC,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """The first rows of each trigger's windowed word counts, as a console would show them.
+
+    Returns batch_id, line (1..rows), window_start, token, n, taken in
+    (window_start, token) order from the rows each trigger changed.
+    """
+    run = _run_dir(spark, "preview_word_counts", run_dir)
+    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    counts = windowed_token_counts(explode_tokens(msgs, "payload", keep=["ts"]), length)
+    order = [F.col("window_start").asc(), F.col("token").asc()]
+
+    def first_rows(batch: DataFrame) -> DataFrame:
+        head = batch.orderBy(*order).limit(rows)
+        return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("line"), *batch.columns)
+
+    sink = PerTriggerSink(f"{run}/preview", first_rows, preview=rows)
+    run_stream(counts, f"{run}/checkpoint", sink, "update")
+    return sink.all_batches(spark).select(
+        F.col("batch_id").cast("bigint"), "line", "window_start", "token", F.col("n").cast("bigint")
+    )
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -544,3 +658,33 @@ c AS (SELECT {_bucket(60)} AS window_start, token, count(*)::BIGINT AS n FROM to
 SELECT c.window_start, c.token, c.n, coalesce(p.n, 0)::BIGINT AS prev_n
 FROM c LEFT JOIN c AS p ON p.token = c.token AND p.window_start = c.window_start - INTERVAL 60 SECOND
 """
+
+TOKENIZE_SQL = """
+WITH rec AS (
+    SELECT * FROM text_feed WHERE topic = 'chatter'
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+),
+msgs AS (SELECT "partition", "offset", try(decode(value)) AS payload FROM rec)
+SELECT "partition", "offset", (i - 1)::INTEGER AS position, string_split(payload, ' ')[i] AS token
+FROM msgs, range(1, len(string_split(payload, ' ')) + 1) AS r(i)
+WHERE payload IS NOT NULL
+"""
+
+HASHTAG_TOKENS_SQL = f"SELECT * FROM ({TOKENIZE_SQL}) WHERE contains(token, '#')"
+MENTION_TOKENS_SQL = f"SELECT * FROM ({TOKENIZE_SQL}) WHERE contains(token, '@')"
+
+TOKEN_TOTALS_SQL = f"""
+WITH {_PLAIN_TOKENS}
+SELECT token, count(*)::BIGINT AS n FROM toks GROUP BY token
+"""
+
+RANKED_WORD_TOTALS_SQL = _top("", None)
+TOP_WORDS_BATCH_SQL = TOP_WORDS_SQL
+WINDOWED_WORD_COUNTS_SQL = WORD_COUNTS_SQL
+
+STREAM_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp" AS ts, try(decode(value)) AS payload
+FROM text_feed WHERE topic = 'chatter' AND try(decode(value)) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+

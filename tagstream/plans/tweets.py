@@ -273,6 +273,35 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def usable_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable statuses before the ASCII rule: partition, offset, ts, author, people, hashtags."""
+    return statuses(spark, data_dir).select(
+        "partition", "offset", "ts", "author", "people", F.col("all_hashtags").alias("hashtags")
+    )
+
+
+def ascii_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable status, the hashtags left after dropping any with a non-ASCII character."""
+    return statuses(spark, data_dir).select("partition", "offset", "hashtags")
+
+
+def hashtag_summary(spark: SparkSession, data_dir: str, threshold: int | None = None) -> DataFrame:
+    """All-time hashtag summary in one batch job: hashtag, n, people (sorted).
+
+    With a threshold only hashtags with n >= threshold are kept.
+    """
+    rows = participation(statuses(spark, data_dir), keep=())
+    summary = rows.groupBy("hashtag").agg(*hashtag_summary_aggs())
+    if threshold is not None:
+        summary = summary.where(F.col("n") >= threshold)
+    return summary.select("hashtag", F.col("n").cast("bigint"), "people")
+
+
+def hashtag_summary_min_count(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFrame:
+    """The all-time hashtag summary kept to hashtags with at least ``threshold`` credited uses."""
+    return hashtag_summary(spark, data_dir, threshold)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARSED = r"""
@@ -452,3 +481,18 @@ SELECT hashtag, min(ts) AS first_seen, max(ts) AS last_seen, count(*)::BIGINT AS
        count(DISTINCT ("partition", "offset"))::BIGINT AS statuses
 FROM h GROUP BY hashtag
 """
+
+USABLE_TWEETS_SQL = f"""
+WITH {_PARSED}
+SELECT "partition", "offset", ts, author, people, all_hashtags AS hashtags FROM usable
+"""
+
+ASCII_HASHTAGS_SQL = f"""
+WITH {_PARSED}
+SELECT "partition", "offset", hashtags FROM usable
+"""
+
+HASHTAG_SUMMARY_SQL = RUNNING_HASHTAG_PARTICIPANTS_SQL
+
+HASHTAG_SUMMARY_MIN_COUNT_SQL = f"SELECT * FROM ({RUNNING_HASHTAG_PARTICIPANTS_SQL}) WHERE n >= 1"
+

@@ -156,3 +156,29 @@ def test_topic_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,chatter)]" in plan or "In(topic" in plan
     # Only the columns the job needs are read: no key, and no timestamp for an all-time count.
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_preview_shows_first_rows_of_each_trigger(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    preview = topic_counts.preview_word_counts(spark, data_dir).collect()
+    exact = {(r["window_start"], r["token"]): r["n"] for r in topic_counts.word_counts(spark, data_dir).collect()}
+    assert preview
+    by_batch = {}
+    for r in preview:
+        by_batch.setdefault(r["batch_id"], []).append(r)
+        assert exact[(r["window_start"], r["token"])] == r["n"]
+    for rows in by_batch.values():
+        assert sorted(r["line"] for r in rows) == list(range(1, len(rows) + 1)) and len(rows) <= 10
+        ordered = sorted(rows, key=lambda r: r["line"])
+        keys = [(r["window_start"], r["token"]) for r in ordered]
+        assert keys == sorted(keys) == sorted(exact)[: len(keys)]
+
+
+def test_tagged_corpus_round_trips(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    roster = {r["name"] for r in spark.read.parquet(os.path.join(data_dir, "roster.parquet")).collect()}
+    lines = {r["line_id"]: r["value"] for r in spark.read.parquet(os.path.join(data_dir, "corpus_lines.parquet")).collect()}
+    tagged = corpus.tagged_corpus(spark, data_dir).collect()
+    assert len(tagged) == len(lines)
+    for r in tagged:
+        assert r["author"] in roster and r["value"] == r["author"] + ":" + lines[r["line_id"]]

@@ -43,15 +43,24 @@ DEFAULT_SEED = {"hello": 1, "world": 1}
 
 
 def topic_messages(
-    spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC, stream: bool = False, feed_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = PLAIN_TOPIC,
+    stream: bool = False,
+    feed_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct, readable records of ``topic`` as (ts, payload).
 
     ``feed_path`` reads another archive (file, folder or glob) of the topic
-    than the data folder's ``text_feed``.
+    than the data folder's ``text_feed``; ``max_files_per_trigger`` caps how
+    many new archive files one micro-batch takes.
     """
     path = feed_path or table_path(data_dir, TEXT_FEED)
-    feed = stream_feed(spark, path, topic) if stream else read_feed(spark, path, topic)
+    if stream:
+        feed = stream_feed(spark, path, topic, max_files_per_trigger)
+    else:
+        feed = read_feed(spark, path, topic)
     return decoded_messages(distinct_records(feed))
 
 
@@ -71,6 +80,8 @@ def windowed_counts(
     preview: int = 10,
     run_dir: str | None = None,
     job: str = "windowed_counts",
+    feed_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming counts per tumbling window: window_start, token, n.
 
@@ -78,7 +89,8 @@ def windowed_counts(
     changed, and a late record still lands in its own window.
     """
     run = _run_dir(spark, job, run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path,
+                          max_files_per_trigger=max_files_per_trigger)
     counts = windowed_token_counts(explode_tokens(msgs, "payload", marker, keep=["ts"]), length)
     sink = ChangelogSink(f"{run}/counts", ["window_start", "token"], preview=preview)
     run_stream(counts, f"{run}/checkpoint", sink, "update")

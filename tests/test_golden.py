@@ -209,3 +209,23 @@ def test_per_trigger_counts_sum_to_totals(spark, data_root):
     assert per.select("batch_id").distinct().count() == 3
     summed = {r["token"]: r["n"] for r in per.groupBy("token").agg(F.sum("n").alias("n")).collect()}
     assert summed == as_dict(topic_counts.running_hashtag_counts(spark, data_dir))
+
+
+def test_windowed_stream_over_many_triggers_equals_batch(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    feed = tempfile.mkdtemp(prefix="tagstream-feed-")
+    src = spark.read.parquet(os.path.join(data_dir, "text_feed.parquet"))
+    # Three archive files, each holding records from the whole hour, so later
+    # triggers update windows that earlier triggers already wrote.
+    for i in range(3):
+        src.where(F.pmod("offset", F.lit(3)) == i).coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+    streamed = topic_counts.windowed_counts(
+        spark, data_dir, "#", "10 seconds", preview=0, feed_path=f"{feed}/*/*.parquet", max_files_per_trigger=1
+    )
+    got = {(r["window_start"], r["token"]): r["n"] for r in streamed.collect()}
+    msgs = topic_counts.topic_messages(spark, data_dir)
+    batch = topic_counts.windowed_token_counts(
+        topic_counts.explode_tokens(msgs, "payload", "#", keep=["ts"]), "10 seconds"
+    )
+    want = {(r["window_start"], r["token"]): r["n"] for r in batch.collect()}
+    assert got == want

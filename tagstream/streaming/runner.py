@@ -84,24 +84,56 @@ class _BatchTableSink:
 
 
 class ChangelogSink(_BatchTableSink):
-    """Upsert table: each batch holds the changed rows; newest row per key wins."""
+    """Upsert table: each batch holds the changed rows; newest row per key wins.
 
-    def __init__(self, path: str, keys: Sequence[str], preview: int = 0):
+    Every ``compact_every`` batches the current table is also written as a
+    compacted copy (``<path>_compacted/upto=<n>``), and reads start from the
+    newest copy plus the batches after it, so reading the table does not
+    replay the whole history of a long-running stream.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], preview: int = 0, compact_every: int = 50):
         super().__init__(path, preview)
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            compacted = self._compute_current(batch.sparkSession, upto=batch_id)
+            compacted.write.mode("overwrite").parquet(f"{self.path}_compacted/upto={batch_id}")
+
+    def _compacted_upto(self, spark: SparkSession, upto: int | None) -> int | None:
+        try:
+            marks = spark.read.parquet(f"{self.path}_compacted").select("upto").distinct()
+        except AnalysisException:
+            return None
+        if upto is not None:
+            marks = marks.where(F.col("upto") < upto)
+        row = marks.agg(F.max("upto").alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The table as of the newest batch: one row per key."""
+    def _compute_current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         rows = spark.read.parquet(self.path)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        base = self._compacted_upto(spark, upto)
+        if base is not None:
+            rows = rows.where(F.col("batch_id") > base).unionByName(
+                spark.read.parquet(f"{self.path}_compacted/upto={base}")
+                .select(*self.keys, *values)
+                .withColumn("batch_id", F.lit(base))
+            )
         newest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         )
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table as of the newest batch: one row per key."""
+        return self._compute_current(spark)
+
 
 class SnapshotSink(_BatchTableSink):
     """Each batch holds the whole result, optionally transformed first."""

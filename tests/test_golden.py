@@ -229,3 +229,18 @@ def test_windowed_stream_over_many_triggers_equals_batch(spark, data_root):
     )
     want = {(r["window_start"], r["token"]): r["n"] for r in batch.collect()}
     assert got == want
+
+
+def test_changelog_compaction_keeps_the_newest_rows(spark):
+    from tagstream.streaming.runner import ChangelogSink
+
+    path = os.path.join(tempfile.mkdtemp(prefix="tagstream-log-"), "t")
+    sink = ChangelogSink(path, ["token"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "token string, n bigint"), i)
+    assert os.path.isdir(path + "_compacted/upto=2") and os.path.isdir(path + "_compacted/upto=4")
+    assert as_dict(sink.current(spark)) == {"a": 3, "b": 5, "c": 1}
+    again = ChangelogSink(path, ["token"], compact_every=2)
+    again(spark.createDataFrame([("a", 4)], "token string, n bigint"), 5)
+    assert as_dict(again.current(spark)) == {"a": 4, "b": 5, "c": 1}

@@ -302,6 +302,51 @@ def hashtag_summary_min_count(spark: SparkSession, data_dir: str, threshold: int
     return hashtag_summary(spark, data_dir, threshold)
 
 
+def hashtag_top_author_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hashtag's use comes from its busiest author.
+
+    Per ASCII hashtag of usable statuses: uses (repeats counted), authors
+    (distinct), top_author (most uses, ties to the lower name by code point),
+    top_author_uses and top_share = top_author_uses / uses.  A share near 1 on
+    a busy hashtag marks a one-account campaign.  Uses are first summed per
+    (hashtag, author), so a hashtag dominated by one author still sends only
+    one row per task and author to the final step.
+    """
+    uses = statuses(spark, data_dir).select("author", F.explode("hashtags").alias("hashtag"))
+    per_author = uses.groupBy("hashtag", "author").agg(F.count(F.lit(1)).alias("n"))
+    per_tag = per_author.groupBy("hashtag").agg(
+        F.sum("n").cast("bigint").alias("uses"),
+        F.count(F.lit(1)).cast("bigint").alias("authors"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("author").alias("author"))).alias("top"),
+    )
+    return per_tag.select(
+        "hashtag",
+        "uses",
+        "authors",
+        F.col("top.author").alias("top_author"),
+        (-F.col("top.neg")).cast("bigint").alias("top_author_uses"),
+        ((-F.col("top.neg")) / F.col("uses")).cast("double").alias("top_share"),
+    )
+
+
+def mutual_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of screen names that mention each other: name_a < name_b, with counts both ways.
+
+    Built from the mention graph by joining each edge with its reverse; both
+    sides are keyed by the name pair, so no single account concentrates the join.
+    """
+    edges = mention_graph(spark, data_dir)
+    forward = edges.where(F.col("author") < F.col("mentioned")).select(
+        F.col("author").alias("name_a"), F.col("mentioned").alias("name_b"), F.col("mentions").alias("a_to_b")
+    )
+    backward = edges.where(F.col("mentioned") < F.col("author")).select(
+        F.col("mentioned").alias("name_a"), F.col("author").alias("name_b"), F.col("mentions").alias("b_to_a")
+    )
+    return forward.join(backward, ["name_a", "name_b"]).select(
+        "name_a", "name_b", F.col("a_to_b").cast("bigint"), F.col("b_to_a").cast("bigint")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARSED = r"""
@@ -496,3 +541,24 @@ HASHTAG_SUMMARY_SQL = RUNNING_HASHTAG_PARTICIPANTS_SQL
 
 HASHTAG_SUMMARY_MIN_COUNT_SQL = f"SELECT * FROM ({RUNNING_HASHTAG_PARTICIPANTS_SQL}) WHERE n >= 1"
 
+HASHTAG_TOP_AUTHOR_SHARE_SQL = f"""
+WITH {_PARSED},
+u AS (SELECT author, unnest(hashtags) AS hashtag FROM usable),
+pa AS (SELECT hashtag, author, count(*) AS n FROM u GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY n DESC, author ASC) AS r,
+           sum(n) OVER (PARTITION BY hashtag) AS uses, count(*) OVER (PARTITION BY hashtag) AS authors
+    FROM pa
+)
+SELECT hashtag, uses::BIGINT AS uses, authors::BIGINT AS authors, author AS top_author,
+       n::BIGINT AS top_author_uses, n / uses AS top_share
+FROM ranked WHERE r = 1
+"""
+
+MUTUAL_MENTIONS_SQL = f"""
+WITH g AS ({MENTION_GRAPH_SQL})
+SELECT f.author AS name_a, f.mentioned AS name_b, f.mentions AS a_to_b, b.mentions AS b_to_a
+FROM g AS f JOIN g AS b ON b.author = f.mentioned AND b.mentioned = f.author
+WHERE f.author < f.mentioned
+"""
+

@@ -49,7 +49,10 @@ def parse_tweets(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
         F.col("value").isNull().alias("value_is_null"),
         utf8_payload("value").alias("payload"),
     )
-    parsed = F.from_json("payload", TWEET_SCHEMA, JSON_OPTIONS)
+    # The parser stops after the first value, so text after the closing brace
+    # would pass unnoticed; one JSON object ends with its brace.
+    one_object = F.col("payload").rlike(r"\}\s*$")
+    parsed = F.when(one_object, F.from_json("payload", TWEET_SCHEMA, JSON_OPTIONS))
     return decoded.select(
         *keep,
         "ts",

@@ -107,6 +107,7 @@ TWEETS = [
     '{"entities":null}',
     '{oops',
     None,
+    '{"user":{"screen_name":"ann"},"entities":{"hashtags":[{"text":"x"}],"user_mentions":[]}} tail',
 ]
 
 
@@ -131,7 +132,7 @@ def test_reject_reasons(spark, tweet_dir):
     # Offset 4 is usable: its only hashtag is not ASCII, which the participation jobs drop later.
     assert got == {5: "no_hashtags", 6: "missing_field", 7: "missing_field", 8: "missing_field",
                    9: "missing_field", 10: "missing_field", 11: "missing_field", 12: "not_json",
-                   13: "null_value"}
+                   13: "null_value", 14: "not_json"}
 
 
 def test_entities_and_rejects_partition_records(spark, tweet_dir):

@@ -64,15 +64,15 @@ def signed_message_rejects(spark: SparkSession, data_dir: str, topic: str = SIGN
     msgs = decoded_messages(distinct_records(_signed_feed(spark, data_dir, topic)), keep=("partition", "offset"))
     with_author = msgs.select("partition", "offset", author_of("payload").alias("author"))
     roster = _lower_roster(spark, data_dir).select("author_key").distinct()
-    no_colon = with_author.where(F.col("author").isNull()).select(
-        "partition", "offset", "author", F.lit("no_colon").alias("reason")
+    checked = with_author.join(roster, F.lower(F.col("author")) == F.col("author_key"), "left")
+    reason = (
+        F.when(F.col("author").isNull(), F.lit("no_colon"))
+        .when(F.col("author_key").isNull(), F.lit("unknown_author"))
     )
-    unknown = (
-        with_author.where(F.col("author").isNotNull())
-        .join(roster, F.lower(F.col("author")) == F.col("author_key"), "left_anti")
-        .select("partition", "offset", "author", F.lit("unknown_author").alias("reason"))
+    rejects = checked.select("partition", "offset", "author", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
-    no_colon.unionByName(unknown).write.mode("overwrite").parquet(f"{run}/rejects")
+    rejects.write.mode("overwrite").parquet(f"{run}/rejects")
     return spark.read.parquet(f"{run}/rejects")
 
 

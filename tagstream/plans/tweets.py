@@ -347,6 +347,24 @@ def mutual_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Bursts of activity per tweet author: statuses at most ``gap_seconds`` apart.
+
+    Per usable status of the tweet topic, keyed by author: one row per session
+    with author, session_start, session_end, statuses and hashtag_uses (ASCII
+    hashtags, repeats counted).  Sessions are found chunk by chunk and stitched,
+    so an account posting a large share of all statuses is never ordered in a
+    single task.
+    """
+    from tagstream.operators.sessions import sessions
+
+    events = statuses(spark, data_dir).select("author", "ts", F.size("hashtags").alias("tags"))
+    out = sessions(events, "author", "ts", gap_seconds, {"hashtag_uses": "tags"})
+    return out.select(
+        "author", "session_start", "session_end", F.col("events").alias("statuses"), "hashtag_uses"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARSED = r"""
@@ -562,3 +580,17 @@ FROM g AS f JOIN g AS b ON b.author = f.mentioned AND b.mentioned = f.author
 WHERE f.author < f.mentioned
 """
 
+AUTHOR_SESSIONS_SQL = f"""
+WITH {_PARSED},
+e AS (SELECT author, ts, len(hashtags) AS tags FROM usable),
+f AS (
+    SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY author ORDER BY ts)) <= 300000000
+                   THEN 0 ELSE 1 END AS new_session
+    FROM e
+),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY author ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT author, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS statuses,
+       sum(tags)::BIGINT AS hashtag_uses
+FROM s GROUP BY author, sid
+"""
+

@@ -245,3 +245,16 @@ def test_changelog_compaction_keeps_the_newest_rows(spark):
     again = ChangelogSink(path, ["token"], compact_every=2)
     again(spark.createDataFrame([("a", 4)], "token string, n bigint"), 5)
     assert as_dict(again.current(spark)) == {"a": 4, "b": 5, "c": 1}
+
+
+def test_sessions_cross_chunks_and_break_after_the_gap(spark):
+    doc = '{"user":{"screen_name":"%s"},"entities":{"hashtags":[{"text":"t"}],"user_mentions":[]}}'
+    times = [0, 59, 61, 361, 662]  # 300 s apart is one session, 301 s starts a new one
+    rows = envelope_rows([(t, doc % "ann") for t in times] + [(30, doc % "bob")], "tweets")
+    folder = data_folder(spark, tweet_rows=rows)
+    got = sorted(
+        (r["author"], r["session_start"].timestamp() - 1704067200, r["session_end"].timestamp() - 1704067200,
+         r["statuses"], r["hashtag_uses"])
+        for r in tweets.author_sessions(spark, folder).collect()
+    )
+    assert got == [("ann", 0, 361, 4, 4), ("ann", 662, 662, 1, 1), ("bob", 30, 30, 1, 1)]

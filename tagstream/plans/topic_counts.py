@@ -137,8 +137,9 @@ def watermarked_hashtag_counts(
     topic: str = PLAIN_TOPIC,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Hashtag counts per window, each window written once, when the watermark
-    (newest record time minus ``lateness``) passes its end.
+    """Hashtag counts per window, each written once when the watermark passes its end.
+
+    The watermark is the newest record time minus ``lateness``.
 
     State stays bounded: closed windows and the coordinates used to drop
     copies are evicted with the watermark, and records arriving after their

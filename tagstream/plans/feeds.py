@@ -162,7 +162,7 @@ FROM m WHERE epoch_us(mark) - epoch_us(ts) > 60000000
 
 FEED_VOLUME_SQL = f"""
 WITH {_ALL}
-SELECT topic, make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS window_start,
+SELECT topic, to_timestamp((epoch_us("timestamp") // 60000000) * 60) AS window_start,
        count(*)::BIGINT AS records, coalesce(sum(octet_length(value)), 0)::BIGINT AS payload_bytes,
        count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values
 FROM rec GROUP BY ALL

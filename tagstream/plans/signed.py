@@ -263,7 +263,7 @@ WHERE lower(author) NOT IN (SELECT lower(name) FROM roster) GROUP BY author
 
 AUTHOR_MESSAGE_COUNTS_SQL = f"""
 WITH {_SIGNED}
-SELECT make_timestamp((epoch_us(ts) // 60000000) * 60000000) AS window_start, lower(author) AS author,
+SELECT to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start, lower(author) AS author,
        count(*)::BIGINT AS messages
 FROM sig GROUP BY ALL
 """

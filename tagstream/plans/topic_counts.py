@@ -577,7 +577,7 @@ toks AS (SELECT ts, unnest(string_split(payload, ' ')) AS token FROM msgs WHERE
 
 def _bucket(seconds: int) -> str:
     us = seconds * 1_000_000
-    return f"make_timestamp((epoch_us(ts) // {us}) * {us})"
+    return f"to_timestamp((epoch_us(ts) // {us}) * {seconds})"
 
 
 WORD_COUNTS_SQL = f"""

@@ -406,7 +406,7 @@ usable AS (
 HASHTAG_PARTICIPANTS_SQL = f"""
 WITH {_PARSED},
 uses AS (SELECT ts, author, people, unnest(hashtags) AS hashtag FROM usable)
-SELECT make_timestamp((epoch_us(ts) // 10000000) * 10000000) AS window_start, hashtag,
+SELECT to_timestamp((epoch_us(ts) // 10000000) * 10) AS window_start, hashtag,
        sum(CASE WHEN contains(author, '@') THEN 0 ELSE 1 END)::BIGINT AS n,
        list_sort(list_distinct(flatten(list(people)))) AS people
 FROM uses GROUP BY ALL
@@ -456,7 +456,7 @@ ok AS (
     SELECT ts, mnames FROM checked
     WHERE m_type = 'ARRAY' AND len(list_filter(mnames, lambda x: x IS NULL)) = 0
 )
-SELECT make_timestamp((epoch_us(ts) // 5000000) * 5000000) AS window_start, '@' || m AS mention,
+SELECT to_timestamp((epoch_us(ts) // 5000000) * 5) AS window_start, '@' || m AS mention,
        count(*)::BIGINT AS n
 FROM (SELECT ts, unnest(mnames) AS m FROM ok) GROUP BY ALL
 """

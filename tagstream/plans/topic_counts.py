@@ -535,15 +535,16 @@ def approx_distinct_tokens_per_window(
     spark: SparkSession,
     data_dir: str,
     length: str = "60 seconds",
-    rsd: float = 0.01,
+    lg_k: int = 14,
     topic: str = PLAIN_TOPIC,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Per window: exact record count and a HyperLogLog++ estimate of distinct tokens.
+    """Per window: exact record count and a HyperLogLog estimate of distinct tokens.
 
-    At 1% relative standard deviation an estimate strays 5% from the exact
-    count only at five standard deviations; the sketch per window has a fixed
-    size however large the vocabulary.
+    The sketch per window is exact while the window has few tokens and never
+    grows past 2^lg_k registers; at lg_k = 14 the relative standard error is
+    under 1%, so an estimate strays 5% from the exact count only at more than
+    five standard errors.
     """
     run = _run_dir(spark, "approx_distinct_tokens_per_window", run_dir)
     msgs = topic_messages(spark, data_dir, topic, stream=True)
@@ -552,7 +553,8 @@ def approx_distinct_tokens_per_window(
         tok.groupBy(F.window("ts", length).alias("w"))
         .agg(
             F.count_if(F.col("pos") == 0).cast("bigint").alias("records"),
-            F.greatest(F.approx_count_distinct("token", rsd), F.lit(1)).cast("bigint").alias("distinct_estimate"),
+            F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)), F.lit(1))
+            .cast("bigint").alias("distinct_estimate"),
         )
         .select(F.col("w.start").alias("window_start"), "records", "distinct_estimate")
     )

@@ -100,18 +100,20 @@ def top_status_hashtags(spark: SparkSession, data_dir: str, k: int = 10, run_dir
     return board.select(F.col("rank").cast("int"), "hashtag", F.col("uses").cast("bigint"))
 
 
-def hashtag_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01, run_dir: str | None = None) -> DataFrame:
+def hashtag_reach_approx(spark: SparkSession, data_dir: str, lg_k: int = 14, run_dir: str | None = None) -> DataFrame:
     """Streaming per hashtag: exact uses and an estimate of distinct people.
 
-    A HyperLogLog++ sketch per hashtag keeps the state a fixed size however
-    many people take part; at 1% relative standard deviation an estimate
-    strays 5% from the exact count only at five standard deviations.
+    Each hashtag keeps a HyperLogLog sketch of its people, which stays an exact
+    list while a hashtag has few people and never grows past 2^lg_k registers;
+    at lg_k = 14 the relative standard error is under 1%, so an estimate
+    strays 5% from the exact count only at more than five standard errors.
     """
     run = run_dir or new_run_dir(spark, "hashtag_reach_approx")
     rows = participation(statuses(spark, data_dir, stream=True), keep=())
     reach = rows.groupBy("hashtag").agg(
         F.sum("uses").cast("bigint").alias("uses"),
-        F.greatest(F.approx_count_distinct("person", rsd), F.lit(1)).cast("bigint").alias("people_estimate"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("person", lg_k)), F.lit(1))
+        .cast("bigint").alias("people_estimate"),
     )
     sink = ChangelogSink(f"{run}/reach", ["hashtag"])
     run_stream(reach, f"{run}/checkpoint", sink, "update")

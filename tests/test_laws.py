@@ -12,7 +12,7 @@ from tagstream.plans import corpus, feeds, topic_counts, tweets
 from tagstream.plans.topic_counts import topic_messages
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def data_dir(request, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):

@@ -49,19 +49,23 @@ def topic_messages(
     stream: bool = False,
     feed_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Distinct, readable records of ``topic`` as (ts, payload).
 
     ``feed_path`` reads another archive (file, folder or glob) of the topic
     than the data folder's ``text_feed``; ``max_files_per_trigger`` caps how
-    many new archive files one micro-batch takes.
+    many new archive files one micro-batch takes.  On a stream, ``lateness``
+    (for example ``"30 minutes"``) sets a watermark on the record time: state
+    older than the newest record minus ``lateness`` is evicted and records that
+    late are dropped.
     """
     path = feed_path or table_path(data_dir, TEXT_FEED)
     if stream:
         feed = stream_feed(spark, path, topic, max_files_per_trigger)
     else:
         feed = read_feed(spark, path, topic)
-    return decoded_messages(distinct_records(feed))
+    return decoded_messages(distinct_records(feed, horizon=lateness if stream else None))
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -82,15 +86,18 @@ def windowed_counts(
     job: str = "windowed_counts",
     feed_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Streaming counts per tumbling window: window_start, token, n.
 
     Runs in update mode: each trigger writes only the (window, token) rows it
-    changed, and a late record still lands in its own window.
+    changed, and a late record still lands in its own window.  Without
+    ``lateness`` every window stays in state; with it, windows that closed
+    more than ``lateness`` before the newest record are evicted.
     """
     run = _run_dir(spark, job, run_dir)
     msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path,
-                          max_files_per_trigger=max_files_per_trigger)
+                          max_files_per_trigger=max_files_per_trigger, lateness=lateness)
     counts = windowed_token_counts(explode_tokens(msgs, "payload", marker, keep=["ts"]), length)
     sink = ChangelogSink(f"{run}/counts", ["window_start", "token"], preview=preview)
     run_stream(counts, f"{run}/checkpoint", sink, "update")

@@ -18,16 +18,20 @@ from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_strea
 from tagstream.workspace import new_run_dir
 
 
-def tweet_records(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
-    """Distinct records of the tweet topic archive."""
+def tweet_records(spark: SparkSession, data_dir: str, stream: bool = False, lateness: str | None = None) -> DataFrame:
+    """Distinct records of the tweet topic archive.
+
+    On a stream, ``lateness`` sets a watermark on the record time, bounding
+    the state of copy removal and of windowed aggregations downstream.
+    """
     path = table_path(data_dir, TWEET_FEED)
     feed = stream_feed(spark, path) if stream else read_feed(spark, path)
-    return distinct_records(feed)
+    return distinct_records(feed, horizon=lateness if stream else None)
 
 
-def statuses(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+def statuses(spark: SparkSession, data_dir: str, stream: bool = False, lateness: str | None = None) -> DataFrame:
     """Usable statuses: partition, offset, ts, author, people, hashtags (ASCII), all_hashtags."""
-    return tw.usable_statuses(tweet_records(spark, data_dir, stream))
+    return tw.usable_statuses(tweet_records(spark, data_dir, stream, lateness))
 
 
 # ---------------------------------------------------------------- windows and totals
@@ -35,11 +39,14 @@ def statuses(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFr
 
 def hashtag_participants(
     spark: SparkSession, data_dir: str, length: str = "10 seconds", run_dir: str | None = None,
-    preview: int = 20,
+    preview: int = 20, lateness: str | None = None,
 ) -> DataFrame:
-    """Streaming per window and hashtag: n (credited uses) and people (sorted)."""
+    """Streaming per window and hashtag: n (credited uses) and people (sorted).
+
+    With ``lateness`` windows closed longer ago than that are evicted from state.
+    """
     run = run_dir or new_run_dir(spark, "hashtag_participants")
-    rows = participation(statuses(spark, data_dir, stream=True), keep=("ts",))
+    rows = participation(statuses(spark, data_dir, stream=True, lateness=lateness), keep=("ts",))
     summary = (
         rows.groupBy(F.window("ts", length).alias("w"), "hashtag")
         .agg(*hashtag_summary_aggs())

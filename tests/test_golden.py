@@ -258,3 +258,15 @@ def test_sessions_cross_chunks_and_break_after_the_gap(spark):
         for r in tweets.author_sessions(spark, folder).collect()
     )
     assert got == [("ann", 0, 361, 4, 4), ("ann", 662, 662, 1, 1), ("bob", 30, 30, 1, 1)]
+
+
+def test_lateness_bound_keeps_results_when_nothing_is_that_late(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    bounded = topic_counts.windowed_counts(spark, data_dir, "#", "5 seconds", preview=0, lateness="2 hours")
+    unbounded = topic_counts.hashtag_counts(spark, data_dir)
+    assert sorted(tuple(r) for r in bounded.collect()) == sorted(tuple(r) for r in unbounded.collect())
+    people = tweets.hashtag_participants(spark, data_dir, preview=0, lateness="2 hours")
+    plain = tweets.hashtag_participants(spark, data_dir, preview=0)
+    assert sorted((r[0], r[1], r[2], tuple(r[3])) for r in people.collect()) == sorted(
+        (r[0], r[1], r[2], tuple(r[3])) for r in plain.collect()
+    )

@@ -35,13 +35,6 @@ def count_tokens(tok: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return tok.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def window_start(ts: str, length: str, slide: str | None = None) -> Column:
-    """Start of the epoch-aligned window holding ``ts`` (a struct column when sliding)."""
-    if slide:
-        return F.window(ts, length, slide)
-    return F.window(ts, length).start
-
-
 def windowed_token_counts(tok: DataFrame, length: str, ts: str = "ts") -> DataFrame:
     """Counts per tumbling window: window_start, token, n."""
     return (

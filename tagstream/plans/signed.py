@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.text import HASHTAG, author_of, body_of, space_count
+from tagstream.functions.text import HASHTAG, author_of, body_of, same_author, space_count
 from tagstream.operators.counts import count_tokens, explode_tokens, top_k_per_group, windowed_token_counts
 from tagstream.sources.feed import decoded_messages, distinct_records, read_feed, stream_feed
 from tagstream.sources.tables import SIGNED_TOPIC, TEXT_FEED, roster_names, table_path
@@ -180,7 +180,7 @@ def author_leaderboard(
     run = run_dir or new_run_dir(spark, job)
     path = feed_path or table_path(data_dir, TEXT_FEED)
     signed = signed_records(stream_feed(spark, path, topic))
-    mine = signed.where(F.lower("author") == F.lit(user.lower()))
+    mine = signed.where(same_author("author", user))
     totals = count_tokens(explode_tokens(mine, "body", marker))
     sink = LeaderboardSink(f"{run}/board", k, preview=10)
     run_stream(totals, f"{run}/checkpoint", sink, "update")
@@ -208,7 +208,7 @@ def author_messages(spark: SparkSession, data_dir: str, user: str = "orla", topi
     """
     require_roster_author(spark, data_dir, user)
     signed = signed_records(_signed_feed(spark, data_dir, topic))
-    return signed.where(F.lower("author") == F.lit(user.lower())).select(
+    return signed.where(same_author("author", user)).select(
         "partition", "offset", "ts", "author", "body"
     )
 

@@ -270,3 +270,19 @@ def test_lateness_bound_keeps_results_when_nothing_is_that_late(spark, data_root
     assert sorted((r[0], r[1], r[2], tuple(r[3])) for r in people.collect()) == sorted(
         (r[0], r[1], r[2], tuple(r[3])) for r in plain.collect()
     )
+
+
+def test_parsed_tables_do_not_grow_on_restart(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    run = os.path.join(tempfile.mkdtemp(prefix="tagstream-run-"), "entities")
+    first = tweets.tweet_entities(spark, data_dir, run_dir=run).count()
+    again = tweets.tweet_entities(spark, data_dir, run_dir=run)
+    assert again.count() == first == again.select("partition", "offset").distinct().count()
+
+
+def test_copy_free_table_does_not_grow_on_restart(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    run = os.path.join(tempfile.mkdtemp(prefix="tagstream-run-"), "records")
+    first = feeds.distinct_records(spark, data_dir, run_dir=run).count()
+    again = feeds.distinct_records(spark, data_dir, run_dir=run)
+    assert again.count() == first == again.select("topic", "partition", "offset").distinct().count()

@@ -220,6 +220,23 @@ class LeaderboardSink(_BatchTableSink):
         self._write(board, batch_id)
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query with ``state_partitions`` shuffle and state partitions.
+
+    A streaming query copies the session's settings when it starts, so the
+    setting is changed only around the start and the caller's session keeps its
+    own value.  A checkpoint records the count of its first start; restarts keep it.
+    """
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_stream(
     df: DataFrame,
     checkpoint: str,
@@ -228,12 +245,14 @@ def run_stream(
     until_caught_up: bool = True,
     every: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` into ``sink`` with its own checkpoint folder.
 
     With ``until_caught_up`` the query processes all input available now and
     stops (``availableNow``); otherwise it fires every ``every`` (for example
-    ``"10 seconds"``) until stopped.
+    ``"10 seconds"``) until stopped.  State is spread over ``state_partitions``
+    partitions, by default one per core of the cluster.
     """
     writer = (
         df.writeStream.outputMode(output_mode)
@@ -246,7 +265,7 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     elif every:
         writer = writer.trigger(processingTime=every)
-    query = writer.start()
+    query = _start(writer, df.sparkSession, state_partitions)
     if until_caught_up:
         query.awaitTermination()
     return query
@@ -258,6 +277,7 @@ def run_append(
     path: str,
     until_caught_up: bool = True,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append ``df`` to a Parquet table with the exactly-once file sink."""
     writer = (
@@ -270,7 +290,7 @@ def run_append(
         writer = writer.trigger(availableNow=True)
     elif every:
         writer = writer.trigger(processingTime=every)
-    query = writer.start()
+    query = _start(writer, df.sparkSession, state_partitions)
     if until_caught_up:
         query.awaitTermination()
     return query

@@ -18,14 +18,22 @@ from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_strea
 from tagstream.workspace import new_run_dir
 
 
-def signed_records(feed: DataFrame) -> DataFrame:
-    """Distinct readable signed records with a colon: partition, offset, ts, payload, author, body."""
-    msgs = decoded_messages(distinct_records(feed), keep=("partition", "offset", "timestamp"))
-    return msgs.where(F.col("payload").contains(":")).select(
-        "partition", "offset", "ts", "payload",
+def signed_records(feed: DataFrame, user: str | None = None) -> DataFrame:
+    """Distinct readable signed records with a colon: partition, offset, ts, payload, author, body.
+
+    With a ``user`` only that author's records are kept; a copy carries its
+    record's payload, so they are selected before copies are removed and the
+    copy-removal state holds that author's records only.
+    """
+    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
+    signed = msgs.where(F.col("payload").contains(":")).select(
+        "topic", "partition", "offset", "ts", "payload",
         author_of("payload").alias("author"),
         body_of("payload").alias("body"),
     )
+    if user is not None:
+        signed = signed.where(same_author("author", user))
+    return distinct_records(signed, time_col="ts").select("partition", "offset", "ts", "payload", "author", "body")
 
 
 def _signed_feed(spark: SparkSession, data_dir: str, topic: str, stream: bool = False) -> DataFrame:
@@ -179,8 +187,7 @@ def author_leaderboard(
     require_roster_author(spark, data_dir, user)
     run = run_dir or new_run_dir(spark, job)
     path = feed_path or table_path(data_dir, TEXT_FEED)
-    signed = signed_records(stream_feed(spark, path, topic))
-    mine = signed.where(same_author("author", user))
+    mine = signed_records(stream_feed(spark, path, topic), user)
     totals = count_tokens(explode_tokens(mine, "body", marker))
     sink = LeaderboardSink(f"{run}/board", k, preview=10)
     run_stream(totals, f"{run}/checkpoint", sink, "update")
@@ -207,8 +214,7 @@ def author_messages(spark: SparkSession, data_dir: str, user: str = "orla", topi
     be on the roster.
     """
     require_roster_author(spark, data_dir, user)
-    signed = signed_records(_signed_feed(spark, data_dir, topic))
-    return signed.where(same_author("author", user)).select(
+    return signed_records(_signed_feed(spark, data_dir, topic), user).select(
         "partition", "offset", "ts", "author", "body"
     )
 

@@ -50,6 +50,7 @@ def topic_messages(
     feed_path: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str | None = None,
+    marker: str | None = None,
 ) -> DataFrame:
     """Distinct, readable records of ``topic`` as (ts, payload).
 
@@ -58,14 +59,21 @@ def topic_messages(
     many new archive files one micro-batch takes.  On a stream, ``lateness``
     (for example ``"30 minutes"``) sets a watermark on the record time: state
     older than the newest record minus ``lateness`` is evicted and records that
-    late are dropped.
+    late are dropped.  With a ``marker`` only messages containing it are kept;
+    a copy carries its record's payload, so they are dropped before copies are
+    removed, which shrinks the copy-removal state and shuffle to the messages
+    that matter.
     """
     path = feed_path or table_path(data_dir, TEXT_FEED)
     if stream:
         feed = stream_feed(spark, path, topic, max_files_per_trigger)
     else:
         feed = read_feed(spark, path, topic)
-    return decoded_messages(distinct_records(feed, horizon=lateness if stream else None))
+    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
+    if marker is not None:
+        msgs = msgs.where(F.col("payload").contains(marker))
+    unique = distinct_records(msgs, horizon=lateness if stream else None, time_col="ts")
+    return unique.select("ts", "payload")
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -97,7 +105,7 @@ def windowed_counts(
     """
     run = _run_dir(spark, job, run_dir)
     msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path,
-                          max_files_per_trigger=max_files_per_trigger, lateness=lateness)
+                          max_files_per_trigger=max_files_per_trigger, lateness=lateness, marker=marker)
     counts = windowed_token_counts(explode_tokens(msgs, "payload", marker, keep=["ts"]), length)
     sink = ChangelogSink(f"{run}/counts", ["window_start", "token"], preview=preview)
     run_stream(counts, f"{run}/checkpoint", sink, "update")
@@ -129,7 +137,7 @@ def sliding_hashtag_counts(
 ) -> DataFrame:
     """Hashtag counts over the last minute, refreshed every 10 seconds."""
     run = _run_dir(spark, "sliding_hashtag_counts", run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, marker=HASHTAG)
     counts = sliding_token_counts(explode_tokens(msgs, "payload", HASHTAG, keep=["ts"]), length, slide)
     sink = ChangelogSink(f"{run}/counts", ["window_start", "window_end", "token"])
     run_stream(counts, f"{run}/checkpoint", sink, "update")
@@ -154,10 +162,9 @@ def watermarked_hashtag_counts(
     state until newer records arrive.
     """
     run = _run_dir(spark, "watermarked_hashtag_counts", run_dir)
-    feed = stream_feed(spark, table_path(data_dir, TEXT_FEED), topic)
-    # The deduplication sets the watermark on the record time, which the
-    # window aggregation then uses for emitting and evicting windows.
-    msgs = decoded_messages(distinct_records(feed, horizon=lateness))
+    # Copy removal sets the watermark on the record time, which the window
+    # aggregation then uses for emitting and evicting windows.
+    msgs = topic_messages(spark, data_dir, topic, stream=True, lateness=lateness, marker=HASHTAG)
     tok = explode_tokens(msgs, "payload", HASHTAG, keep=["ts"])
     counts = (
         tok.groupBy(F.window("ts", length).alias("w"), "token")
@@ -188,8 +195,8 @@ def per_trigger_counts(
     triggers by the stream's deduplication state.
     """
     run = _run_dir(spark, job, run_dir)
-    feed = stream_feed(spark, feed_path or table_path(data_dir, TEXT_FEED), topic, max_files_per_trigger)
-    msgs = decoded_messages(distinct_records(feed))
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path,
+                          max_files_per_trigger=max_files_per_trigger, marker=marker)
 
     def per_batch(batch: DataFrame) -> DataFrame:
         return count_tokens(explode_tokens(batch, "payload", marker))
@@ -223,7 +230,7 @@ def running_counts(
 ) -> DataFrame:
     """All-time totals per token, writing only changed totals each trigger."""
     run = _run_dir(spark, job, run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path, marker=marker)
     totals = count_tokens(explode_tokens(msgs, "payload", marker))
     sink = ChangelogSink(f"{run}/totals", ["token"])
     run_stream(totals, f"{run}/checkpoint", sink, "update")
@@ -322,7 +329,7 @@ def running_leaderboard(
     counts only records it has not seen.
     """
     run = _run_dir(spark, job, run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path, marker=marker)
     totals = count_tokens(explode_tokens(msgs, "payload", marker))
     sink = LeaderboardSink(f"{run}/board", k, preview=preview)
     run_stream(totals, f"{run}/checkpoint", sink, "update")
@@ -349,7 +356,7 @@ def top_words(spark: SparkSession, data_dir: str, run_dir: str | None = None) ->
 
 def top_hashtags_batch(spark: SparkSession, data_dir: str, k: int = 10, topic: str = PLAIN_TOPIC) -> DataFrame:
     """The same leaderboard computed over the whole archive in one batch job."""
-    msgs = topic_messages(spark, data_dir, topic)
+    msgs = topic_messages(spark, data_dir, topic, marker=HASHTAG)
     return top_k(count_tokens(explode_tokens(msgs, "payload", HASHTAG)), k).select(
         "rank", "token", F.col("n").cast("bigint")
     )
@@ -358,7 +365,7 @@ def top_hashtags_batch(spark: SparkSession, data_dir: str, k: int = 10, topic: s
 def ranked_hashtag_totals(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC) -> DataFrame:
     """Every hashtag with its position in the full ranking (no shared ranks)."""
     ensure_checkpoint_dir(spark)
-    msgs = topic_messages(spark, data_dir, topic)
+    msgs = topic_messages(spark, data_dir, topic, marker=HASHTAG)
     totals = count_tokens(explode_tokens(msgs, "payload", HASHTAG))
     return rank_all(totals, count_order()).select("rank", "token", F.col("n").cast("bigint"))
 
@@ -371,7 +378,7 @@ def window_top(
     topic: str = PLAIN_TOPIC,
 ) -> DataFrame:
     """Top k tokens of every window: window_start, rank, token, n."""
-    msgs = topic_messages(spark, data_dir, topic)
+    msgs = topic_messages(spark, data_dir, topic, marker=marker)
     counts = windowed_token_counts(explode_tokens(msgs, "payload", marker, keep=["ts"]), length)
     return top_k_per_group(counts, ["window_start"], k).select(
         "window_start", "rank", "token", F.col("n").cast("bigint")
@@ -390,7 +397,7 @@ def window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_window_change(spark: SparkSession, data_dir: str, seconds: int = 60, topic: str = PLAIN_TOPIC) -> DataFrame:
     """Per hashtag and minute: its count next to the previous minute's."""
-    msgs = topic_messages(spark, data_dir, topic)
+    msgs = topic_messages(spark, data_dir, topic, marker=HASHTAG)
     tok = explode_tokens(msgs, "payload", HASHTAG, keep=["ts"])
     return with_previous_window(tok, seconds).select("window_start", "token", "n", "prev_n")
 
@@ -528,7 +535,7 @@ def approx_hashtag_heavy_hitters(
     from tagstream.operators.sketches import HeavyHitterSink
 
     run = _run_dir(spark, "approx_hashtag_heavy_hitters", run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True)
+    msgs = topic_messages(spark, data_dir, topic, stream=True, marker=HASHTAG)
     sink = HeavyHitterSink(f"{run}/sketch", support, eps)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -150,17 +150,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def distinct_records(df: DataFrame, horizon: str | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, horizon: str | None = None, time_col: str = "timestamp") -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
     On a stream the seen coordinates live in checkpointed state.  With a
     ``horizon`` (for example ``"2 hours"``) that state is bounded: copies are
-    recognised while their record time lies within the horizon of the newest
-    record seen, and records older than that are dropped as too late.
-    Without a horizon every coordinate is remembered, which is exact.
+    recognised while their record time (``time_col``) lies within the horizon
+    of the newest record seen, and records older than that are dropped as too
+    late.  Without a horizon every coordinate is remembered, which is exact.
     """
     if df.isStreaming and horizon:
-        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(
+        return df.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(
             list(RECORD_KEY)
         )
     return df.dropDuplicates(list(RECORD_KEY))

@@ -153,7 +153,8 @@ def test_plans_stay_in_the_jvm(spark, data_root):
 def test_topic_filter_reaches_the_scan(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     plan = topic_counts.top_hashtags_batch(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,chatter)]" in plan or "In(topic" in plan
+    pushed = plan[plan.index("PushedFilters: ["):].split("]")[0]
+    assert "EqualTo(topic,chatter)" in pushed
     # Only the columns the job needs are read: no key, and no timestamp for an all-time count.
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 

@@ -414,9 +414,10 @@ def message_tokens(
     out by a marker keep their place.
     """
     feed = read_feed(spark, table_path(data_dir, TEXT_FEED), topic)
-    msgs = decoded_messages(distinct_records(feed), keep=("partition", "offset", "timestamp"))
+    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
     if marker is not None:
         msgs = msgs.where(F.col("payload").contains(marker))
+    msgs = distinct_records(msgs, time_col="ts")
     out = msgs.select("partition", "offset", F.posexplode(tokens_of("payload")).alias("position", "token"))
     if marker is not None:
         out = out.where(F.col("token").contains(marker))

@@ -30,65 +30,77 @@ _TASK_BITS = 40  # a name is the task's number and the place of the key's first
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name the runs of equal keys in one sorted partition, and tell its first and last run."""
+    """Name the runs of equal keys in one sorted partition.
+
+    A last batch lists the keys that share the partition's first or last hash, as
+    other partitions may hold them too.
+    """
     from pyspark import TaskContext
 
     base = TaskContext.get().partitionId() << _TASK_BITS
-    seen, last, name, first, schema = 0, None, base, None, None
+    seen, last, name, head, tail, schema = 0, None, base, None, None, None
+    edges: dict[int, tuple[int, bytes]] = {}
+    open_edges: dict[int, tuple[int, bytes]] = {}
     for batch in batches:
         if not batch.num_rows:
             continue
-        key = batch.column("_key")
+        key, hashes = batch.column("_key"), batch.column("_hash").to_numpy()
         new = pa.concat_arrays([pa.array([last is None or key[0].as_py() != last]), pc.not_equal(key[1:], key[:-1])])
         at = pa.array(np.arange(base + seen, base + seen + len(key)))
-        names = pc.fill_null_forward(pc.if_else(new, at, pa.scalar(None, pa.int64())))
-        names = names.fill_null(name)
-        first = key[0].as_py() if first is None else first
+        names = pc.fill_null_forward(pc.if_else(new, at, pa.scalar(None, pa.int64()))).fill_null(name)
+        head = hashes[0] if head is None else head
+        if hashes[-1] != tail:
+            tail, open_edges = hashes[-1], {}
+        starts = new.to_numpy(zero_copy_only=False)
+        for found, value in ((edges, head), (open_edges, tail)):
+            for i in np.flatnonzero(starts & (hashes == value)).tolist():
+                found[names[i].as_py()] = int(value), key[i].as_py()
         last, name, seen = key[-1].as_py(), names[-1].as_py(), seen + len(key)
-        rest = batch.drop_columns(["_key"])
-        nothing = pa.nulls(len(key), pa.binary())
-        columns = [*rest.columns, names, nothing, nothing]
-        schema = pa.schema([*rest.schema, ("_name", pa.int64()), ("_first", pa.binary()), ("_last", pa.binary())])
+        rest = batch.drop_columns(["_key", "_hash"])
+        schema = pa.schema([*rest.schema, ("_name", pa.int64()), ("_edge", pa.int64()), ("_content", pa.binary())])
+        nothing = [pa.nulls(len(key), f.type) for f in list(schema)[-2:]]
+        yield pa.RecordBatch.from_arrays([*rest.columns, names, *nothing], schema=schema)
+    edges |= open_edges
+    if edges:
+        own = {"_name": list(edges), "_edge": [h for h, _ in edges.values()], "_content": [k for _, k in edges.values()]}
+        columns = [pa.array(own.get(f.name, [None] * len(edges)), f.type) for f in schema]
         yield pa.RecordBatch.from_arrays(columns, schema=schema)
-    if schema is not None:
-        edge = {"_name": name, "_first": first, "_last": last}
-        yield pa.RecordBatch.from_arrays([pa.array([edge.get(f.name)], f.type) for f in schema], schema=schema)
 
 
 def name_by_sorting(df: DataFrame, key: str) -> DataFrame:
     """Replace binary column ``key`` by a bigint of the same name: equal keys, equal numbers.
 
-    The rows are range-sorted on the key and, within a key, on a spread of their
-    other columns, so frequent keys span several tasks.  A key that spans tasks
-    gets a name in each; the tasks' first and last keys, one row for each task,
-    tell which of those names are the same.
+    The rows are sorted on a hash of the key and the key itself; the hash keeps the
+    range bounds small.  Rows of one key are ranged on their other columns, so a
+    frequent key spans several tasks and gets a name in each.  The keys at the
+    edges of the tasks, about two for each task, tell which of those names are the
+    same.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     rows = df.withColumnRenamed(key, "_key")
     others = [c for c in rows.columns if c != "_key"]
-    schema = T.StructType(
-        [rows.schema[c] for c in others]
-        + [T.StructField("_name", T.LongType()), T.StructField("_first", T.BinaryType()), T.StructField("_last", T.BinaryType())]
-    )
-    for field in schema:
-        field.nullable = True
+    rows = rows.select(*others, "_key", F.xxhash64("_key").alias("_hash"))
+    added = [T.StructField("_name", T.LongType()), T.StructField("_edge", T.LongType()), T.StructField("_content", T.BinaryType())]
+    schema = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in others] + added)
     named = (
-        rows.select(*others, "_key")
-        .repartitionByRange("_key", F.xxhash64(*others))
-        .sortWithinPartitions("_key")
+        rows.repartitionByRange("_hash", F.xxhash64(*others))
+        .sortWithinPartitions("_hash", "_key")
         .mapInArrow(_name_runs, schema)
         .checkpoint()
     )
     same: dict[int, int] = {}
-    before = None
-    for edge in named.where(F.col("_last").isNotNull()).select("_name", "_first", "_last").orderBy("_name").toLocalIterator():
-        start = edge["_name"] >> _TASK_BITS << _TASK_BITS
-        if before is not None and bytes(edge["_first"]) == before[0]:
-            same[start] = before[1]
-        before = bytes(edge["_last"]), same.get(edge["_name"], edge["_name"])
-    result = named.where(F.col("_last").isNull()).drop("_first", "_last").withColumnRenamed("_name", key)
-    if same:  # at most one row for each task
+    names: dict[bytes, int] = {}
+    now = None
+    edges = named.where(F.col("_edge").isNotNull()).select("_edge", "_content", "_name")
+    for edge in edges.orderBy("_edge", "_name").toLocalIterator():
+        if edge["_edge"] != now:
+            now, names = edge["_edge"], {}
+        first = names.setdefault(bytes(edge["_content"]), edge["_name"])
+        if first != edge["_name"]:
+            same[edge["_name"]] = first
+    result = named.where(F.col("_edge").isNull()).drop("_edge", "_content").withColumnRenamed("_name", key)
+    if same:  # about one row for each task at most
         alias = spark.createDataFrame(list(same.items()), "_from bigint, _to bigint")
         result = result.join(F.broadcast(alias), F.col(key) == F.col("_from"), "left")
         result = result.withColumn(key, F.coalesce("_to", key)).drop("_from", "_to")

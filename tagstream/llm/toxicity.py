@@ -105,7 +105,7 @@ def _log_odds(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[n
     return distinct, (odds * seen / (seen + 10)).astype(np.float32)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 10, rate: float = 0.01) -> ToxicityModel:
+def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 300, rate: float = 0.01) -> ToxicityModel:
     """Train on texts with 0/1 labels.  Without both labels, all texts score low."""
     model = ToxicityModel()
     toxic = np.asarray(toxic, np.float32)
@@ -129,8 +129,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 10, rate: float = 0.01
     text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
     value = x[at, 0].max(axis=1)  # at first, the window with the most telling word
     adam, rng = Adam(model.net, rate), np.random.default_rng(1)
-    for epoch in range(epochs):
-        if epoch:
+    while adam.n < steps:
+        if adam.n:
             value = model.window_logits(x, at)
         best = np.lexsort((value, text))[np.append(first[1:], len(at)) - 1]
         for rows in np.array_split(rng.permutation(len(best)), max(1, len(best) // 128)):

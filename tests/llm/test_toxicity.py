@@ -47,7 +47,7 @@ def test_odd_rows_and_empty_tables(spark):
     rng = np.random.default_rng(0)
     harmless = [rng.choice(["good", "day", "to", "all", "of", "you"], rng.integers(1, 150)).tolist() for _ in range(400)]
     texts = pa.array([" ".join([*t[: len(t) // 2], *["fool"] * (i % 2), *t[len(t) // 2 :]]) for i, t in enumerate(harmless)])
-    model = toxicity.fit(texts, np.arange(400) % 2, epochs=40)
+    model = toxicity.fit(texts, np.arange(400) % 2)
     # The very long text hides one insult among harmless words.
     rows = [(1, None, 5), (2, "", 5), (None, "a fool", 5), (4, "good day " * 50_000 + "fool " + "day " * 50, 5), (4, "good", 5)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, toxicity int")

@@ -29,7 +29,7 @@ from tagstream.sources.tables import read_table
 
 #: ASCII characters that end a word here: all but letters and digits.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-_SLOTS = 1 << 22
+_SLOTS = 1 << 21
 _BLOCK = 8
 _ODD = np.uint64(0x9FB21C651E98DF25)
 
@@ -40,7 +40,7 @@ class LeakSettings:
 
     edits: float = 0.2
     least_words: int = 8  # shorter items turn up by chance and are not searched
-    repeats: int = 32
+    repeats: int = 16
     places: int = 2  # sampled places of an embedding that must agree
     items_at_once: int = 20_000  # larger benchmarks take several passes
 
@@ -60,10 +60,13 @@ class LeakIndex:
         self.length = words.counts[rows]
         self.codes = [words.hashes[words.first[i] : words.first[i + 1]] for i in rows]
         self.lengths = np.unique(self.length)
-        self.pairs = np.zeros(_SLOTS, bool)
+        # For each word pair, a bit for every length of the items that have it.
+        self.pairs = np.zeros(_SLOTS, np.uint64)
         at, hashes = words.runs(2)
-        used = np.isin(np.searchsorted(words.first, at, side="right") - 1, rows)
-        self.pairs[(hashes[used] & np.uint64(_SLOTS - 1)).astype(np.int64)] = True
+        item = np.searchsorted(words.first, at, side="right") - 1
+        used = np.isin(item, rows)
+        slot = (hashes[used] & np.uint64(_SLOTS - 1)).astype(np.int64)
+        np.bitwise_or.at(self.pairs, slot, self._bit(words.counts[item[used]]))
         if len(rows):
             starts = np.concatenate([[0], np.cumsum(self.length)])
             flat = np.concatenate(self.codes)
@@ -73,6 +76,10 @@ class LeakIndex:
             order = np.argsort(keys, kind="stable")
             self.keys, self.key_item = keys[order], self.key_item[order]
 
+    def _bit(self, length: np.ndarray) -> np.ndarray:
+        """Bit of a length; beyond 64 lengths some share one, which only lets more windows through."""
+        return np.uint64(1) << (np.searchsorted(self.lengths, length) % 64).astype(np.uint64)
+
     def sketch(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Hash of the sampled places of each window's embedding, for every repeat.
 
@@ -81,7 +88,7 @@ class LeakIndex:
         repeats = self.settings.repeats
         rng = np.random.default_rng(23)
         share = rng.random((repeats, self.settings.places))
-        place = (share[None] * (2 * length[:, None, None] - 1)).astype(np.int64)
+        place = (share[None] * length[:, None, None]).astype(np.int64)  # about half the walk
         at = np.repeat(start[:, None], repeats, axis=1)
         stop = np.minimum(end, start + length)[:, None]
         found = np.tile(np.arange(repeats, dtype=np.uint64), (len(start), 1)) * _ODD + length.astype(np.uint64)[:, None]
@@ -93,8 +100,9 @@ class LeakIndex:
             at = at + (mix(word ^ salt) >> np.uint64(63)).astype(np.int64)
         return found
 
-    def _windows(self, counts: np.ndarray, first: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Windows (start, end of text, length) with enough word pairs of the items."""
+    def _windows(self, counts: np.ndarray, first: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Windows (start, end of text, length) with enough word pairs of the items of that length."""
+        hit = bits != 0
         sums = np.concatenate([[0], np.cumsum(hit)])
         pairs = self.lengths - 1 - 2 * _allowed(self.lengths, self.settings)
         blocks = -(-(self.lengths - 1) // _BLOCK)
@@ -106,11 +114,13 @@ class LeakIndex:
             return (np.zeros(0, np.int64),) * 3
         n = counts[texts]
         end = np.repeat(first[texts + 1], n)
-        start = end - np.repeat(np.cumsum(n), n) + np.arange(n.sum())
-        found = []
-        for length, least in zip(self.lengths, pairs):
-            last = np.minimum(start + length, end) - 1
-            ok = sums[last] - sums[start] >= least
+        place = np.arange(n.sum())
+        stop = np.repeat(np.cumsum(n), n)
+        start = end - stop + place
+        bits, found = bits[start], []
+        for length, least, bit in zip(self.lengths, pairs, self._bit(self.lengths)):
+            sums = np.concatenate([[0], np.cumsum(bits & bit != 0)])
+            ok = sums[np.minimum(place + length, stop) - 1] - sums[:-1] >= least
             found.append((start[ok], end[ok], np.full(ok.sum(), length)))
         return tuple(np.concatenate(c) for c in zip(*found))
 
@@ -121,9 +131,9 @@ class LeakIndex:
         if not len(self.ids) or not len(words.starts):
             return none
         at, hashes = words.runs(2)
-        hit = np.zeros(len(words.starts), bool)
-        hit[at] = self.pairs[(hashes & np.uint64(_SLOTS - 1)).astype(np.int64)]
-        start, end, length = self._windows(words.counts, words.first, hit)
+        bits = np.zeros(len(words.starts), np.uint64)
+        bits[at] = self.pairs[(hashes & np.uint64(_SLOTS - 1)).astype(np.int64)]
+        start, end, length = self._windows(words.counts, words.first, bits)
         pairs = []
         for i in range(0, len(start), 4096):
             part = slice(i, i + 4096)

@@ -130,7 +130,9 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenize documents and pack them; only those longer than a sequence are cut."""
-    return best_fit(token_pieces(docs, definition, capacity, with_ids=with_ids), capacity)
+    ensure_checkpoint_dir(docs.sparkSession)
+    pieces = token_pieces(docs, definition, capacity, with_ids=with_ids).checkpoint()  # ranging reads them twice
+    return best_fit(pieces, capacity)
 
 
 def document_sequences(spark, data_dir: str) -> DataFrame:

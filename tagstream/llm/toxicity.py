@@ -97,9 +97,9 @@ def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _log_odds(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and how strongly each marks toxic texts; rare keys shrink towards 0."""
-    pairs = np.unique(np.stack([keys.astype(np.uint64), texts.astype(np.uint64)], axis=1), axis=0)
-    distinct, which = np.unique(pairs[:, 0], return_inverse=True)
-    bad = np.bincount(which, toxic[pairs[:, 1].astype(np.int64)], len(distinct))
+    distinct, which = np.unique(keys, return_inverse=True)
+    which, texts = np.divmod(np.unique(which * len(toxic) + texts), len(toxic))  # once for each text
+    bad = np.bincount(which, toxic[texts], len(distinct))
     seen = np.bincount(which, minlength=len(distinct))
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((seen - bad + 0.5) / ((1 - toxic).sum() + 1))
     return distinct, (odds * seen / (seen + 10)).astype(np.float32)

@@ -22,7 +22,7 @@ from tagstream.sources.feed import utf8_payload
 # Only the fields the jobs read are declared, so the parser skips the rest.
 TWEET_SCHEMA = (
     "id bigint, "
-    "user struct<screen_name: string>, "
+    "user struct<screen_name: variant>, "
     "entities struct<hashtags: array<struct<text: string>>, "
     "user_mentions: array<struct<screen_name: string>>>, "
     "_corrupt_record string"
@@ -31,6 +31,7 @@ TWEET_SCHEMA = (
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
@@ -49,21 +50,24 @@ def parse_tweets(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
         F.col("value").isNull().alias("value_is_null"),
         utf8_payload("value").alias("payload"),
     )
-    # The parser stops after the first value, so text after the closing brace
-    # would pass unnoticed; one JSON object ends with its brace.
-    one_object = F.col("payload").rlike(r"\}\s*$")
-    parsed = F.when(one_object, F.from_json("payload", TWEET_SCHEMA, JSON_OPTIONS))
+    # The parser stops after the first value, so text after it would pass
+    # unnoticed.  As the only element of a list, the value must be all there is.
+    listed = F.concat(F.lit("["), "payload", F.lit("]"))
+    values = F.from_json(listed, f"array<struct<{TWEET_SCHEMA}>>", JSON_OPTIONS)
+    parsed = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0]))
     return decoded.select(
         *keep,
         "ts",
         "value_is_null",
         "payload",
-        F.explode(F.array(parsed)).alias("j"),
+        F.explode(parsed).alias("j"),
     )
 
 
 def author(j: str = "j") -> Column:
-    return F.col(f"{j}.user.screen_name")
+    """The screen name, or NULL if it is a number or anything else but text."""
+    name = F.col(f"{j}.user.screen_name")
+    return F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
 
 
 def _hashtag_elems(j: str = "j") -> Column:

@@ -162,6 +162,6 @@ def rank_all(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank")
     )
     ranked = tagged.join(F.broadcast(offsets), "_part")
     return ranked.select(
-        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias(rank_col),
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias(rank_col),
         *df.columns,
     )

@@ -19,10 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most walk rows (walks x tries) sent whole to every task in a sampling step.
-BROADCAST_WALKS = 2_000_000
-# Sampling steps between checkpoints of the walk state.
-CHECKPOINT_EVERY = 1
+# Walk rows (walks x tries) that advance together; each step sends them to every task.
+WALKS_AT_ONCE = 500_000
 
 # Characters that separate words: space, tab, newline, carriage return, form feed, vertical tab.
 WORD_PATTERN = r"[^ \t\n\r\f\x0B]+"
@@ -131,14 +129,25 @@ def sample_walks(
 
     Walks are numbered 0..walk_count-1.  All tries run at once, so retries add
     rows, not rounds.  Returns walk, try and text of every try that ended
-    within the limit.  The walks are checkpointed every few steps, which cuts
-    the plan's lineage and bounds what a lost executor costs.
+    within the limit.  More walks than ``WALKS_AT_ONCE`` holds go in groups, one
+    after the other, so a step never broadcasts more.  The walks are checkpointed
+    at each step, which cuts the plan's lineage and bounds what a lost executor
+    costs.
     """
+    group = max(1, WALKS_AT_ONCE // tries)
+    done = _sample_group(index, start, 0, min(group, walk_count), limit, tries, seed)
+    for begin in range(group, walk_count, group):
+        done = done.unionByName(_sample_group(index, start, begin, min(begin + group, walk_count), limit, tries, seed))
+    return done
+
+
+def _sample_group(index: DataFrame, start: DataFrame, begin: int, end: int, limit: int, tries: int, seed: int) -> DataFrame:
+    """Advance walks ``begin`` to ``end`` together."""
     spark = index.sparkSession
     first = start.first()
     if first is None:
         return spark.createDataFrame([], "walk bigint, try int, text string")
-    state = spark.range(walk_count * tries).select(
+    state = spark.range(begin * tries, end * tries).select(
         (F.col("id") / tries).cast("bigint").alias("walk"),
         F.pmod(F.col("id"), F.lit(tries)).cast("int").alias("try"),
         F.lit("").alias("w1"),
@@ -149,17 +158,14 @@ def sample_walks(
         F.lit(-1).cast("int").alias("length"),
         F.lit("run").alias("status"),
     )
-    # Walk rows are bounded by walk_count x tries, so that side is broadcast
-    # and each step streams the index once without shuffling it.
-    small = walk_count * tries <= BROADCAST_WALKS
     parts = spark.sparkContext.defaultParallelism
     finished = []
     max_steps = limit // 2 + 2
     for step in range(max_steps):
         drawn = state.withColumn("step", F.lit(step)).withColumn("u", _draw(seed))
         drawn = drawn.withColumn("bucket", F.floor(F.col("u") / F.col("width")))
-        side = F.broadcast(drawn) if small else drawn
-        moved = side.join(
+        # The group's size bounds what is sent; the index stays where it is.
+        moved = F.broadcast(drawn).join(
             index,
             (drawn["w1"] == index["word1"]) & (drawn["w2"] == index["word2"]) & (drawn["bucket"] == index["bucket"])
             & (drawn["u"] >= index["lo"]) & (drawn["u"] < index["hi"]),
@@ -177,11 +183,10 @@ def sample_walks(
             .when(new_length > limit, F.lit("long"))
             .otherwise(F.lit("run")).alias("status"),
         ).where(F.col("status") != "long").coalesce(parts)
-        if (step + 1) % CHECKPOINT_EVERY == 0:
-            advanced = advanced.checkpoint()
+        advanced = advanced.checkpoint()
         finished.append(advanced.where(F.col("status") == "done"))
         state = advanced.where(F.col("status") == "run")
-        if (step + 1) % CHECKPOINT_EVERY == 0 and state.isEmpty():
+        if state.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:

@@ -15,7 +15,7 @@ from tagstream.operators.markov import (
     transition_counts,
     with_probability,
 )
-from tagstream.sources.feed import KafkaTopics, spread
+from tagstream.sources.feed import KafkaTopics
 from tagstream.sources.publish import as_records, publish
 from tagstream.sources.tables import CORPUS, SIGNED_TOPIC, read_table, roster_names, table_path
 from tagstream.workspace import ensure_checkpoint_dir, new_run_dir
@@ -24,8 +24,8 @@ from tagstream.workspace import ensure_checkpoint_dir, new_run_dir
 def corpus_lines(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Corpus lines as a ``value`` column: a line table (Parquet) or plain text files."""
     if fmt == "text":
-        return spread(spark.read.text(source))
-    return spread(spark.read.parquet(source).select("value"))
+        return spark.read.text(source)
+    return spark.read.parquet(source).select("value")
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ class TransitionStore:
     Layout under ``root``: ``model/v=<n>`` holds the full table after update n,
     and ``lines/v=<n>`` the ids of the lines folded in by update n.  A line id
     already folded in is skipped, so applying the same lines twice changes
-    nothing the second time.
+    nothing the second time.  The line ids are written last and complete an
+    update: one that stopped before them is as if it never began.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -60,7 +61,7 @@ class TransitionStore:
 
     def _version(self) -> int | None:
         try:
-            row = self.spark.read.parquet(f"{self.root}/model").agg(F.max("v").alias("v")).first()
+            row = self.spark.read.parquet(f"{self.root}/lines").agg(F.max("v").alias("v")).first()
         except AnalysisException:
             return None
         return None if row is None or row["v"] is None else int(row["v"])
@@ -73,7 +74,7 @@ class TransitionStore:
 
     def folded_lines(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(f"{self.root}/lines").select("line_id")
+            return self.spark.read.parquet(f"{self.root}/lines").where("line_id is not null").select("line_id")
         except AnalysisException:
             return self.spark.createDataFrame([], "line_id bigint")
 
@@ -84,8 +85,10 @@ class TransitionStore:
         new_counts = transition_counts(fresh)
         counts = new_counts if v is None else merge_counts(self.table(), new_counts)
         nxt = 0 if v is None else v + 1
-        fresh.select(F.col("line_id").cast("bigint")).write.mode("overwrite").parquet(f"{self.root}/lines/v={nxt}")
         with_probability(counts).write.mode("overwrite").parquet(f"{self.root}/model/v={nxt}")
+        # A null id marks the update even if it had no new lines.
+        done = fresh.select(F.col("line_id").cast("bigint")).unionByName(self.spark.createDataFrame([(None,)], "line_id bigint"))
+        done.write.mode("overwrite").parquet(f"{self.root}/lines/v={nxt}")
         return self.table()
 
 

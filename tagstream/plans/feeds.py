@@ -43,7 +43,7 @@ def topic_replay(spark: SparkSession, data_dir: str, topic: str = SIGNED_TOPIC)
 def payload_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Quarantine table of records whose value is null or not valid UTF-8."""
     run = run_dir or new_run_dir(spark, "payload_quarantine")
-    failures = payload_failures(drop_copies(all_records(spark, data_dir)))
+    failures = drop_copies(payload_failures(all_records(spark, data_dir)))
     failures.write.mode("overwrite").parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 

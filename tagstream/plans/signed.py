@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.text import HASHTAG, author_of, body_of, same_author, space_count
 from tagstream.operators.counts import count_tokens, explode_tokens, top_k_per_group, windowed_token_counts
-from tagstream.sources.feed import decoded_messages, distinct_records, read_feed, stream_feed
+from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, read_feed, stream_feed
 from tagstream.sources.tables import SIGNED_TOPIC, TEXT_FEED, roster_names, table_path
 from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_stream
 from tagstream.workspace import new_run_dir
@@ -36,8 +36,8 @@ def signed_records(feed: DataFrame, user: str | None = None) -> DataFrame:
     return distinct_records(signed, time_col="ts").select("partition", "offset", "ts", "payload", "author", "body")
 
 
-def _signed_feed(spark: SparkSession, data_dir: str, topic: str, stream: bool = False) -> DataFrame:
-    path = table_path(data_dir, TEXT_FEED)
+def _signed_feed(spark: SparkSession, data_dir: str | KafkaTopics, topic: str, stream: bool = False) -> DataFrame:
+    path = data_dir if isinstance(data_dir, KafkaTopics) else table_path(data_dir, TEXT_FEED)
     return stream_feed(spark, path, topic) if stream else read_feed(spark, path, topic)
 
 

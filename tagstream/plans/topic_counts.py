@@ -367,7 +367,7 @@ def ranked_hashtag_totals(spark: SparkSession, data_dir: str, topic: str = PLAIN
     ensure_checkpoint_dir(spark)
     msgs = topic_messages(spark, data_dir, topic, marker=HASHTAG)
     totals = count_tokens(explode_tokens(msgs, "payload", HASHTAG))
-    return rank_all(totals, count_order()).select("rank", "token", F.col("n").cast("bigint"))
+    return rank_all(totals, count_order()).select(F.col("rank").cast("int"), "token", F.col("n").cast("bigint"))
 
 
 # ---------------------------------------------------------------- per-window rankings
@@ -448,7 +448,7 @@ def token_totals(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC) -
 def ranked_word_totals(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC) -> DataFrame:
     """Every token with its position in the full ranking by count."""
     ensure_checkpoint_dir(spark)
-    return rank_all(token_totals(spark, data_dir, topic), count_order()).select("rank", "token", "n")
+    return rank_all(token_totals(spark, data_dir, topic), count_order()).select(F.col("rank").cast("int"), "token", "n")
 
 
 def top_words_batch(spark: SparkSession, data_dir: str, k: int = 10, topic: str = PLAIN_TOPIC) -> DataFrame:

@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 from tagstream.functions import tweets as tw
 from tagstream.operators.counts import top_k_per_group
 from tagstream.operators.participation import hashtag_pairs, hashtag_summary_aggs, participation, person_pairs
-from tagstream.sources.feed import distinct_records, read_feed, stream_feed
-from tagstream.sources.tables import TWEET_FEED, table_path
-from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_stream
+from tagstream.sources.feed import KafkaTopics, distinct_records, read_feed, stream_feed
+from tagstream.sources.tables import TWEET_FEED, TWEET_TOPIC, table_path
+from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, PerTriggerSink, run_stream
 from tagstream.workspace import new_run_dir
 
 
-def tweet_records(spark: SparkSession, data_dir: str, stream: bool = False, lateness: str | None = None) -> DataFrame:
-    """Distinct records of the tweet topic archive.
+def tweet_records(spark: SparkSession, data_dir: str | KafkaTopics, stream: bool = False, lateness: str | None = None) -> DataFrame:
+    """Distinct records of the tweet topic, from the archive in ``data_dir`` or a broker.
 
     On a stream, ``lateness`` sets a watermark on the record time, bounding
     the state of copy removal and of windowed aggregations downstream.
     """
-    path = table_path(data_dir, TWEET_FEED)
-    feed = stream_feed(spark, path) if stream else read_feed(spark, path)
+    source = data_dir if isinstance(data_dir, KafkaTopics) else table_path(data_dir, TWEET_FEED)
+    feed = stream_feed(spark, source, TWEET_TOPIC) if stream else read_feed(spark, source, TWEET_TOPIC)
     return distinct_records(feed, horizon=lateness if stream else None)
 
 
 def statuses(spark: SparkSession, data_dir: str, stream: bool = False, lateness: str | None = None) -> DataFrame:
     """Usable statuses: partition, offset, ts, author, people, hashtags (ASCII), all_hashtags."""
-    return tw.usable_statuses(tweet_records(spark, data_dir, stream, lateness))
+    if stream:
+        return tw.usable_statuses(tweet_records(spark, data_dir, stream, lateness))
+    # A copy repeats its record, so parsing first changes nothing, and only the
+    # parsed fields of usable statuses are shuffled, not the documents.
+    source = data_dir if isinstance(data_dir, KafkaTopics) else table_path(data_dir, TWEET_FEED)
+    return tw.usable_statuses(read_feed(spark, source, TWEET_TOPIC)).dropDuplicates(["partition", "offset"])
 
 
 # ---------------------------------------------------------------- windows and totals
@@ -166,8 +171,8 @@ def tweet_entities(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     """
     run = run_dir or new_run_dir(spark, "tweet_entities")
     parsed = tw.parse_tweets(tweet_records(spark, data_dir, stream=True))
-    entities = ChangelogSink(f"{run}/statuses", ["partition", "offset"])
-    rejects = ChangelogSink(f"{run}/rejects", ["partition", "offset"])
+    entities = PerTriggerSink(f"{run}/statuses")
+    rejects = PerTriggerSink(f"{run}/rejects")
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -63,6 +63,7 @@ def _topic_list(topics: str | Iterable[str] | None) -> list[str] | None:
 def _stream_path(path: str) -> str:
     """File streams need a folder or a glob; wrap a plain path's last character
     in a one-character class so a single archive file can be streamed too."""
+    path = path.rstrip("/")
     if any(ch in path for ch in "*?[{"):
         return path
     return f"{path[:-1]}[{path[-1]}]"
@@ -127,7 +128,8 @@ def stream_feed(
         if source.min_partitions:
             reader = reader.option("minPartitions", source.min_partitions)
         return reader.load().select(*ENVELOPE_SCHEMA.fieldNames())
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    # By default, files a week older than the newest would be skipped without a word.
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(_stream_path(source))
@@ -136,20 +138,6 @@ def stream_feed(
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that arrives in fewer splits than there are cores.
-
-    An archive of many files is read in many splits and left alone; a small
-    table stored as one file would otherwise be parsed by a single task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def distinct_records(df: DataFrame, horizon: str | None = None, time_col: str = "timestamp") -> DataFrame:
     """Keep one row per (topic, partition, offset).
 

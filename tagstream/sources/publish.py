@@ -39,9 +39,9 @@ def publish(records: DataFrame, target: str | KafkaTopics) -> None:
     spark = records.sparkSession
     try:
         existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(target)
-        next_offset = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
+        next_offset = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_base"))
     except AnalysisException:
-        next_offset = spark.createDataFrame([], "partition int, _base bigint")
+        next_offset = spark.createDataFrame([], "topic string, partition int, _base bigint")
     placed = records.select(
         "key",
         "value",
@@ -50,7 +50,7 @@ def publish(records: DataFrame, target: str | KafkaTopics) -> None:
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_row"),
     )
     # One row per archive partition: bounded by the partition count.
-    envelope = placed.join(F.broadcast(next_offset), "partition", "left").select(
+    envelope = placed.join(F.broadcast(next_offset), ["topic", "partition"], "left").select(
         "key",
         "value",
         "topic",

@@ -20,8 +20,8 @@ call with the same folder resumes where it stopped.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tagstream.operators.counts import count_order
 
-log = logging.getLogger("tagstream.preview")
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _batch_path(path: str, batch_id: int) -> str:
@@ -55,21 +55,42 @@ def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> i
     return None if row is None or row["m"] is None else int(row["m"])
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class _BatchTableSink:
-    """Common part: one overwritten folder per batch, optional preview."""
+    """Common part: one overwritten folder per batch, optional preview.
+
+    Sinks whose older folders are no longer read delete those they wrote
+    themselves in this run, but for the newest ``kept``.
+    """
+
+    kept: int | None = None
 
     def __init__(self, path: str, preview: int = 0):
         self.path = path
         self.preview = preview
         self.last_batch: int | None = None
+        self.written: list[str] = []
+
+    def _retire(self, spark: SparkSession, keep: int) -> None:
+        while len(self.written) > keep:
+            _delete(spark, self.written.pop(0))
 
     def _write(self, df: DataFrame, batch_id: int) -> None:
         target = _batch_path(self.path, batch_id)
         df.write.mode("overwrite").parquet(target)
         self.last_batch = batch_id
+        if target not in self.written:
+            self.written.append(target)
+        if self.kept:
+            self._retire(df.sparkSession, self.kept)
         if self.preview:
             rows = df.sparkSession.read.parquet(target).limit(self.preview).collect()
-            log.info("batch %s: %s", batch_id, [r.asDict() for r in rows])
+            print(f"--- {datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S} UTC, batch {batch_id}")
+            print(*(r.asDict() for r in rows), sep="\n", flush=True)
 
     def _newest(self, spark: SparkSession) -> int | None:
         if self.last_batch is None:
@@ -96,12 +117,19 @@ class ChangelogSink(_BatchTableSink):
         super().__init__(path, preview)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.copies: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch, batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             compacted = self._compute_current(batch.sparkSession, upto=batch_id)
-            compacted.write.mode("overwrite").parquet(f"{self.path}_compacted/upto={batch_id}")
+            target = f"{self.path}_compacted/upto={batch_id}"
+            compacted.write.mode("overwrite").parquet(target)
+            # A reader may still be on the copy before this one and the batches since.
+            self._retire(batch.sparkSession, self.compact_every)
+            self.copies.append(target)
+            while len(self.copies) > 2:
+                _delete(batch.sparkSession, self.copies.pop(0))
 
     def _compacted_upto(self, spark: SparkSession, upto: int | None) -> int | None:
         try:
@@ -138,6 +166,8 @@ class ChangelogSink(_BatchTableSink):
 class SnapshotSink(_BatchTableSink):
     """Each batch holds the whole result, optionally transformed first."""
 
+    kept = 10
+
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None, preview: int = 0):
         super().__init__(path, preview)
         self.transform = transform
@@ -148,14 +178,14 @@ class SnapshotSink(_BatchTableSink):
 
 
 class PerTriggerSink(_BatchTableSink):
-    """Aggregate exactly the records of each batch and stamp them with its id."""
+    """Rows made from exactly the records of each batch, stamped with its id."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame], preview: int = 0):
+    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None, preview: int = 0):
         super().__init__(path, preview)
         self.transform = transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(self.transform(batch), batch_id)
+        self._write(self.transform(batch) if self.transform else batch, batch_id)
 
     def all_batches(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
@@ -172,6 +202,8 @@ class LeaderboardSink(_BatchTableSink):
     shuffle or broadcast of the changed rows.
     """
 
+    kept = 10
+
     def __init__(
         self,
         path: str,
@@ -221,20 +253,23 @@ class LeaderboardSink(_BatchTableSink):
 
 
 def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
-    """Start a query with ``state_partitions`` shuffle and state partitions.
+    """Start a query whose state lives on disk, in ``state_partitions`` partitions.
 
-    A streaming query copies the session's settings when it starts, so the
-    setting is changed only around the start and the caller's session keeps its
-    own value.  A checkpoint records the count of its first start; restarts keep it.
+    A streaming query copies the session's settings when it starts, so they are
+    changed only around the start and the caller's session keeps its own values.
+    A checkpoint records those of its first start; restarts keep them.
     """
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(parts))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_stream(
@@ -252,7 +287,7 @@ def run_stream(
     With ``until_caught_up`` the query processes all input available now and
     stops (``availableNow``); otherwise it fires every ``every`` (for example
     ``"10 seconds"``) until stopped.  State is spread over ``state_partitions``
-    partitions, by default one per core of the cluster.
+    partitions, by default the session's ``spark.sql.shuffle.partitions``.
     """
     writer = (
         df.writeStream.outputMode(output_mode)

@@ -113,19 +113,28 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 300, rate: float = 0.01
         model.net["out"][:] = 0
         model.net["bias"][:] = -5
         return model
-    words = _letters_only(texts)
-    owner = np.repeat(np.arange(len(toxic)), words.counts)
-    keys, odds = _log_odds(words.hashes, owner, toxic)
+    # Slice by slice, as the arrays behind the words take far more room than the texts.
+    parts = [p.column("text") for p in slices([pa.record_batch([texts], names=["text"])], "text", 1_000_000)]
+    hashes, counts, triples = [], [], []
+    for part in parts:
+        words = _letters_only(part)
+        owner = np.repeat(np.arange(len(part)), words.counts) + sum(map(len, counts))
+        inside = np.flatnonzero(_LETTER[words.data] > 0)
+        holder = owner[np.searchsorted(words.starts, inside, side="right") - 1]
+        triples.append(np.unique((holder << 15) | _triples(words)[inside]))
+        hashes.append(words.hashes)
+        counts.append(words.counts)
+    counts = np.concatenate(counts)
+    keys, odds = _log_odds(np.concatenate(hashes), np.repeat(np.arange(len(toxic)), counts), toxic)
     order = np.argsort(np.abs(odds))  # of words that share a slot, the most telling stays
     slot = (keys[order] & np.uint64(_SLOTS - 1)).astype(np.int64)
     model.word_hash[slot], model.word_odds[slot] = keys[order], odds[order]
-    inside = np.flatnonzero(_LETTER[words.data] > 0)
-    holder = owner[np.searchsorted(words.starts, inside, side="right") - 1]
-    keys, odds = _log_odds(_triples(words)[inside], holder, toxic)
-    model.triple_odds[keys.astype(np.int64)] = odds
+    triples = np.concatenate(triples)
+    keys, odds = _log_odds(triples & 0x7FFF, triples >> 15, toxic)
+    model.triple_odds[keys] = odds
 
-    x = model.inputs(words)
-    at, first = windows(words.first)
+    x = np.concatenate([*(model.inputs(_letters_only(part))[:-1] for part in parts), np.zeros((1, INPUTS), np.float32)])
+    at, first = windows(np.concatenate([[0], np.cumsum(counts)]))
     text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
     value = x[at, 0].max(axis=1)  # at first, the window with the most telling word
     adam, rng = Adam(model.net, rate), np.random.default_rng(1)
@@ -141,8 +150,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 300, rate: float = 0.01
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that are not held out."""
-    sample = training_sample(docs, labels, "toxic", rows_per_class).toArrow().combine_chunks()
-    return fit(sample["text"], sample["label"].to_numpy())
+    sample = training_sample(docs, labels, "toxic", rows_per_class).toArrow()
+    return fit(pa.concat_arrays(sample["text"].chunks or [pa.array([], pa.string())]), sample["label"].to_numpy())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tagstream.llm import additive_model
 from tagstream.llm.additive_model import AdditiveModel
 from tagstream.llm.labelled import held_out, training_sample
-from tagstream.llm.words import slices, split_words
+from tagstream.llm.words import mix, slices, split_words
 from tagstream.sources.tables import read_table
 
 THRESHOLD = 0.3
@@ -55,7 +55,11 @@ def features(texts: pa.Array) -> np.ndarray:
         elif i == 6:
             symbol = kind
     share = lambda flag: np.bincount(owner, flag, n) / count
-    distinct = lambda at, h: np.bincount(np.unique(np.stack([owner[at].astype(np.uint64), h]), axis=1)[0].astype(np.int64), minlength=n)
+
+    def distinct(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        own = mix(hashes + mix(owner[at].astype(np.uint64)))  # told apart by text
+        return np.bincount(owner[at][np.unique(own, return_index=True)[1]], minlength=n)
+
     i = len(_CLASSES)
     out[:, i] = np.log1p(words.counts)
     out[:, i + 1] = share(words.ends - words.starts)

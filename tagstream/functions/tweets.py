@@ -36,8 +36,8 @@ JSON_OPTIONS = {
 }
 
 
-def parse_tweets(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Decode and parse every record once.
+def parse_tweets(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), schema: str = TWEET_SCHEMA) -> DataFrame:
+    """Decode and parse every record once, reading the fields that ``schema`` names.
 
     Output: the envelope columns in ``keep``, ``ts``, ``value_is_null``,
     ``payload`` (NULL unless valid UTF-8) and ``j``, the parsed struct.  The
@@ -53,7 +53,7 @@ def parse_tweets(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     # The parser stops after the first value, so text after it would pass
     # unnoticed.  As the only element of a list, the value must be all there is.
     listed = F.concat(F.lit("["), "payload", F.lit("]"))
-    values = F.from_json(listed, f"array<struct<{TWEET_SCHEMA}>>", JSON_OPTIONS)
+    values = F.from_json(listed, f"array<struct<{schema}>>", JSON_OPTIONS)
     parsed = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0]))
     return decoded.select(
         *keep,

@@ -16,12 +16,17 @@ a walk looks up one bucket and meets at most a few candidate rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Walk rows (walks x tries) that advance together; each step sends them to every task.
 WALKS_AT_ONCE = 500_000
 
+# Parts that the successors of a context are dealt over when their counts are added up.
+CONTEXT_PARTS = 256
+
 # Characters that separate words: space, tab, newline, carriage return, form feed, vertical tab.
 WORD_PATTERN = r"[^ \t\n\r\f\x0B]+"
 
@@ -31,11 +36,12 @@ def line_words(text: Column | str) -> Column:
     return F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0)
 
 
-def transition_counts(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Occurrences of each (word1, word2, next) over the lines: word1, word2, next, n."""
-    words = lines.select(line_words(text).alias("w")).where(F.size("w") > 0)
-    padded = words.select(F.concat(F.array(F.lit(""), F.lit("")), F.col("w"), F.array(F.lit(""))).alias("p"))
+def explode_transitions(lines: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per transition of each line: the ``keep`` columns, word1, word2, next."""
+    words = lines.select(*keep, line_words(text).alias("w")).where(F.size("w") > 0)
+    padded = words.select(*keep, F.concat(F.array(F.lit(""), F.lit("")), F.col("w"), F.array(F.lit(""))).alias("p"))
     triples = padded.select(
+        *keep,
         F.explode(
             F.transform(
                 F.slice("p", 1, F.size("p") - 2),
@@ -45,18 +51,27 @@ def transition_counts(lines: DataFrame, text: str = "value") -> DataFrame:
                     F.element_at("p", i + 3).alias("next"),
                 ),
             )
-        ).alias("t")
+        ).alias("t"),
     )
-    return triples.groupBy("t.word1", "t.word2", "t.next").agg(F.count(F.lit(1)).alias("n"))
+    return triples.select(*keep, "t.*")
+
+
+def transition_counts(lines: DataFrame, text: str = "value") -> DataFrame:
+    """Occurrences of each (word1, word2, next) over the lines: word1, word2, next, n."""
+    return explode_transitions(lines, text).groupBy("word1", "word2", "next").agg(F.count(F.lit(1)).alias("n"))
 
 
 def with_probability(counts: DataFrame) -> DataFrame:
-    """Add probability = n / total n of the same (word1, word2) context."""
-    ctx = Window.partitionBy("word1", "word2")
-    return counts.select(
+    """Add probability = n / total n of the same (word1, word2) context.
+
+    Every line passes through the start context.  Its total is summed in each task
+    first and joined back, so its transitions never meet in one task.
+    """
+    totals = counts.groupBy("word1", "word2").agg(F.sum("n").alias("total"))
+    return counts.join(totals, ["word1", "word2"]).select(
         "word1", "word2", "next",
         F.col("n").cast("bigint").alias("n"),
-        (F.col("n") / F.sum("n").over(ctx)).cast("double").alias("probability"),
+        (F.col("n") / F.col("total")).cast("double").alias("probability"),
     )
 
 
@@ -85,9 +100,15 @@ def sampling_index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "word1", "word2", "total",
         F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("succ"))).cast("bigint").alias("width"),
     )
-    ordered = Window.partitionBy("word1", "word2").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.select(
-        "word1", "word2", "next", "n", F.coalesce(F.sum("n").over(ordered), F.lit(0)).alias("lo")
+    # Counts add up within parts of a context, after the sum of the parts before,
+    # so no task has to order all successors of the start context.
+    parted = counts.withColumn("part", F.pmod(F.xxhash64("next"), F.lit(CONTEXT_PARTS)))
+    earlier = Window.partitionBy("word1", "word2").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parted.groupBy("word1", "word2", "part").agg(F.sum("n").alias("part_n"))
+    before = sums.select("word1", "word2", "part", F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before"))
+    ordered = Window.partitionBy("word1", "word2", "part").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
+    cum = parted.withColumn("within", F.coalesce(F.sum("n").over(ordered), F.lit(0))).join(before, ["word1", "word2", "part"]).select(
+        "word1", "word2", "next", "n", (F.col("before") + F.col("within")).alias("lo")
     ).join(contexts.select("word1", "word2", "width"), ["word1", "word2"])
     bucketed = cum.select(
         "word1", "word2", "next", "lo",

@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tagstream.operators.counts import count_tokens, explode_tokens, rank_all
 from tagstream.operators.markov import (
+    explode_transitions,
     first_fitting,
     merge_counts,
     sample_walks,
@@ -15,9 +16,9 @@ from tagstream.operators.markov import (
     transition_counts,
     with_probability,
 )
-from tagstream.sources.feed import KafkaTopics
+from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, read_feed
 from tagstream.sources.publish import as_records, publish
-from tagstream.sources.tables import CORPUS, SIGNED_TOPIC, read_table, roster_names, table_path
+from tagstream.sources.tables import CORPUS, PLAIN_TOPIC, SIGNED_TOPIC, TEXT_FEED, read_table, roster_names, table_path
 from tagstream.workspace import ensure_checkpoint_dir, new_run_dir
 
 
@@ -45,6 +46,21 @@ def markov_transitions(spark: SparkSession, data_dir: str, run_dir: str | None =
     return spark.read.parquet(f"{run}/transitions")
 
 
+def message_chain_scores(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC, run_dir: str | None = None) -> DataFrame:
+    """How likely the corpus chain is to produce each message of a topic.
+
+    One row per message with words: partition, offset, its ``transitions``, how
+    many of them the chain has ``known``, and the sum of those natural logarithms.
+    A message the generator wrote has no unknown transition.
+    """
+    model = markov_transitions(spark, data_dir, run_dir).select("word1", "word2", "next", F.ln("probability").alias("log_p"))
+    msgs = decoded_messages(read_feed(spark, table_path(data_dir, TEXT_FEED), topic), ("topic", "partition", "offset", "timestamp"))
+    steps = explode_transitions(distinct_records(msgs, time_col="ts"), "payload", ("partition", "offset"))
+    return steps.join(model, ["word1", "word2", "next"], "left").groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count("log_p").alias("known"), F.sum("log_p").alias("log_probability")
+    )
+
+
 class TransitionStore:
     """A stored transition table that new corpus lines can be folded into.
 
@@ -220,3 +236,18 @@ SELECT word1, word2, "next", n, n / sum(n) OVER (PARTITION BY word1, word2) AS p
 
 CORPUS_SCAN_SQL = "SELECT value FROM corpus_lines"
 
+MESSAGE_CHAIN_SCORES_SQL = rf"""
+WITH model AS ({MARKOV_TRANSITIONS_SQL}),
+rec AS (
+    SELECT "partition", "offset", regexp_extract_all(try(decode(value)), '[^ \t\n\r\f\x0B]+') AS words
+    FROM text_feed WHERE topic = 'chatter'
+    QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1
+),
+pads AS (SELECT "partition", "offset", ['', ''] || words || [''] AS pad, len(words) AS m FROM rec WHERE len(words) > 0),
+steps AS (
+    SELECT "partition", "offset", pad[i + 1] AS word1, pad[i + 2] AS word2, pad[i + 3] AS "next"
+    FROM pads, range(0, m + 1) AS r(i)
+)
+SELECT "partition", "offset", count(*), count(probability), sum(ln(probability))
+FROM steps LEFT JOIN model USING (word1, word2, "next") GROUP BY ALL
+"""

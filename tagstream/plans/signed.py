@@ -166,6 +166,32 @@ def author_hashtag_totals(spark: SparkSession, data_dir: str, topic: str = SIGNE
     )
 
 
+def author_hashtag_affinity(spark: SparkSession, data_dir: str, topic: str = SIGNED_TOPIC) -> DataFrame:
+    """How far each roster author's hashtags depart from the topic's: name, uses, departure.
+
+    ``departure`` is half the summed difference between the hashtag shares of the
+    author and those of the whole topic: 0 for the same mix, near 1 for hashtags
+    that nobody else uses.  A hashtag the author leaves out differs by its share in
+    the topic; as those shares sum to 1, only the author's own hashtags are joined.
+    """
+    uses = author_hashtag_totals(spark, data_dir, topic)
+    total = uses.select(F.sum("n")).scalar()
+    overall = uses.groupBy("token").agg(F.sum("n").alias("all_n")).select("token", (F.col("all_n") / total).alias("overall"))
+    roster = _lower_roster(spark, data_dir)
+    mine = uses.join(roster, F.col("author") == F.col("author_key"), "left_semi")
+    own = mine.groupBy("author").agg(F.sum("n").alias("uses"))
+    share = F.col("n") / F.col("uses")
+    apart = mine.join(overall, "token").join(own, "author").groupBy("author").agg(
+        F.first("uses").alias("uses"), F.sum(F.abs(share - F.col("overall")) - F.col("overall")).alias("extra")
+    )
+    return roster.join(apart, F.col("author_key") == F.col("author"), "left").select(
+        "name",
+        F.coalesce("uses", F.lit(0)).cast("bigint").alias("uses"),
+        # Rounding may leave the range by a hair.
+        F.when(F.col("uses") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (1 + F.col("extra")) / 2))).alias("departure"),
+    )
+
+
 def author_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -173,9 +199,10 @@ def author_leaderboard(
     marker: str | None = None,
     k: int = 10,
     topic: str = SIGNED_TOPIC,
-    feed_path: str | None = None,
+    feed_path: str | KafkaTopics | None = None,
     run_dir: str | None = None,
     job: str = "author_leaderboard",
+    preview: int = 10,
 ) -> DataFrame:
     """One roster author's running top k body tokens (rank, token, n).
 
@@ -189,7 +216,7 @@ def author_leaderboard(
     path = feed_path or table_path(data_dir, TEXT_FEED)
     mine = signed_records(stream_feed(spark, path, topic), user)
     totals = count_tokens(explode_tokens(mine, "body", marker))
-    sink = LeaderboardSink(f"{run}/board", k, preview=10)
+    sink = LeaderboardSink(f"{run}/board", k, preview=preview)
     run_stream(totals, f"{run}/checkpoint", sink, "update")
     board = sink.latest(spark)
     if board is None:
@@ -289,6 +316,18 @@ WITH {_AUTHOR_TOKENS}
 SELECT author, token, count(*)::BIGINT AS n FROM toks WHERE contains(token, '#') GROUP BY ALL
 """
 
+AUTHOR_HASHTAG_AFFINITY_SQL = f"""
+WITH {_AUTHOR_TOKENS},
+h AS (SELECT author, token, count(*) AS n FROM toks WHERE contains(token, '#') GROUP BY ALL),
+o AS (SELECT token, sum(n) / (SELECT sum(n) FROM h) AS share FROM h GROUP BY token),
+u AS (SELECT author, sum(n) AS uses FROM h GROUP BY author),
+d AS (
+    SELECT u.author, u.uses, sum(abs(coalesce(h.n, 0) / u.uses - o.share)) / 2 AS departure
+    FROM u CROSS JOIN o LEFT JOIN h ON h.author = u.author AND h.token = o.token GROUP BY ALL
+)
+SELECT name, coalesce(uses, 0)::BIGINT AS uses, departure FROM roster LEFT JOIN d ON d.author = lower(name)
+"""
+
 AUTHOR_TOP_WORDS_ALL_SQL = f"""
 WITH {_AUTHOR_TOKENS},
 c AS (SELECT author, token, count(*)::BIGINT AS n FROM toks GROUP BY ALL)

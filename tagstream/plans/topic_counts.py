@@ -27,7 +27,8 @@ from tagstream.operators.counts import (
     windowed_token_counts,
     with_previous_window,
 )
-from tagstream.sources.feed import decoded_messages, distinct_records, read_feed, stream_feed
+from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, read_feed, stream_feed
+from tagstream.sources.publish import as_records, publish
 from tagstream.sources.tables import PLAIN_TOPIC, TEXT_FEED, table_path
 from tagstream.streaming.runner import (
     ChangelogSink,
@@ -321,7 +322,7 @@ def running_leaderboard(
     run_dir: str | None = None,
     job: str = "leaderboard",
     preview: int = 0,
-    feed_path: str | None = None,
+    feed_path: str | KafkaTopics | None = None,
 ) -> DataFrame:
     """Running top k tokens (rank, token, n), published every trigger.
 
@@ -402,6 +403,39 @@ def hashtag_window_change(spark: SparkSession, data_dir: str, seconds: int = 60,
     return with_previous_window(tok, seconds).select("window_start", "token", "n", "prev_n")
 
 
+def hashtag_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = PLAIN_TOPIC,
+    seconds: int = 60,
+    history: int = 10,
+    target: str | KafkaTopics | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Minutes in which a hashtag jumps above its recent level: window_start, token, n, level.
+
+    ``level`` is the mean count over the ``history`` windows before.  A burst exceeds
+    it by three times its square root, the spread of chance arrivals at that level.
+    Bursts are judged on all records so far and published as JSON to the topic
+    ``hashtag_bursts``, in an archive folder or on a broker.  Resumed with the same
+    ``run_dir``, only bursts that are new or whose numbers changed are published; one
+    may be published twice if the job is stopped in between.
+    """
+    run = _run_dir(spark, "hashtag_bursts", run_dir)
+    counts = windowed_counts(spark, data_dir, HASHTAG, f"{seconds} seconds", topic, preview=0, run_dir=run)
+    recent = Window.partitionBy("token").orderBy(F.unix_seconds("window_start")).rangeBetween(-history * seconds, -1)
+    levels = counts.withColumn("level", F.coalesce(F.sum("n").over(recent), F.lit(0)) / F.lit(history))
+    levels.where(F.col("n") - F.col("level") >= 3 * F.sqrt(F.greatest("level", F.lit(1.0)))).write.mode("overwrite").parquet(f"{run}/bursts")
+    bursts = spark.read.parquet(f"{run}/bursts")
+
+    spark.createDataFrame([], "value string").write.mode("append").parquet(f"{run}/published")
+    published = spark.read.schema("value string").parquet(f"{run}/published")
+    alerts = bursts.select(F.to_json(F.struct(*bursts.columns)).alias("value")).join(published, "value", "left_anti")
+    publish(as_records(alerts, "hashtag_bursts"), target or f"{run}/topic")
+    alerts.write.mode("append").parquet(f"{run}/published")
+    return bursts
+
+
 # ---------------------------------------------------------------- building blocks as jobs
 
 
@@ -689,6 +723,15 @@ SELECT c.window_start, c.token, c.n, coalesce(p.n, 0)::BIGINT AS prev_n
 FROM c LEFT JOIN c AS p ON p.token = c.token AND p.window_start = c.window_start - INTERVAL 60 SECOND
 """
 
+HASHTAG_BURSTS_SQL = f"""
+WITH {_PLAIN_TOKENS},
+c AS (SELECT epoch_us(ts) // 60000000 AS m, token, count(*)::BIGINT AS n FROM toks WHERE contains(token, '#') GROUP BY ALL),
+l AS (
+    SELECT *, coalesce(sum(n) OVER (PARTITION BY token ORDER BY m RANGE BETWEEN 10 PRECEDING AND 1 PRECEDING), 0) / 10 AS level FROM c
+)
+SELECT to_timestamp(m * 60) AS window_start, token, n, level FROM l WHERE n - level >= 3 * sqrt(greatest(level, 1))
+"""
+
 TOKENIZE_SQL = """
 WITH rec AS (
     SELECT * FROM text_feed WHERE topic = 'chatter'

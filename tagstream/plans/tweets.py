@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import tweets as tw
 from tagstream.operators.counts import top_k_per_group
+from tagstream.operators.links import attention_scores
 from tagstream.operators.participation import hashtag_pairs, hashtag_summary_aggs, participation, person_pairs
 from tagstream.sources.feed import KafkaTopics, distinct_records, read_feed, stream_feed
 from tagstream.sources.tables import TWEET_FEED, TWEET_TOPIC, table_path
@@ -99,7 +100,7 @@ def running_trending_hashtags(
     return board.select(F.col("rank").cast("int"), "hashtag", F.col("n").cast("bigint"), "people")
 
 
-def top_status_hashtags(spark: SparkSession, data_dir: str, k: int = 10, run_dir: str | None = None) -> DataFrame:
+def top_status_hashtags(spark: SparkSession, data_dir: str | KafkaTopics, k: int = 10, run_dir: str | None = None) -> DataFrame:
     """Streaming top k hashtags by uses in usable statuses: rank, hashtag, uses."""
     run = run_dir or new_run_dir(spark, "top_status_hashtags")
     uses = statuses(spark, data_dir, stream=True).select(F.explode("hashtags").alias("hashtag"))
@@ -228,6 +229,13 @@ def mention_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.groupBy("author", "mentioned").agg(F.count(F.lit(1)).cast("bigint").alias("mentions"))
 
 
+def mention_influence(spark: SparkSession, data_dir: str, damping: float = 0.85, run_dir: str | None = None) -> DataFrame:
+    """Attention each screen name draws from names that draw attention themselves: name, score."""
+    run = run_dir or new_run_dir(spark, "mention_influence")
+    mention_graph(spark, data_dir).write.mode("overwrite").parquet(f"{run}/mentions")
+    return attention_scores(spark.read.parquet(f"{run}/mentions"), f"{run}/scores", damping)
+
+
 def statuses_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status records, distinct ids and first/last record time per screen name."""
     parsed = tw.parse_tweets(tweet_records(spark, data_dir), keep=())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 TEXT_FEED = "text_feed"
 TWEET_FEED = "tweet_feed"
+REPOST_FEED = "repost_feed"
 CORPUS = "corpus_lines"
 INITIAL_COUNTS = "initial_counts"
 ROSTER = "roster"
@@ -14,6 +15,7 @@ ROSTER = "roster"
 PLAIN_TOPIC = "chatter"
 SIGNED_TOPIC = "chatter_signed"
 TWEET_TOPIC = "tweets"
+REPOST_TOPIC = "reposts"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-TABLES = ("text_feed", "tweet_feed", "corpus_lines", "initial_counts", "roster")
+TABLES = ("text_feed", "tweet_feed", "repost_feed", "corpus_lines", "initial_counts", "roster")
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
@@ -21,6 +21,8 @@ def duck_rows(sql: str, data_dir: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions import tweets as tw
-from tagstream.operators.counts import top_k_per_group
+from tagstream.operators.counts import top_k, top_k_per_group
 from tagstream.operators.links import attention_scores
 from tagstream.operators.participation import hashtag_pairs, hashtag_summary_aggs, participation, person_pairs
 from tagstream.sources.feed import KafkaTopics, distinct_records, read_feed, stream_feed
@@ -75,29 +75,39 @@ def trending_hashtags(
     )
 
 
+def _running_participation(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Streaming credited uses per hashtag and person, brought up to date.
+
+    State and table hold one small row per pair.  People are gathered only when the
+    result is read, so a trigger never rewrites everyone who used a popular hashtag.
+    """
+    rows = participation(statuses(spark, data_dir, stream=True), keep=())
+    totals = rows.groupBy("hashtag", "person").agg(F.sum("credited").alias("credited"))
+    sink = ChangelogSink(f"{run}/pairs", ["hashtag", "person"])
+    run_stream(totals, f"{run}/checkpoint", sink, "update")
+    return sink.current(spark)
+
+
 def running_hashtag_participants(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming all-time summary per hashtag: n and people."""
-    run = run_dir or new_run_dir(spark, "running_hashtag_participants")
-    rows = participation(statuses(spark, data_dir, stream=True), keep=())
-    summary = rows.groupBy("hashtag").agg(*hashtag_summary_aggs())
-    sink = ChangelogSink(f"{run}/summary", ["hashtag"])
-    run_stream(summary, f"{run}/checkpoint", sink, "update")
-    return sink.current(spark).select("hashtag", F.col("n").cast("bigint"), "people")
+    pairs = _running_participation(spark, data_dir, run_dir or new_run_dir(spark, "running_hashtag_participants"))
+    return pairs.groupBy("hashtag").agg(*hashtag_summary_aggs())
 
 
 def running_trending_hashtags(
     spark: SparkSession, data_dir: str, threshold: int = 1, k: int = 20, run_dir: str | None = None
 ) -> DataFrame:
-    """All-time top k hashtags meeting the threshold, with their people."""
-    run = run_dir or new_run_dir(spark, "running_trending_hashtags")
-    rows = participation(statuses(spark, data_dir, stream=True), keep=())
-    summary = rows.groupBy("hashtag").agg(*hashtag_summary_aggs())
-    sink = LeaderboardSink(f"{run}/board", k, count_col="n", key="hashtag", threshold=threshold)
-    run_stream(summary, f"{run}/checkpoint", sink, "update")
-    board = sink.latest(spark)
-    if board is None:
-        board = spark.createDataFrame([], "rank int, hashtag string, n bigint, people array<string>")
-    return board.select(F.col("rank").cast("int"), "hashtag", F.col("n").cast("bigint"), "people")
+    """All-time top k hashtags meeting the threshold, with their people.
+
+    Hashtags are ranked by their counts first; people are gathered for the top k only.
+    """
+    pairs = _running_participation(spark, data_dir, run_dir or new_run_dir(spark, "running_trending_hashtags"))
+    counts = pairs.groupBy("hashtag").agg(F.sum("credited").alias("n"))
+    board = top_k(counts.where(F.col("n") >= threshold), k, key="hashtag")
+    people = pairs.join(F.broadcast(board.select("hashtag")), "hashtag", "left_semi").groupBy("hashtag").agg(
+        F.array_sort(F.collect_set("person")).alias("people")
+    )
+    return board.join(people, "hashtag").select("rank", "hashtag", "n", "people")
 
 
 def top_status_hashtags(spark: SparkSession, data_dir: str | KafkaTopics, k: int = 10, run_dir: str | None = None) -> DataFrame:

@@ -78,13 +78,16 @@ def late_records(records: DataFrame, allowed_lag_us: int, block: int = BLOCK) ->
 
 
 def volume_per_window(records: DataFrame, length: str = "60 seconds") -> DataFrame:
-    """Records, payload bytes and null payloads per topic and window."""
+    """Records, payload bytes and null payloads per topic and window.
+
+    ``records`` has columns topic, timestamp and size, the payload's bytes or null.
+    """
     return (
         records.groupBy("topic", F.window("timestamp", length).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("payload_bytes"),
-            F.count_if(F.col("value").isNull()).cast("bigint").alias("null_values"),
+            F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+            F.count_if(F.col("size").isNull()).cast("bigint").alias("null_values"),
         )
         .select("topic", F.col("w.start").alias("window_start"), "records", "payload_bytes", "null_values")
     )

@@ -14,6 +14,7 @@ from tagstream.operators.feed_health import offset_gaps as find_gaps
 from tagstream.operators.feed_health import volume_per_window
 from tagstream.sources.feed import (
     ENVELOPE_SCHEMA,
+    RECORD_KEY,
     distinct_records as drop_copies,
     payload_failures,
     read_feed,
@@ -69,7 +70,9 @@ def late_records(spark: SparkSession, data_dir: str, allowed_lag_seconds: int =
 def feed_volume(spark: SparkSession, data_dir: str, length: str = "60 seconds", run_dir: str | None = None) -> DataFrame:
     """Streaming records, payload bytes and null payloads per topic and minute."""
     run = run_dir or new_run_dir(spark, "feed_volume")
-    volume = volume_per_window(drop_copies(all_records(spark, data_dir, stream=True)), length)
+    # Sizes are taken first, so that no payload is shuffled to find the copies.
+    sizes = all_records(spark, data_dir, stream=True).select(*RECORD_KEY, "timestamp", F.octet_length("value").alias("size"))
+    volume = volume_per_window(drop_copies(sizes), length)
     sink = ChangelogSink(f"{run}/volume", ["topic", "window_start"])
     run_stream(volume, f"{run}/checkpoint", sink, "update")
     return sink.current(spark).select(
@@ -86,9 +89,9 @@ def payload_length_quantiles(
     ``percentile_approx`` keeps a bounded summary per topic and returns lengths
     that occur; its rank error is at most 1/accuracy of the topic's size.
     """
-    payloads = drop_copies(all_records(spark, data_dir)).select(
-        "topic", F.length(utf8_payload("value")).alias("length")
-    ).where(F.col("length").isNotNull())
+    payloads = drop_copies(all_records(spark, data_dir).select(
+        *RECORD_KEY, F.length(utf8_payload("value")).alias("length")
+    ).where(F.col("length").isNotNull()))
     qs = F.array(*[F.lit(q) for q in quantiles])
     per_topic = payloads.groupBy("topic").agg(F.percentile_approx("length", qs, accuracy).alias("ls"))
     return per_topic.select(

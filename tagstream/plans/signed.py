@@ -18,6 +18,16 @@ from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_strea
 from tagstream.workspace import new_run_dir
 
 
+def _signed_copies(feed: DataFrame) -> DataFrame:
+    """Readable signed rows with a colon, copies included: topic and the columns of ``signed_records``."""
+    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
+    return msgs.where(F.col("payload").contains(":")).select(
+        "topic", "partition", "offset", "ts", "payload",
+        author_of("payload").alias("author"),
+        body_of("payload").alias("body"),
+    )
+
+
 def signed_records(feed: DataFrame, user: str | None = None) -> DataFrame:
     """Distinct readable signed records with a colon: partition, offset, ts, payload, author, body.
 
@@ -25,12 +35,7 @@ def signed_records(feed: DataFrame, user: str | None = None) -> DataFrame:
     record's payload, so they are selected before copies are removed and the
     copy-removal state holds that author's records only.
     """
-    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
-    signed = msgs.where(F.col("payload").contains(":")).select(
-        "topic", "partition", "offset", "ts", "payload",
-        author_of("payload").alias("author"),
-        body_of("payload").alias("body"),
-    )
+    signed = _signed_copies(feed)
     if user is not None:
         signed = signed.where(same_author("author", user))
     return distinct_records(signed, time_col="ts").select("partition", "offset", "ts", "payload", "author", "body")
@@ -69,7 +74,7 @@ def signed_message_rejects(spark: SparkSession, data_dir: str, topic: str = SIGN
     broadcasts it by its measured size.
     """
     run = run_dir or new_run_dir(spark, "signed_message_rejects")
-    msgs = decoded_messages(distinct_records(_signed_feed(spark, data_dir, topic)), keep=("partition", "offset"))
+    msgs = decoded_messages(_signed_feed(spark, data_dir, topic), keep=("partition", "offset"))
     with_author = msgs.select("partition", "offset", author_of("payload").alias("author"))
     roster = _lower_roster(spark, data_dir).select("author_key").distinct()
     checked = with_author.join(roster, F.lower(F.col("author")) == F.col("author_key"), "left")
@@ -77,9 +82,10 @@ def signed_message_rejects(spark: SparkSession, data_dir: str, topic: str = SIGN
         F.when(F.col("author").isNull(), F.lit("no_colon"))
         .when(F.col("author_key").isNull(), F.lit("unknown_author"))
     )
+    # Only rejects are shuffled to drop copies of the same record.
     rejects = checked.select("partition", "offset", "author", reason.alias("reason")).where(
         F.col("reason").isNotNull()
-    )
+    ).dropDuplicates(["partition", "offset"])
     rejects.write.mode("overwrite").parquet(f"{run}/rejects")
     return spark.read.parquet(f"{run}/rejects")
 
@@ -90,10 +96,12 @@ def author_roster_activity(spark: SparkSession, data_dir: str, topic: str = SIGN
     Records are aggregated per lower-cased author first, so the join with the
     roster sees one row per author, however many messages each wrote.
     """
-    signed = signed_records(_signed_feed(spark, data_dir, topic))
-    per_author = signed.groupBy(F.lower("author").alias("author_key")).agg(
+    signed = _signed_copies(_signed_feed(spark, data_dir, topic)).select(
+        "partition", "offset", "ts", F.lower("author").alias("author_key"), (space_count("body") + 1).alias("tokens")
+    ).dropDuplicates(["partition", "offset"])
+    per_author = signed.groupBy("author_key").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(space_count("body") + 1).alias("tokens"),
+        F.sum("tokens").alias("tokens"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

@@ -30,6 +30,16 @@ def tweet_records(spark: SparkSession, data_dir: str | KafkaTopics, stream: bool
     return distinct_records(feed, horizon=lateness if stream else None)
 
 
+def parsed_copies(spark: SparkSession, data_dir: str | KafkaTopics) -> DataFrame:
+    """Every archived row of the tweet topic, parsed, with the copies still in it.
+
+    A copy repeats its record, so batch jobs first keep what they need of the parsed
+    rows and drop copies then: no raw document is shuffled.
+    """
+    source = data_dir if isinstance(data_dir, KafkaTopics) else table_path(data_dir, TWEET_FEED)
+    return tw.parse_tweets(read_feed(spark, source, TWEET_TOPIC))
+
+
 def statuses(spark: SparkSession, data_dir: str, stream: bool = False, lateness: str | None = None) -> DataFrame:
     """Usable statuses: partition, offset, ts, author, people, hashtags (ASCII), all_hashtags."""
     if stream:
@@ -209,10 +219,10 @@ def tweet_entities(spark: SparkSession, data_dir: str, run_dir: str | None = Non
 def tweet_rejects(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Quarantine table of unusable tweet records with the first rule each breaks."""
     run = run_dir or new_run_dir(spark, "tweet_rejects")
-    parsed = tw.parse_tweets(tweet_records(spark, data_dir))
+    parsed = parsed_copies(spark, data_dir)
     out = parsed.select("partition", "offset", tw.reject_reason().alias("reason")).where(
         F.col("reason").isNotNull()
-    )
+    ).dropDuplicates(["partition", "offset"])
     out.write.mode("overwrite").parquet(f"{run}/rejects")
     return spark.read.parquet(f"{run}/rejects")
 
@@ -230,12 +240,12 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mention counts per author and mentioned screen name."""
-    parsed = tw.parse_tweets(tweet_records(spark, data_dir), keep=())
+    parsed = parsed_copies(spark, data_dir)
     ok = parsed.where(tw.author().isNotNull() & F.coalesce(tw.mentions_complete(), F.lit(False)))
-    edges = ok.select(
-        tw.author().alias("author"),
-        F.explode(F.col("j.entities.user_mentions.screen_name")).alias("mentioned"),
-    )
+    named = ok.select(
+        "partition", "offset", tw.author().alias("author"), F.col("j.entities.user_mentions.screen_name").alias("names")
+    ).where(F.size("names") > 0).dropDuplicates(["partition", "offset"])
+    edges = named.select("author", F.explode("names").alias("mentioned"))
     return edges.groupBy("author", "mentioned").agg(F.count(F.lit(1)).cast("bigint").alias("mentions"))
 
 
@@ -248,10 +258,10 @@ def mention_influence(spark: SparkSession, data_dir: str, damping: float = 0.85,
 
 def statuses_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status records, distinct ids and first/last record time per screen name."""
-    parsed = tw.parse_tweets(tweet_records(spark, data_dir), keep=())
+    parsed = parsed_copies(spark, data_dir)
     status = parsed.where(F.col("j.id").isNotNull() & tw.author().isNotNull()).select(
-        tw.author().alias("author"), F.col("j.id").alias("id"), "ts"
-    )
+        "partition", "offset", tw.author().alias("author"), F.col("j.id").alias("id"), "ts"
+    ).dropDuplicates(["partition", "offset"])
     return status.groupBy("author").agg(
         F.count(F.lit(1)).cast("bigint").alias("statuses"),
         F.countDistinct("id").cast("bigint").alias("distinct_ids"),
@@ -261,8 +271,11 @@ def statuses_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per status id, from its earliest record (then lowest partition, offset)."""
-    parsed = tw.parse_tweets(tweet_records(spark, data_dir))
+    """One row per status id, from its earliest record (then lowest partition, offset).
+
+    Copies need no removal of their own, as the earliest record stays the same.
+    """
+    parsed = parsed_copies(spark, data_dir)
     status = parsed.where(F.col("j.id").isNotNull()).select(
         F.col("j.id").alias("id"), "ts", "partition", "offset", F.col("payload").alias("value")
     )

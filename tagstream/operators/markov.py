@@ -24,6 +24,12 @@ from pyspark.sql import functions as F
 # Walk rows (walks x tries) that advance together; each step sends them to every task.
 WALKS_AT_ONCE = 500_000
 
+# Steps between two checkpoints of the walks.
+STEPS_AT_ONCE = 4
+
+# Both words of the context where walks rest once they have ended; no word holds a newline.
+ENDED = "\n"
+
 # Parts that the successors of a context are dealt over when their counts are added up.
 CONTEXT_PARTS = 256
 
@@ -92,7 +98,8 @@ def sampling_index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     A context with total T and S successors uses buckets of width
     ceil(T / S); a transition covering counts [lo, hi) is listed under every
     bucket it overlaps, about 3 S rows per context in all.  ``next_total`` and
-    ``next_width`` describe the context the walk moves to.
+    ``next_width`` describe the context the walk moves to.  One more row keeps
+    ended walks where they are.
     """
     contexts = counts.groupBy("word1", "word2").agg(
         F.sum("n").alias("total"), F.count(F.lit(1)).alias("succ")
@@ -129,6 +136,11 @@ def sampling_index(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("word2") == F.col("c1")) & (F.col("next") == F.col("c2")),
         "left",
     ).select("word1", "word2", "bucket", "next", "lo", "hi", "next_total", "next_width")
+    rest = counts.sparkSession.range(1).select(
+        F.lit(ENDED).alias("word1"), F.lit(ENDED).alias("word2"), F.lit(0).cast("bigint").alias("bucket"), F.lit("").alias("next"),
+        *(F.lit(n).cast("bigint").alias(c) for c, n in (("lo", 0), ("hi", 1), ("next_total", 1), ("next_width", 1))),
+    )
+    index = index.unionByName(rest)
     start = following.where((F.col("c1") == "") & (F.col("c2") == "")).select("next_total", "next_width")
     return index, start
 
@@ -152,7 +164,7 @@ def sample_walks(
     rows, not rounds.  Returns walk, try and text of every try that ended
     within the limit.  More walks than ``WALKS_AT_ONCE`` holds go in groups, one
     after the other, so a step never broadcasts more.  The walks are checkpointed
-    at each step, which cuts the plan's lineage and bounds what a lost executor
+    every few steps, which cuts the plan's lineage and bounds what a lost executor
     costs.
     """
     group = max(1, WALKS_AT_ONCE // tries)
@@ -177,36 +189,18 @@ def _sample_group(index: DataFrame, start: DataFrame, begin: int, end: int, limi
         F.lit(first["next_width"]).cast("bigint").alias("width"),
         F.array().cast("array<string>").alias("words"),
         F.lit(-1).cast("int").alias("length"),
-        F.lit("run").alias("status"),
+        F.lit(0).alias("step"),
     )
     parts = spark.sparkContext.defaultParallelism
     finished = []
     max_steps = limit // 2 + 2
-    for step in range(max_steps):
-        drawn = state.withColumn("step", F.lit(step)).withColumn("u", _draw(seed))
-        drawn = drawn.withColumn("bucket", F.floor(F.col("u") / F.col("width")))
-        # The group's size bounds what is sent; the index stays where it is.
-        moved = F.broadcast(drawn).join(
-            index,
-            (drawn["w1"] == index["word1"]) & (drawn["w2"] == index["word2"]) & (drawn["bucket"] == index["bucket"])
-            & (drawn["u"] >= index["lo"]) & (drawn["u"] < index["hi"]),
-        )
-        new_length = F.col("length") + F.length("next") + 1
-        advanced = moved.select(
-            "walk", "try",
-            F.col("w2").alias("w1"),
-            F.col("next").alias("w2"),
-            F.col("next_total").alias("total"),
-            F.col("next_width").alias("width"),
-            F.when(F.col("next") == "", F.col("words")).otherwise(F.concat("words", F.array("next"))).alias("words"),
-            F.when(F.col("next") == "", F.col("length")).otherwise(new_length).cast("int").alias("length"),
-            F.when(F.col("next") == "", F.lit("done"))
-            .when(new_length > limit, F.lit("long"))
-            .otherwise(F.lit("run")).alias("status"),
-        ).where(F.col("status") != "long").coalesce(parts)
-        advanced = advanced.checkpoint()
-        finished.append(advanced.where(F.col("status") == "done"))
-        state = advanced.where(F.col("status") == "run")
+    for _ in range(0, max_steps, STEPS_AT_ONCE):
+        for _ in range(STEPS_AT_ONCE):
+            state = _advance(state, index, limit, seed)
+        state = state.coalesce(parts).checkpoint()
+        ended = F.col("w1") == ENDED
+        finished.append(state.where(ended))
+        state = state.where(~ended)
         if state.isEmpty():
             break
     out = finished[0]
@@ -215,6 +209,28 @@ def _sample_group(index: DataFrame, start: DataFrame, begin: int, end: int, limi
     return out.select("walk", "try", F.array_join("words", " ").alias("text"))
 
 
+def _advance(state: DataFrame, index: DataFrame, limit: int, seed: int) -> DataFrame:
+    """Move every walk by one word, and drop those that outgrow ``limit``.
+
+    The step number is a column, not a constant, so that all steps share their compiled code.
+    """
+    drawn = state.withColumn("u", _draw(seed))
+    drawn = drawn.withColumn("slot", F.floor(F.col("u") / F.col("width")))
+    # The group's size bounds what is sent; the index stays where it is.
+    moved = F.broadcast(drawn).join(index, F.expr("w1 = word1 AND w2 = word2 AND slot = bucket AND u >= lo AND u < hi"))
+    ends = F.col("next") == ""
+    return moved.select(
+        "walk", "try",
+        F.when(ends, F.lit(ENDED)).otherwise(F.col("w2")).alias("w1"),
+        F.when(ends, F.lit(ENDED)).otherwise(F.col("next")).alias("w2"),
+        F.when(ends, F.lit(1)).otherwise(F.col("next_total")).alias("total"),
+        F.when(ends, F.lit(1)).otherwise(F.col("next_width")).alias("width"),
+        F.when(ends, F.col("words")).otherwise(F.concat("words", F.array("next"))).alias("words"),
+        F.when(ends, F.col("length")).otherwise(F.col("length") + F.length("next") + 1).cast("int").alias("length"),
+        (F.col("step") + 1).alias("step"),
+    ).where(F.col("length") <= limit)
+
+
 def first_fitting(done: DataFrame) -> DataFrame:
     """Per walk, the text of its earliest try that ended within the limit."""
     return done.groupBy("walk").agg(F.min_by("text", "try").alias("text"))

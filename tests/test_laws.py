@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -159,6 +160,15 @@ def test_topic_filter_reaches_the_scan(spark, data_root):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 
 
+def test_no_raw_document_is_shuffled(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    explain = spark.sparkContext._jvm.PythonSQLUtils.explainString
+    for job in (tweets.hashtag_people_counts, tweets.mention_graph, tweets.statuses_per_author, feeds.payload_length_quantiles):
+        plan = explain(job(spark, data_dir)._jdf.queryExecution(), "formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert inputs and not re.search(r"\b(value|payload|j)#", " ".join(inputs))
+
+
 def test_preview_shows_first_rows_of_each_trigger(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     preview = topic_counts.preview_word_counts(spark, data_dir).collect()

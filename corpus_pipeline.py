@@ -14,6 +14,7 @@ from tagstream.llm.decontamination import find_leaks
 from tagstream.llm.exact_dedup import exact_duplicates
 from tagstream.llm.jaccard_join import near_duplicates
 from tagstream.llm.packing import pack_documents
+from tagstream.llm.rows import numbered, stored
 from tagstream.llm.tokens import tokenizer_file
 from tagstream.llm.toxicity import THRESHOLD, fit_on_labels, score_texts
 from tagstream.sources.tables import read_table, table_path
@@ -21,11 +22,11 @@ from tagstream.workspace import new_run_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose numbers ``dropped`` lists in column _row.
+    """Stored ``docs`` without the rows whose numbers ``dropped`` lists in column _row.
 
     Rows are told apart by their place in the files, as ids may repeat or be null.
     """
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped.select("_row"), "_row", "left_anti").select(docs.columns)
+    return numbered(docs, "*").join(dropped.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,18 +37,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of all documents that are equal but for white space."""
+    docs = stored(docs)
     return _without(docs, exact_duplicates(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    docs = stored(docs)
     return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark, edited or not."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
-    leaks = find_leaks(numbered, read_table(spark, data_dir, "benchmark"))
+    docs = stored(docs)
+    leaks = find_leaks(numbered(docs, "text").withColumnRenamed("_row", "doc_id"), read_table(spark, data_dir, "benchmark"))
     return _without(docs, leaks.select(F.col("doc_id").alias("_row")))
 
 

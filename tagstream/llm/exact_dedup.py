@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagstream.llm.rows import numbered
 from tagstream.sources.tables import read_table
 from tagstream.workspace import ensure_checkpoint_dir
 
@@ -114,11 +115,11 @@ def text_identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (code points of the original text) and _sha (SHA-256 of the text without
     white space).  A null text counts as empty.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce(F.col("_text"), F.lit(""))
     squeezed = F.regexp_replace(text, WHITE_SPACE, "")
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("_row"),
-        F.col(id_col).alias("_id"),
+    rows = numbered(docs, F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).select(
+        "_row",
+        "_id",
         F.length(text).cast("bigint").alias("_chars"),
         F.encode(squeezed, "UTF-8").alias("_bytes"),
     ).withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.octet_length("_bytes") / BLOCK_BYTES)).cast("int"))

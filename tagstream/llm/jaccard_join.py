@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.llm.components import components
+from tagstream.llm.rows import numbered
 from tagstream.llm.words import mix, slices, split_words
 from tagstream.sources.tables import read_table
 from tagstream.workspace import ensure_checkpoint_dir
@@ -219,7 +220,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(), id
     of their own.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    rows = numbered(docs, F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     described = rows.select("_row", "_text").mapInArrow(_describe(settings), "_row bigint, _set1 bigint, _set2 bigint, _keys array<bigint>").checkpoint()
     classes = described.groupBy("_set1", "_set2").agg(
         F.min("_row").alias("_class"), F.count("*").alias("_size"), F.any_value("_keys").alias("_keys")

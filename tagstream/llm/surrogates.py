@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagstream.llm.rows import numbered
 from tagstream.llm.words import slices
 from tagstream.sources.tables import read_table
 from tagstream.workspace import ensure_checkpoint_dir
@@ -144,7 +145,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     null or repeated ids are handled each for itself, an empty table gives an empty
     result, and other columns of ``docs`` are ignored.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+    rows = numbered(docs, F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):

@@ -1,15 +1,10 @@
 """Find benchmark items in documents, edits included.
 
-An item matches where as many consecutive words of a document turn into it with few
-word edits.  Edit distance is hard to search by, so each window is embedded by a
-random walk: a step writes the current word and moves on or stays, as a random bit
-for that word and step says.  Similar word sequences soon fall into step, so their
-embeddings differ in few places, and a few sampled places often agree.  Repeats
-with new walks and places reach the target recall; every find is then verified by
-the exact edit distance.
-
-Windows too poor in the items' word pairs are skipped first.  An edit destroys two
-pairs at most, so no match is lost by that.
+An item matches where some passage of a document turns into it with few word edits.
+An item that may have k edits is cut into k + 1 pieces.  Each edit spoils one piece
+at most, so every match holds a piece unchanged, near its place in the item.  Pieces
+found in a document are thus enough to find all matches; around each of them the
+exact edit distance of the best passage is taken.
 """
 
 from __future__ import annotations
@@ -24,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tagstream.llm.words import mix, slices, split_words
+from tagstream.llm.words import Words, mix, slices, span_hashes, split_words
 from tagstream.sources.tables import read_table
 
 #: ASCII characters that end a word here: all but letters and digits.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _SLOTS = 1 << 21
-_BLOCK = 8
+_LONGEST_PIECE = 4
+_AT_ONCE = 1 << 20  # array entries handled at a time
+_EDIT = 1 << 32  # an edit in the distances below, whose low half tells where the passage starts
 _ODD = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -40,13 +37,18 @@ class LeakSettings:
 
     edits: float = 0.2
     least_words: int = 8  # shorter items turn up by chance and are not searched
-    repeats: int = 16
-    places: int = 2  # sampled places of an embedding that must agree
     items_at_once: int = 20_000  # larger benchmarks take several passes
 
 
-def _allowed(length: np.ndarray, settings: LeakSettings) -> np.ndarray:
-    return np.floor(length * settings.edits + 1e-9).astype(np.int64)
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+
+
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut entries of these sizes into slices of about _AT_ONCE in total."""
+    part = np.cumsum(sizes) // _AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 class LeakIndex:
@@ -54,127 +56,101 @@ class LeakIndex:
 
     def __init__(self, ids: list, texts: pa.Array, settings: LeakSettings):
         words = split_words(texts, SEPARATORS, lower=True)
-        self.settings = settings
         rows = np.flatnonzero(words.counts >= settings.least_words)
         self.ids = [ids[i] for i in rows]
         self.length = words.counts[rows]
-        self.codes = [words.hashes[words.first[i] : words.first[i + 1]] for i in rows]
-        self.lengths = np.unique(self.length)
-        # For each word pair, a bit for every length of the items that have it.
-        self.pairs = np.zeros(_SLOTS, np.uint64)
-        at, hashes = words.runs(2)
-        item = np.searchsorted(words.first, at, side="right") - 1
-        used = np.isin(item, rows)
-        slot = (hashes[used] & np.uint64(_SLOTS - 1)).astype(np.int64)
-        np.bitwise_or.at(self.pairs, slot, self._bit(words.counts[item[used]]))
-        if len(rows):
-            starts = np.concatenate([[0], np.cumsum(self.length)])
-            flat = np.concatenate(self.codes)
-            keys = self.sketch(flat, starts[:-1], starts[1:], self.length)
-            self.key_item = np.tile(np.arange(len(rows)), settings.repeats)
-            keys = keys.T.ravel()
+        self.codes = words.hashes
+        self.first = words.first[rows]
+        self.allowed = np.floor(self.length * settings.edits + 1e-9).astype(np.int64)
+        # Which words an item has, for all items in one table; a chance hit only costs time.
+        self.has = np.zeros(_SLOTS * 8, bool)
+        self.has[self._member(np.repeat(np.arange(len(rows)), self.length), words.hashes[np.repeat(words.counts >= settings.least_words, words.counts)])] = True
+
+        pieces = self.allowed + 1
+        item = np.repeat(np.arange(len(rows)), pieces)
+        number = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        place = number * self.length[item] // pieces[item]
+        size = np.minimum(_LONGEST_PIECE, self.length // pieces)[item]
+        self.pieces = []
+        for n in np.unique(size):
+            own = np.flatnonzero(size == n)
+            at = self.first[item[own]] + place[own]
+            keys = span_hashes(words.hashes, at, at + n)
             order = np.argsort(keys, kind="stable")
-            self.keys, self.key_item = keys[order], self.key_item[order]
-
-    def _bit(self, length: np.ndarray) -> np.ndarray:
-        """Bit of a length; beyond 64 lengths some share one, which only lets more windows through."""
-        return np.uint64(1) << (np.searchsorted(self.lengths, length) % 64).astype(np.uint64)
-
-    def sketch(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """Hash of the sampled places of each window's embedding, for every repeat.
-
-        A window has ``length`` words from ``start`` on, but none from ``end`` on.
-        """
-        repeats = self.settings.repeats
-        rng = np.random.default_rng(23)
-        share = rng.random((repeats, self.settings.places))
-        place = (share[None] * length[:, None, None]).astype(np.int64)  # about half the walk
-        at = np.repeat(start[:, None], repeats, axis=1)
-        stop = np.minimum(end, start + length)[:, None]
-        found = np.tile(np.arange(repeats, dtype=np.uint64), (len(start), 1)) * _ODD + length.astype(np.uint64)[:, None]
-        for step in range(int(place.max(initial=-1)) + 1):
-            word = np.where(at < stop, codes[np.minimum(at, len(codes) - 1)], np.uint64(0))
-            for k in range(self.settings.places):
-                found = np.where(place[:, :, k] == step, mix(found * _ODD + word), found)
-            salt = rng.integers(1, 2**62, repeats, dtype=np.uint64)
-            at = at + (mix(word ^ salt) >> np.uint64(63)).astype(np.int64)
-        return found
-
-    def _windows(self, counts: np.ndarray, first: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Windows (start, end of text, length) with enough word pairs of the items of that length."""
-        hit = bits != 0
-        sums = np.concatenate([[0], np.cumsum(hit)])
-        pairs = self.lengths - 1 - 2 * _allowed(self.lengths, self.settings)
-        blocks = -(-(self.lengths - 1) // _BLOCK)
-        need = max(1, int(np.min(-(-pairs // blocks))))
-        near = sums[np.minimum(np.arange(len(hit)) + _BLOCK, len(hit))] - sums[:-1] >= need
-        dense = np.concatenate([[0], np.cumsum(near)])
-        texts = np.flatnonzero(dense[first[1:]] > dense[first[:-1]])
-        if not len(texts):
-            return (np.zeros(0, np.int64),) * 3
-        n = counts[texts]
-        end = np.repeat(first[texts + 1], n)
-        place = np.arange(n.sum())
-        stop = np.repeat(np.cumsum(n), n)
-        start = end - stop + place
-        bits, found = bits[start], []
-        for length, least, bit in zip(self.lengths, pairs, self._bit(self.lengths)):
-            sums = np.concatenate([[0], np.cumsum(bits & bit != 0)])
-            ok = sums[np.minimum(place + length, stop) - 1] - sums[:-1] >= least
-            found.append((start[ok], end[ok], np.full(ok.sum(), length)))
-        return tuple(np.concatenate(c) for c in zip(*found))
+            slots = np.zeros(_SLOTS, bool)
+            slots[_slot(keys)] = True
+            self.pieces.append((int(n), slots, keys[order], item[own][order], place[own][order]))
+
+    def _member(self, item: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return (mix(codes + item.astype(np.uint64) * _ODD) >> np.uint64(40)).astype(np.int64)
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Best match of each item in each text: text number, item, first word, edits."""
-        none = (np.zeros(0, np.int64),) * 4
         words = split_words(texts, SEPARATORS, lower=True)
-        if not len(self.ids) or not len(words.starts):
-            return none
-        at, hashes = words.runs(2)
-        bits = np.zeros(len(words.starts), np.uint64)
-        bits[at] = self.pairs[(hashes & np.uint64(_SLOTS - 1)).astype(np.int64)]
-        start, end, length = self._windows(words.counts, words.first, bits)
-        pairs = []
-        for i in range(0, len(start), 4096):
-            part = slice(i, i + 4096)
-            keys = self.sketch(words.hashes, start[part], end[part], length[part])
-            low, high = (np.searchsorted(self.keys, keys.ravel(), side=s) for s in ("left", "right"))
-            n = high - low
-            window = np.repeat(np.arange(keys.size) // keys.shape[1] + i, n)
-            entry = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            pairs.append(np.unique(np.stack([window, self.key_item[entry]]), axis=1))
-        if not pairs:
-            return none
-        window, item = np.concatenate(pairs, axis=1)
-        edits = self._distances(words.hashes, start[window], end[window], item)
-        text = np.searchsorted(words.first, start[window], side="right") - 1
-        ok = edits <= _allowed(self.length[item], self.settings)
-        text, item, begin, edits = text[ok], item[ok], (start[window] - words.first[text])[ok], edits[ok]
+        found = [(np.zeros(0, np.int64),) * 4]
+        for size, slots, keys, items, places in self.pieces:
+            at, hashes = words.runs(size)
+            hit = np.flatnonzero(slots[_slot(hashes)])
+            low, high = (np.searchsorted(keys, hashes[hit], side=s) for s in ("left", "right"))
+            hit, low, n = at[hit[high > low]], low[high > low], (high - low)[high > low]
+            for part in _parts(n):
+                count = n[part]
+                entry = np.repeat(low[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                near = np.repeat(hit[part], count)
+                text = np.searchsorted(words.first, near, side="right") - 1
+                found.append(self._verify(words, *_distinct(text, items[entry], near - places[entry])))
+        text, item, begin, edits = (np.concatenate(c) for c in zip(*found))
         order = np.lexsort((begin, edits, item, text))
         text, item, begin, edits = (c[order] for c in (text, item, begin, edits))
         best = np.ones(len(text), bool)
         best[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
         return text[best], item[best], begin[best], edits[best]
 
-    def _distances(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """Exact word edit distance of each window and item, of equal item lengths together."""
-        out = np.zeros(len(item), np.int64)
+    def _verify(self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those items that match around where they should start: text, item, first word, edits."""
+        found = [(np.zeros(0, np.int64),) * 4]
+        spare = self.allowed[item]
+        low = np.maximum(start - spare, words.first[text])
+        high = np.minimum(start + self.length[item] + spare, words.first[text + 1])
         for length in np.unique(self.length[item]):
-            rows = np.flatnonzero(self.length[item] == length)
-            own = np.stack([self.codes[i] for i in item[rows]])
-            size = np.minimum(end[rows] - start[rows], length)
-            places = np.arange(length + 1)
-            row = np.tile(places, (len(rows), 1))
-            result = np.where(size == 0, length, 0)
-            for i in range(int(length)):
-                word = codes[np.minimum(start[rows] + i, len(codes) - 1)]
-                after = np.empty_like(row)
-                after[:, 0] = i + 1
-                after[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (own != word[:, None]))
-                row = np.minimum.accumulate(after - places, axis=1) + places
-                result = np.where(size == i + 1, row[:, -1], result)
-            out[rows] = result
-        return out
+            same = np.flatnonzero(self.length[item] == length)
+            for part in _parts(np.full(len(same), 2 * length)):
+                rows = same[part]
+                # A match has all but the edited words of its item.
+                at = low[rows][:, None] + np.arange((high - low)[rows].max())
+                inside = at < high[rows][:, None]
+                codes = words.hashes[np.minimum(at, len(words.hashes) - 1)]
+                shared = (inside & self.has[self._member(item[rows][:, None], codes)]).sum(axis=1)
+                use = shared >= length - spare[rows]
+                rows, codes, inside = rows[use], codes[use], inside[use]
+                if len(rows):
+                    edits, begin = self._distances(codes, inside, item[rows], int(length))
+                    ok = edits <= spare[rows]
+                    rows = rows[ok]
+                    found.append((text[rows], item[rows], low[rows] + begin[ok] - words.first[text[rows]], edits[ok]))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+    def _distances(self, codes: np.ndarray, inside: np.ndarray, item: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Least word edit distance of each item to any passage of its row of codes, and that passage's start."""
+        own = self.codes[self.first[item][:, None] + np.arange(length)]
+        places = np.arange(length + 1) * _EDIT
+        row = np.tile(places, (len(item), 1))
+        least = row[:, -1].copy()
+        for i in range(codes.shape[1]):
+            after = np.empty_like(row)
+            after[:, 0] = i + 1
+            after[:, 1:] = np.minimum(row[:, 1:] + _EDIT, row[:, :-1] + (own != codes[:, i, None]) * _EDIT)
+            row = np.minimum.accumulate(after - places, axis=1) + places
+            least = np.where(inside[:, i], np.minimum(least, row[:, -1]), least)
+        return least // _EDIT, least % _EDIT
+
+
+def _distinct(text: np.ndarray, item: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((start, item, text))
+    text, item, start = text[order], item[order], start[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] != start[:-1])
+    return text[new], item[new], start[new]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:

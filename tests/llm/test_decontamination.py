@@ -23,7 +23,22 @@ def edited(words, n, rng):
     return words
 
 
-def test_recall_and_exactness_against_brute_force():
+def best_passage(doc, item):
+    """Least edit distance of the item to any passage of the document."""
+    row = [0] * (len(doc) + 1)
+    for i, x in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(doc, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return min(row)
+
+
+def search(items, docs):
+    index = LeakIndex(list(range(len(items))), pa.array([" ".join(t) for t in items]), LeakSettings())
+    return list(zip(*(c.tolist() for c in index.search(pa.array([" ".join(d) for d in docs])))))
+
+
+def test_finds_all_that_brute_force_finds():
     rng = random.Random(2)
     item = lambda: ["w" + str(rng.randrange(3000)) for _ in range(rng.randrange(10, 60))]
     items = [item() for _ in range(40)]
@@ -34,18 +49,27 @@ def test_recall_and_exactness_against_brute_force():
         around = [item() + item(), item()]
         docs.append(around[0] + edited(items[own], n, rng) + around[1])
         planted.append((i, own))
-    index = LeakIndex(list(range(len(items))), pa.array([" ".join(t) for t in items]), LeakSettings())
-    text, found, first, edits = index.search(pa.array([" ".join(d) for d in docs]))
-    for t, i, f, e in zip(text, found, first, edits):
-        assert edit_distance(docs[t][f : f + len(items[i])], items[i]) == e <= 0.2 * len(items[i])
-    # Every item that some window matches within the allowed edits.
-    true = set()
-    for t, own in planted:
-        size = len(items[own])
-        if any(edit_distance(docs[t][f : f + size], items[own]) <= int(0.2 * size) for f in range(len(docs[t]) - size + 1)):
-            true.add((t, own))
-    assert len(true) > 250
-    assert len(true & set(zip(text.tolist(), found.tolist()))) >= 0.98 * len(true)
+    found = search(items, docs)
+    for t, i, f, e in found:
+        size = len(items[i])
+        assert min(edit_distance(docs[t][f : f + n], items[i]) for n in range(size - e, size + e + 1)) == e <= 0.2 * size
+    true = {(t, own, best_passage(docs[t], items[own])) for t, own in planted}
+    assert all(e <= 0.2 * len(items[i]) for _, i, e in true) and len(true) == 400
+    assert true <= {(t, i, e) for t, i, _, e in found}
+
+
+def test_long_items_with_all_edits_allowed():
+    rng = random.Random(3)
+    word = lambda: "w" + str(rng.randrange(3000))
+    for size in (30, 40, 59, 200, 400):
+        item, k = [word() for _ in range(size)], size // 5
+        spread = [word() + "x" if i % 5 == 2 and i < 5 * k else w for i, w in enumerate(item)]
+        clustered = ["new"] * k + item[k:]
+        shorter = item[: size // 4] + item[size // 4 + k :]
+        longer = item[: size // 2] + ["new"] * k + item[size // 2 :]
+        around = [word() for _ in range(50)]
+        docs = [around + d + around for d in (spread, clustered, shorter, longer)]
+        assert [(t, e <= k) for t, _, _, e in search([item], docs)] == [(t, True) for t in range(4)]
 
 
 def test_odd_rows_and_empty_tables(spark):

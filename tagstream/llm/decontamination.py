@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,9 @@ from tagstream.sources.tables import read_table
 
 #: ASCII characters that end a word here: all but letters and digits.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Characters of scripts that put no spaces between words; each is a word here.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_WIDE_MARKS = r"[\x{3000}-\x{3003}\x{3008}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF3D}\x{FF5B}-\x{FF65}]"
 _SLOTS = 1 << 21
 _LONGEST_PIECE = 4
 _AT_ONCE = 1 << 20  # array entries handled at a time
@@ -36,10 +40,17 @@ class LeakSettings:
     """An item of n words matches with up to ``edits`` * n word edits."""
 
     edits: float = 0.2
-    least_words: int = 8  # shorter items turn up by chance and are not searched
+    least_words: int = 8  # shorter items match without edits only
     items_at_once: int = 20_000  # larger benchmarks take several passes
 
 
+def _words(texts: pa.Array) -> Words:
+    if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, _WIDE_MARKS, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return split_words(texts, SEPARATORS, lower=True)
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
 
@@ -55,16 +66,16 @@ class LeakIndex:
     """Benchmark items, prepared for the search in documents."""
 
     def __init__(self, ids: list, texts: pa.Array, settings: LeakSettings):
-        words = split_words(texts, SEPARATORS, lower=True)
-        rows = np.flatnonzero(words.counts >= settings.least_words)
+        words = _words(texts)
+        rows = np.flatnonzero(words.counts)
         self.ids = [ids[i] for i in rows]
         self.length = words.counts[rows]
         self.codes = words.hashes
         self.first = words.first[rows]
-        self.allowed = np.floor(self.length * settings.edits + 1e-9).astype(np.int64)
+        self.allowed = np.where(self.length < settings.least_words, 0, np.floor(self.length * settings.edits + 1e-9)).astype(np.int64)
         # Which words an item has, for all items in one table; a chance hit only costs time.
         self.has = np.zeros(_SLOTS * 8, bool)
-        self.has[self._member(np.repeat(np.arange(len(rows)), self.length), words.hashes[np.repeat(words.counts >= settings.least_words, words.counts)])] = True
+        self.has[self._member(np.repeat(np.arange(len(rows)), self.length), words.hashes)] = True
 
         pieces = self.allowed + 1
         item = np.repeat(np.arange(len(rows)), pieces)
@@ -86,7 +97,7 @@ class LeakIndex:
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Best match of each item in each text: text number, item, first word, edits."""
-        words = split_words(texts, SEPARATORS, lower=True)
+        words = _words(texts)
         found = [(np.zeros(0, np.int64),) * 4]
         for size, slots, keys, items, places in self.pieces:
             at, hashes = words.runs(size)
@@ -157,7 +168,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """Benchmark items found in documents: doc_id, item_id, first_word, edits.
 
     One row for each item in each row of ``docs``, at its closest match.  Words are
-    compared without case and punctuation.  Null texts and items count as empty and
+    compared without case and punctuation; in scripts without spaces each character is
+    a word.  Short items match without edits only.  Null texts and items count as empty and
     match nothing.  Repeated documents or items are reported each.  An empty table on
     either side gives an empty result.
     """

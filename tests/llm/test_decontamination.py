@@ -72,6 +72,12 @@ def test_long_items_with_all_edits_allowed():
         assert [(t, e <= k) for t, _, _, e in search([item], docs)] == [(t, True) for t in range(4)]
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = [["Who", "wrote", "Faust?"], ["水の沸点は何度ですか。"], ["yes"]]
+    docs = [["so", "who", "wrote", "Faust", "then"], ["who", "really", "wrote", "Faust"], ["問題:水の沸点は何℃ですか?答え"], ["水の味"]]
+    assert [(t, i, e) for t, i, _, e in search(items, docs)] == [(0, 0, 0), (2, 1, 1)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     passage = "One two three, four five six seven eight nine ten."
     long = "filler " * 60_000 + passage.upper().replace(" ", "*** ") + " filler" * 10

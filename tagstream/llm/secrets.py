@@ -28,8 +28,11 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# An operator and what it assigns: a quoted literal, or a bare word.
-_ASSIGNED = re.compile(r"""\s{0,8}(?::=|=>|[:=])\s{0,8}(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([^\s"',;(){}<>]+))""")
+# An operator and what it assigns: a quoted literal of any length, or a bare word.
+_OPERATOR = re.compile(r"(?::=|=>|[:=])\s*+")
+_LITERAL = re.compile(
+    r'''"""(.+?)"""|\'{3}(.+?)\'{3}|"((?:[^"\\]|\\.)++)"|'((?:[^'\\]|\\.)++)'|([^\s"',;(){}<>]+)''', re.DOTALL
+)
 _NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]?\Z""", re.ASCII)
 _ELEMENT = re.compile(r"<([A-Za-z_][\w.-]{0,99})>([^<>\s]+)</\1>", re.ASCII)
 #: How much each part of a name tells that its value is a secret.
@@ -38,6 +41,8 @@ NAME_WEIGHTS = {
     "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.5, "key": 0.5, "access": 0.3, "api": 0.3, "signing": 0.4,
 }
 LITERAL_SCORE = 0.6
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]+-----")
+_PRIVATE_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----")
 
 
 def name_score(name: str) -> float:
@@ -47,7 +52,9 @@ def name_score(name: str) -> float:
 
 
 def randomness(literal: str) -> float:
-    """0 for plain words and repeated characters, 1 for long random strings."""
+    """0 for plain words and repeated characters, 1 for long random strings and PEM blocks."""
+    if _PEM.search(literal):
+        return 1.0
     if len(literal) < 6 or " " in literal:
         return 0.0
     n = len(literal)
@@ -61,18 +68,28 @@ def _named_literals(text: str) -> list[tuple[int, int]]:
     holds: dict[str, tuple[int, int]] = {}
     found = set()
     pairs = []
-    for m in _ASSIGNED.finditer(text):
-        name = _NAME.search(text, max(0, m.start() - 100), m.start())
+    done = 0
+    for m in _OPERATOR.finditer(text):
+        literal = _LITERAL.match(text, m.end()) if m.start() >= done else None
+        if not literal:
+            continue
+        # A literal over several lines may be a stray quote, so assignments inside it count too.
+        done = m.end() if "\n" in literal[0] else literal.end()
+        end = m.start()
+        while end and text[end - 1].isspace():
+            end -= 1
+        name = _NAME.search(text, max(0, end - 100), end)
         if name:
-            group = m.lastindex
-            pairs.append((m.start(), name[1], m.span(group), group == 3))
+            group = literal.lastindex
+            pairs.append((end, name[1], literal.span(group), group == 5))
     if "</" in text:
         pairs += [(m.start(), m[1], m.span(2), False) for m in _ELEMENT.finditer(text)]
     for _, name, (start, end), bare in sorted(pairs):
         value = text[start:end]
         span = holds.get(value, (start, end)) if bare else (start, end)
         holds[name] = span
-        if name_score(name) * randomness(text[slice(*span)]) >= LITERAL_SCORE:
+        score = name_score(name)
+        if _PRIVATE_PEM.match(text[span[0] : span[1]].lstrip()) or score >= LITERAL_SCORE and score * randomness(text[slice(*span)]) >= LITERAL_SCORE:
             found.add(span)
     return sorted(found)
 

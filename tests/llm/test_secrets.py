@@ -26,6 +26,18 @@ def test_names_and_propagation():
     assert spans('password_hint = "your first pet"') == []
 
 
+def test_aligned_names_long_literals_and_keys():
+    value = "q7!Rz0#Lm2xW"
+    assert (3, value) in spans(f'client_secret{" " * 40}={" " * 40}"{value}"')
+    assert (3, value * 500) in spans(f'client_secret = "{value * 500}"')
+    assert (3, f"{value}\n{value}") in spans(f'client_secret = "{value}\n{value}"')
+    assert (3, value) in spans(f'note = "left open\nclient_secret = "{value}"')
+    key = "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----\n"
+    for text in (key, key.replace("\n", "\\n")):
+        assert (3, text) in spans(f'{{"private_key": "{text}"}}')
+        assert (3, text) in spans(f'key = """{text}"""')
+
+
 def test_odd_rows(spark):
     long = "word " * 200_000 + "secret=abcdef9"
     rows = [(1, None, 0), (2, "", 0), (2, "", 0), (None, long, 0)]

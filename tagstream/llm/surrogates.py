@@ -29,16 +29,44 @@ _EMAIL = re.compile(r"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+")
 _PHONE = re.compile(r"\+\d[\d ().-]{6,20}\d(?!\d)")
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)")
 _CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,15}(?!\d)")
+_DIGIT = re.compile(r"[0-9]")
+#: Phone numbers as written within a country, and those that a word announces.
+_NATIONAL = re.compile(
+    r"(?<![\w.+-])(?!\d\d?[-./ ]\d\d?[-./ ]\d{4}(?!\d))"
+    r"(?:\(\d{2,5}\)[ -]?\d[\d -]{4,10}\d|0\d{1,4}[ /-]\d[\d /.-]{3,11}\d|\d{3}[-. ]\d{3}[-. ]\d{4})(?![\w-])"
+)
+_CALLED = re.compile(r"(?i:\b(?:tel|telephone|phone|mobile|cell|fax|telefon|handy|tél|téléphone|teléfono|móvil|тел|телефон)\b)\.?[: ]{1,3}(\(?\d[\d ()./-]{4,16}\d)(?!\w)")
+_IBAN = re.compile(r"(?<![^\W_])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![^\W_])")
+#: United States, United Kingdom and Spain.
+_IDENTITY = re.compile(
+    r"(?<![\w-])(?:(?!000|666|9)\d{3}-\d{2}-\d{4}|[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?: ?\d{2}){3} ?[A-D]|[XYZ\d]\d{7}-?[A-Z])(?![\w-])"
+)
+_NUMBERED = re.compile(
+    r"(?i:\b(?:passport|identity card|national id|social security|tax id|ssn|dni|nie|nif|steuer-?id|personalausweis|reisepass|passeport|pasaporte|паспорт|account|konto|compte|cuenta)"
+    r"(?:nummer| number| no\.?| nr\.?)?)[:# ]{1,3}([A-Z]{0,3}\d(?:[ -]?[A-Z0-9]){4,17})(?!\w)"
+)
 #: Forms of address and the gender they tell.
 TITLES = {
-    "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m",
-    "Mrs": "f", "Ms": "f", "Frau": "f", "Madame": "f", "Señora": "f", "Госпожа": "f",
+    "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m", "Sir": "m", "Sr": "m",
+    "Mrs": "f", "Ms": "f", "Frau": "f", "Madame": "f", "Señora": "f", "Госпожа": "f", "Miss": "f", "Mme": "f", "Mlle": "f", "Sra": "f", "Srta": "f",
+    "Dr": "given", "Doctor": "given", "Prof": "given", "Professor": "given",
 }
-_NAMED = re.compile(rf"\b({'|'.join(TITLES)})\.? ((?:[^\W\d_a-zß-ÿа-я][^\W\d_]+)(?: [^\W\d_a-zß-ÿа-я][^\W\d_]+)?)")
+_CAPITAL = r"[^\W\d_a-zß-ÿа-я][^\W\d_]+"
+_DEGREE = r"(?:Dr|Prof|Doctor|Professor)\b"
+_NAMED = re.compile(rf"\b({'|'.join(TITLES)})\b\.?(?: {_DEGREE}\.?)* (?!{_DEGREE})({_CAPITAL}(?: {_CAPITAL})?)")
+#: Names in a field of their own, and under a letter.
+_FIELDS = ("name", "surname", "vorname", "nachname", "nom", "prénom", "nombre", "apellido", "имя", "фамилия")
+_CLOSINGS = ("regards", "sincerely", "yours truly", "yours faithfully", "best wishes", "grüßen", "grüße", "cordialement", "saludos", "atentamente", "с уважением")
+_FIELD = re.compile(
+    rf"""(?m)(?:^|["',;({{])[ \t]*(?i:(?:(?:full|first|last|given|family)[ _-]?)?(?:{'|'.join(_FIELDS)}))["']?[ \t]*[:=][ \t]*["']?({_CAPITAL}(?: {_CAPITAL}){{0,2}})"""
+)
+_SIGNED = re.compile(
+    rf"(?m)(?i:\b(?:{'|'.join(_CLOSINGS)})),?\s{{1,4}}({_CAPITAL}(?: {_CAPITAL}){{0,2}})[ \t]*$"
+)
 #: Consonants, vowels and the endings of male, female and family names, by script.
 _SOUNDS = {
-    "latin": ("bdfgklmnprstv", "aeiou", {"m": ["us", "ard", "on"], "f": ["a", "ine", "elle"], "family": ["er", "man", "ley"]}),
-    "cyrillic": ("бвгдклмнпрст", "аеиоу", {"m": ["ан", "ор", "ил"], "f": ["а", "ина", "ея"], "family": ["ук", "енко", "ян"]}),
+    "latin": ("bdfgklmnprstv", "aeiou", {"m": ["us", "ard", "on"], "f": ["a", "ine", "elle"], "given": ["is", "en", "ay"], "family": ["er", "man", "ley"]}),
+    "cyrillic": ("бвгдклмнпрст", "аеиоу", {"m": ["ан", "ор", "ил"], "f": ["а", "ина", "ея"], "given": ["ис", "ен", "ай"], "family": ["ук", "енко", "ян"]}),
 }
 
 
@@ -47,6 +75,21 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _iban_rest(body: str) -> int:
+    """Remainder of an account number, country first; 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in body[4:] + body[:4])) % 97
+
+
+def _ibans(text: str) -> Iterator[Entity]:
+    for m in _IBAN.finditer(text):
+        found = m[0]
+        while " " in found and _iban_rest(found.replace(" ", "")) != 1:
+            found = found.rpartition(" ")[0]  # a word in capitals may follow
+        canon = found.replace(" ", "")
+        if len(canon) >= 15 and _iban_rest(canon) == 1:
+            yield m.start(), m.start() + len(found), "iban", canon
+
+
 def find_entities(text: str) -> list[Entity]:
     """Personal data in a text, in order and without overlaps."""
     found = []
@@ -56,7 +99,17 @@ def find_entities(text: str) -> list[Entity]:
         found += [(m.start(), m.end(), "phone", re.sub(r"\D", "", m[0])) for m in _PHONE.finditer(text)]
     found += [(m.start(), m.end(), "address", m[0]) for m in _ADDRESS.finditer(text) if all(int(n) < 256 for n in m[0].split("."))]
     found += [(m.start(), m.end(), "card", re.sub(r"\D", "", m[0])) for m in _CARD.finditer(text)]
+    if _DIGIT.search(text):
+        found += [(*m.span(g), "phone", re.sub(r"\D", "", m[g])) for p, g in ((_NATIONAL, 0), (_CALLED, 1)) for m in p.finditer(text)]
+        found += _ibans(text)
+        found += [(*m.span(g), "identity", re.sub(r"[ -]", "", m[g])) for p, g in ((_IDENTITY, 0), (_NUMBERED, 1)) for m in p.finditer(text)]
     names = {}
+    small = text.lower()
+    for pattern, cues in ((_FIELD, _FIELDS), (_SIGNED, _CLOSINGS)):
+        for m in pattern.finditer(text) if any(c in small for c in cues) else ():
+            *given, family = m[1].split(" ")
+            names |= {g: "given" for g in given}
+            names.setdefault(family, "family")
     for m in _NAMED.finditer(text):
         *given, family = m[2].split(" ")
         names |= {given[0]: TITLES[m[1]]} if given else {}
@@ -96,6 +149,11 @@ def draw(kind: str, canon: str, key: bytes, attempt: int) -> str:
     if kind == "card":
         body = like(canon[:-1], stream)
         return body + str((-_luhn(body + "0") + _luhn(canon)) % 10)
+    if kind == "identity":
+        return like(canon.lower(), stream).upper()
+    if kind == "iban":
+        body = like(canon[4:].lower(), stream).upper()
+        return f"{canon[:2]}{98 - _iban_rest(canon[:2] + '00' + body):02}{body}"
     consonants, vowels, endings = _SOUNDS["cyrillic" if re.search("[а-яё]", canon) else "latin"]
     pick = lambda letters: letters[next(stream) % len(letters)]
     return "".join(pick(consonants) + pick(vowels) for _ in range(2 + attempt // 4)) + pick(consonants) + pick(endings[kind])
@@ -106,6 +164,9 @@ def dress(original: str, kind: str, canon: str) -> str:
     if kind in ("phone", "card"):
         digits = iter(canon)
         return re.sub(r"\d", lambda _: next(digits), original)
+    if kind in ("iban", "identity"):
+        signs = iter(canon)
+        return re.sub(r"[^\W_]", lambda _: next(signs), original)
     if original.isupper():
         return canon.upper()
     return canon.capitalize() if original[:1].isupper() else canon

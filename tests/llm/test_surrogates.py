@@ -40,3 +40,24 @@ def test_clashing_draws_are_settled(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "doc_id int, text string")
     got = [r.text for r in replace_personal_data(df, b"k").orderBy("doc_id").collect()]
     assert got[:5] == got[5:] and len(set(got)) == 5
+
+
+def test_national_numbers_accounts_and_names_without_title():
+    def found(text):
+        return [(e[2], text[e[0] : e[1]]) for e in find_entities(text)]
+
+    for number in ("(555) 123-4567", "030 1234567", "555-123-4567", "01 23 45 67 89"):
+        assert found(f"Call {number} now") == [("phone", number)]
+    assert found("phone: 5551234") == [("phone", "5551234")]
+    assert found("on 01-02-2024 or 01/02/2024, 1000 2000, 0.5") == []
+    iban = "DE89 3704 0044 0532 0130 00"
+    assert found(f"to {iban} PAID") == [("iban", iban)]
+    new = surrogates.draw("iban", iban.replace(" ", ""), b"k", 0)
+    assert surrogates._iban_rest(new) == 1 and new != iban.replace(" ", "")
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", surrogates.dress(iban, "iban", new))
+    for number in ("123-45-6789", "AB 12 34 56 C", "12345678Z"):
+        assert found(f"is {number}.") == [("identity", number)]
+    assert found("Passport number: C01X00T47") == [("identity", "C01X00T47")]
+    for text in ("Frau Dr. Anna Miller", "Prof. Anna Miller", "Name: Anna Miller", '{"name": "Anna Miller"}', "Kind regards,\nAnna Miller\n"):
+        assert [w for _, w in found(text)] == ["Anna", "Miller"]
+    assert [w for _, w in found("Miss Miller")] == ["Miller"]

@@ -19,7 +19,7 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: Every ASCII character that is not a letter, for words made of letters alone.
 NON_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 #: Text bytes handled at a time; the arrays below need about 40 times as much.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _rng = np.random.default_rng(20_240_229)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+@lru_cache(4)
+def _power_table(base: int, n: int) -> np.ndarray:
     p = np.full(n, base, np.uint64)
     p[:1] = 1
     return np.cumprod(p, dtype=np.uint64)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; the table for one slice of text is kept."""
+    usual = 2 * SLICE_BYTES
+    return _power_table(base, usual)[:n] if n <= usual else _power_table.__wrapped__(base, n)
+
+
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of codes[start:end] for each span: equal spans, equal hashes."""
     sums = np.zeros(len(codes) + 1, np.uint64)
@@ -74,8 +82,12 @@ class Words:
         return at, span_hashes(self.hashes, at, at + n)
 
 
-def split_words(texts: pa.Array, separators: bytes = SPACES, lower: bool = False) -> Words:
-    """Split each text at the separator bytes; null counts as empty."""
+def split_words(texts: pa.Array, separators: bytes = SPACES, lower: bool = False, kinds: np.ndarray | None = None) -> Words:
+    """Split each text at the separator bytes; null counts as empty.
+
+    ``kinds`` may give each byte value a kind; words are then also parted between two
+    bytes of different kinds, but never beside a byte of kind 0.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -92,6 +104,10 @@ def split_words(texts: pa.Array, separators: bytes = SPACES, lower: bool = False
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
+    if kinds is not None:
+        kind = kinds[data]
+        parted = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0))
+        begins[parted + 1] = stops[parted] = True
     # A text's edges also bound words, as the buffer has nothing between two texts.
     edges = bounds[(bounds > 0) & (bounds < size)]
     begins[edges] = inside[edges]

@@ -12,7 +12,8 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     rows = clean + toxic + near + [(400, words(400, 20) + " " + item), (401, None), (402, ""), (None, words(5, 80)), (3, words(3, 80))]
     d = str(tmp_path)
     frame = lambda data, schema: spark.createDataFrame(data, schema)
-    frame([(i, t, "en", "s", 0) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{d}/documents.parquet")
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, _row string, _file int, _place int"
+    frame([(i, t, "en", "s", 0, "x", None, 7) for i, t in rows], schema).write.parquet(f"{d}/documents.parquet")
     frame([(i, 1, int(100 <= i < 200)) for i, _ in rows if i], "doc_id bigint, quality int, toxic int").write.parquet(f"{d}/labels.parquet")
     frame([(1, item)], "item_id bigint, text string").write.parquet(f"{d}/benchmark.parquet")
 

@@ -1,5 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
+A null text counts as empty.  Rows with a null or repeated id are documents of their own,
+further columns are kept as they are until packing, and an empty table stays empty.
+
 Each stage is a function of (spark, docs, data_dir).  Its result is written as
 Parquet under ``spark.checkpoint.dir`` and read again as the next stage's documents,
 so a lost executor never repeats an earlier stage.
@@ -26,7 +29,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Rows are told apart by their place in the files, as ids may repeat or be null.
     """
-    return numbered(docs, "*").join(dropped.select("_row"), "_row", "left_anti").select(docs.columns)
+    # Packed, so that a column of any name in ``docs`` stays apart from the number.
+    rows = numbered(docs, F.struct("*").alias("document"))
+    return rows.join(dropped.select("_row"), "_row", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

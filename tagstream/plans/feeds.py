@@ -24,7 +24,8 @@ from tagstream.sources.feed import (
 )
 from tagstream.sources.publish import as_records, publish
 from tagstream.sources.tables import CORPUS, SIGNED_TOPIC, TEXT_FEED, TWEET_FEED, read_table, table_path
-from tagstream.streaming.runner import ChangelogSink, run_append, run_stream
+from tagstream.streaming.ledger import OffsetLedger
+from tagstream.streaming.runner import ChangelogSink, PerTriggerSink, run_stream
 from tagstream.workspace import new_run_dir
 
 
@@ -52,9 +53,27 @@ def payload_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None =
 def distinct_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming removal of sink-written copies, appending each record once to a table."""
     run = run_dir or new_run_dir(spark, "distinct_records")
-    unique = drop_copies(all_records(spark, data_dir, stream=True))
-    run_append(unique, f"{run}/checkpoint", f"{run}/records")
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{run}/records")
+    records = PerTriggerSink(f"{run}/records")
+    run_stream(all_records(spark, data_dir, stream=True), f"{run}/checkpoint", OffsetLedger(f"{run}/seen").once_each(records), "append")
+    return records.all_batches(spark).select(*ENVELOPE_SCHEMA.fieldNames())
+
+
+def duplicate_free_ranges(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stored ledger of the offsets taken in: topic, partition, range_start, range_end, copies.
+
+    One row for each run of offsets without a gap; ``copies`` counts its rows beyond one
+    for each record.  The records themselves are appended once each, without their
+    payload, to the table ``records`` in ``run_dir``.  Called again with the same folder,
+    the job goes on where it stopped.
+    """
+    run = run_dir or new_run_dir(spark, "duplicate_free_ranges")
+    feed = stream_feed(spark, feed_path or table_path(data_dir, TEXT_FEED), max_files_per_trigger=max_files_per_trigger)
+    ledger, records = OffsetLedger(f"{run}/seen"), PerTriggerSink(f"{run}/records")
+    run_stream(feed.select(*RECORD_KEY, "timestamp"), f"{run}/checkpoint", ledger.once_each(records), "append")
+    length = F.col("range_end") - F.col("range_start") + 1
+    return ledger.ranges(spark).select("topic", "partition", "range_start", "range_end", (F.col("rows") - length).alias("copies"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +159,17 @@ SELECT topic, "partition", "offset", CASE WHEN value IS NULL THEN 'null_value' E
 FROM rec WHERE value IS NULL OR try(decode(value)) IS NULL
 """
 
+DUPLICATE_FREE_RANGES_SQL = """
+WITH offsets AS (
+    SELECT topic, "partition", "offset", count(*) AS n FROM text_feed GROUP BY ALL
+),
+runs AS (
+    SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM offsets
+)
+SELECT topic, "partition", min("offset"), max("offset"), (sum(n) - count(*))::BIGINT
+FROM runs GROUP BY topic, "partition", run
+"""
+
 DISTINCT_RECORDS_SQL = f"""
 WITH {_ALL}
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM rec

@@ -27,9 +27,10 @@ from tagstream.operators.counts import (
     windowed_token_counts,
     with_previous_window,
 )
-from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, read_feed, stream_feed
+from tagstream.sources.feed import RECORD_KEY, KafkaTopics, decoded_messages, distinct_records, read_feed, stream_feed
 from tagstream.sources.publish import as_records, publish
 from tagstream.sources.tables import PLAIN_TOPIC, TEXT_FEED, table_path
+from tagstream.streaming.ledger import OffsetLedger
 from tagstream.streaming.runner import (
     ChangelogSink,
     LeaderboardSink,
@@ -71,9 +72,12 @@ def topic_messages(
     else:
         feed = read_feed(spark, path, topic)
     msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
-    if marker is not None:
-        msgs = msgs.where(F.col("payload").contains(marker))
-    unique = distinct_records(msgs, horizon=lateness if stream else None, time_col="ts")
+    wanted = F.lit(True) if marker is None else F.col("payload").contains(marker)
+    if stream and lateness:
+        # All messages move the watermark.  Naming its column keeps the filter behind it.
+        unique = msgs.withWatermark("ts", lateness).where(wanted | F.col("ts").isNull()).dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    else:
+        unique = distinct_records(msgs.where(wanted), time_col="ts")
     return unique.select("ts", "payload")
 
 
@@ -192,18 +196,18 @@ def per_trigger_counts(
     """Counts of exactly the records each micro-batch received: batch_id, token, n.
 
     This is arrival-time counting: a record counts in the trigger that read
-    it, whatever its timestamp.  Copies of a record are still dropped across
-    triggers by the stream's deduplication state.
+    it, whatever its timestamp.  Copies of a record are dropped across triggers
+    by a ledger of the offsets taken in.
     """
     run = _run_dir(spark, job, run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True, feed_path=feed_path,
-                          max_files_per_trigger=max_files_per_trigger, marker=marker)
+    feed = stream_feed(spark, feed_path or table_path(data_dir, TEXT_FEED), topic, max_files_per_trigger)
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        return count_tokens(explode_tokens(batch, "payload", marker))
+        return count_tokens(explode_tokens(decoded_messages(batch), "payload", marker))
 
     sink = PerTriggerSink(f"{run}/batches", per_batch, preview=preview)
-    run_stream(msgs, f"{run}/checkpoint", sink, "append", until_caught_up=until_caught_up, every=every)
+    once_each = OffsetLedger(f"{run}/seen").once_each(sink)
+    run_stream(feed, f"{run}/checkpoint", once_each, "append", until_caught_up=until_caught_up, every=every)
     return sink.all_batches(spark).select(F.col("batch_id").cast("bigint"), "token", F.col("n").cast("bigint"))
 
 
@@ -520,10 +524,10 @@ def stream_messages(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC
     Output: topic, partition, offset, ts, payload.
     """
     run = _run_dir(spark, "stream_messages", run_dir)
-    feed = distinct_records(stream_feed(spark, table_path(data_dir, TEXT_FEED), topic))
-    msgs = decoded_messages(feed, keep=("topic", "partition", "offset", "timestamp"))
-    run_append(msgs, f"{run}/checkpoint", f"{run}/messages")
-    return spark.read.schema(msgs.schema).parquet(f"{run}/messages")
+    feed = stream_feed(spark, table_path(data_dir, TEXT_FEED), topic)
+    messages = PerTriggerSink(f"{run}/messages", lambda batch: decoded_messages(batch, keep=RECORD_KEY))
+    run_stream(feed, f"{run}/checkpoint", OffsetLedger(f"{run}/seen").once_each(messages), "append")
+    return messages.all_batches(spark).select(*RECORD_KEY, "ts", "payload")
 
 
 def preview_word_counts(
@@ -570,13 +574,13 @@ def approx_hashtag_heavy_hitters(
     from tagstream.operators.sketches import HeavyHitterSink
 
     run = _run_dir(spark, "approx_hashtag_heavy_hitters", run_dir)
-    msgs = topic_messages(spark, data_dir, topic, stream=True, marker=HASHTAG)
+    feed = stream_feed(spark, table_path(data_dir, TEXT_FEED), topic)
     sink = HeavyHitterSink(f"{run}/sketch", support, eps)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sink(count_tokens(explode_tokens(batch, "payload", HASHTAG)), batch_id)
+        sink(count_tokens(explode_tokens(decoded_messages(batch), "payload", HASHTAG)), batch_id)
 
-    run_stream(msgs, f"{run}/checkpoint", per_batch, "append")
+    run_stream(feed, f"{run}/checkpoint", OffsetLedger(f"{run}/seen").once_each(per_batch), "append")
     return sink.result(spark).select("token", F.col("n").cast("bigint"))
 
 

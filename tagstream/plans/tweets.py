@@ -15,6 +15,7 @@ from tagstream.operators.links import attention_scores
 from tagstream.operators.participation import hashtag_pairs, hashtag_summary_aggs, participation, person_pairs
 from tagstream.sources.feed import KafkaTopics, distinct_records, read_feed, stream_feed
 from tagstream.sources.tables import TWEET_FEED, TWEET_TOPIC, table_path
+from tagstream.streaming.ledger import OffsetLedger
 from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, PerTriggerSink, run_stream
 from tagstream.workspace import new_run_dir
 
@@ -191,12 +192,12 @@ def tweet_entities(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     never duplicates rows.  Returns the statuses table.
     """
     run = run_dir or new_run_dir(spark, "tweet_entities")
-    parsed = tw.parse_tweets(tweet_records(spark, data_dir, stream=True))
+    feed = stream_feed(spark, table_path(data_dir, TWEET_FEED), TWEET_TOPIC)
     entities = PerTriggerSink(f"{run}/statuses")
     rejects = PerTriggerSink(f"{run}/rejects")
 
-    def write_both(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write_both(records: DataFrame, batch_id: int) -> None:
+        batch = tw.parse_tweets(records).persist()
         try:
             marked = batch.withColumn("reason", tw.reject_reason())
             entities(
@@ -212,7 +213,7 @@ def tweet_entities(spark: SparkSession, data_dir: str, run_dir: str | None = Non
         finally:
             batch.unpersist()
 
-    run_stream(parsed, f"{run}/checkpoint", write_both, "append")
+    run_stream(feed, f"{run}/checkpoint", OffsetLedger(f"{run}/seen").once_each(write_both), "append")
     return spark.read.parquet(f"{run}/statuses").drop("batch_id")
 
 

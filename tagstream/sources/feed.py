@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,22 @@ def stream_feed(
     return df
 
 
+def heartbeats(spark: SparkSession, path: str) -> DataFrame:
+    """Stream of the records that ``beat`` writes to ``path``; they have a time and nothing else.
+
+    Joined to a quiet topic they move its watermark on, so that waiting times end.  A
+    micro-batch takes in one at a time, as it still works with the watermark before it.
+    """
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", "36500d").option("maxFilesPerTrigger", 1)
+    return reader.parquet(path)
+
+
+def beat(spark: SparkSession, path: str, time: datetime) -> None:
+    """Add a record with the timestamp ``time`` to the heartbeats under ``path``."""
+    rows = [(None, None, None, None, None, time, None)]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def distinct_records(df: DataFrame, horizon: str | None = None, time_col: str = "timestamp") -> DataFrame:
     """Keep one row per (topic, partition, offset).
 

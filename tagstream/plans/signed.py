@@ -7,14 +7,16 @@ surrounding spaces, so 'ORLA' is Orla and ' Orla' is somebody else.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import HASHTAG, author_of, body_of, same_author, space_count
 from tagstream.operators.counts import count_tokens, explode_tokens, top_k_per_group, windowed_token_counts
-from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, read_feed, stream_feed
+from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, heartbeats, read_feed, stream_feed
 from tagstream.sources.tables import SIGNED_TOPIC, TEXT_FEED, roster_names, table_path
-from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_stream
+from tagstream.streaming.runner import ChangelogSink, LeaderboardSink, run_append, run_stream, run_to_end
 from tagstream.workspace import new_run_dir
 
 
@@ -254,6 +256,44 @@ def author_messages(spark: SparkSession, data_dir: str, user: str = "orla", topi
     )
 
 
+def quiet_author_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    silence: timedelta = timedelta(minutes=5),
+    lateness: timedelta = timedelta(hours=2),
+    run_dir: str | None = None,
+    finish: bool = True,
+) -> DataFrame:
+    """One alert whenever an author falls silent: author (lower-cased), last_ts, alert_ts.
+
+    A session holds an author's messages with no more than ``silence`` between two of
+    them.  Once the watermark, ``lateness`` behind the newest message, has passed a
+    session's end, its alert is appended to a table and its state is dropped.  Copies of
+    a record change no session, so none has to be removed.
+
+    With ``finish`` the input is taken to be complete, and sessions that ended before its
+    newest message are closed, to the millisecond; otherwise call again with the same
+    ``run_dir`` as messages arrive.
+    """
+    run = run_dir or new_run_dir(spark, "quiet_author_alerts")
+    messages = _signed_copies(_signed_feed(spark, data_dir, SIGNED_TOPIC, stream=True)).select("ts", F.lower("author").alias("author"))
+    beats = heartbeats(spark, f"{run}/clock").select(F.col("timestamp").alias("ts"), F.lit(None).cast("string").alias("author"))
+    timed = messages.unionByName(beats).withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
+    # A session takes in what comes before its gap is over, hence the microsecond.
+    gap = f"{int(silence.total_seconds())} seconds 1 microsecond"
+    sessions = (
+        timed.where(F.col("author").isNotNull() | F.col("ts").isNull())
+        .groupBy("author", F.session_window("ts", gap))
+        .agg(F.max("ts").alias("last_ts"))
+        .select("author", "last_ts", (F.col("last_ts") + F.lit(silence)).alias("alert_ts"))
+    )
+    if finish:
+        run_to_end(sessions, run, lateness)
+    else:
+        run_append(sessions, f"{run}/checkpoint", f"{run}/results")
+    return spark.read.schema(sessions.schema).parquet(f"{run}/results")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SIGNED = """
@@ -360,3 +400,12 @@ WITH {_SIGNED}
 SELECT "partition", "offset", ts, author, body FROM sig WHERE lower(author) = 'orla'
 """
 
+
+QUIET_AUTHOR_ALERTS_SQL = f"""
+WITH {_SIGNED},
+wrote AS (SELECT DISTINCT lower(author) AS author, ts FROM sig),
+later AS (
+    SELECT *, coalesce(lead(ts) OVER (PARTITION BY author ORDER BY ts), max(ts) OVER ()) AS after FROM wrote
+)
+SELECT author, ts, ts + INTERVAL 5 MINUTE FROM later WHERE after > ts + INTERVAL 5 MINUTE
+"""

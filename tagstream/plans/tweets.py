@@ -154,6 +154,41 @@ def hashtag_reach_approx(spark: SparkSession, data_dir: str, lg_k: int = 14, run
     return sink.current(spark).select("hashtag", "uses", "people_estimate")
 
 
+def hashtag_people_rollup(spark: SparkSession, data_dir: str, lg_k: int = 14, run_dir: str | None = None) -> DataFrame:
+    """Estimated distinct people by minute, hour, hashtag and topic: level, hashtag, window_start, people_estimate.
+
+    Each trigger stores one sketch of bounded size for every hashtag and minute it saw.
+    Sketches merge, so all levels come from the stored ones without another look at the
+    topic, and a person counted twice, in a copy or another trigger, changes nothing.
+    """
+    run = run_dir or new_run_dir(spark, "hashtag_people_rollup")
+
+    def sketches(batch: DataFrame) -> DataFrame:
+        usable = tw.parse_tweets(batch, keep=()).where(tw.usable())
+        uses = usable.select("ts", tw.people().alias("people"), F.explode(F.array_distinct(tw.ascii_hashtags())).alias("hashtag"))
+        minute = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 60) * 60)
+        people = uses.select("hashtag", minute.alias("minute"), F.explode("people").alias("person"))
+        return people.groupBy("hashtag", "minute").agg(F.hll_sketch_agg("person", lg_k).alias("people"))
+
+    sink = PerTriggerSink(f"{run}/sketches", sketches)
+    run_stream(stream_feed(spark, table_path(data_dir, TWEET_FEED), TWEET_TOPIC), f"{run}/checkpoint", sink, "append")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("minute") / 3600) * 3600)
+    groups = [("minute", F.col("hashtag"), F.col("minute")), ("hour", F.col("hashtag"), hour), ("hashtag", F.col("hashtag"), None), ("topic", None, None)]
+    levels = F.array(
+        *(
+            F.struct(
+                F.lit(level).alias("level"),
+                (F.lit(None).cast("string") if tag is None else tag).alias("hashtag"),
+                (F.lit(None).cast("timestamp") if start is None else start).alias("window_start"),
+            )
+            for level, tag, start in groups
+        )
+    )
+    grouped = sink.all_batches(spark).select(F.explode(levels).alias("group"), "people").groupBy("group.level", "group.hashtag", "group.window_start")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("people"))
+    return grouped.agg(F.greatest(estimate, F.lit(1)).cast("bigint").alias("people_estimate"))
+
+
 def hashtag_people_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct people and authors per hashtag, without returning the people."""
     rows = participation(statuses(spark, data_dir), keep=())
@@ -640,3 +675,17 @@ SELECT author, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGIN
 FROM s GROUP BY author, sid
 """
 
+
+# Exact people of the groups whose numbers hashtag_people_rollup estimates.
+HASHTAG_PEOPLE_LEVELS_SQL = f"""
+WITH {_PARSED},
+uses AS (SELECT ts, people, unnest(hashtags) AS hashtag FROM usable),
+each AS (SELECT hashtag, epoch_us(ts) // 60000000 AS minute, unnest(people) AS person FROM uses)
+SELECT 'minute', hashtag, to_timestamp(minute * 60), count(DISTINCT person) FROM each GROUP BY hashtag, minute
+UNION ALL
+SELECT 'hour', hashtag, to_timestamp(minute // 60 * 3600), count(DISTINCT person) FROM each GROUP BY hashtag, minute // 60
+UNION ALL
+SELECT 'hashtag', hashtag, NULL, count(DISTINCT person) FROM each GROUP BY hashtag
+UNION ALL
+SELECT 'topic', NULL, NULL, count(DISTINCT person) FROM each HAVING count(*) > 0
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,7 +144,9 @@ def heartbeats(spark: SparkSession, path: str) -> DataFrame:
 
     Joined to a quiet topic they move its watermark on, so that waiting times end.  A
     micro-batch takes in one at a time, as it still works with the watermark before it.
+    The stream starts with a heartbeat of 1970.
     """
+    beat(spark, path, datetime(1970, 1, 1, tzinfo=timezone.utc))
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", "36500d").option("maxFilesPerTrigger", 1)
     return reader.parquet(path)
 

@@ -21,7 +21,7 @@ call with the same folder resumes where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tagstream.operators.counts import count_order
+from tagstream.sources.feed import beat
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -306,6 +307,21 @@ def run_stream(
     return query
 
 
+def run_to_end(df: DataFrame, run: str, after: timedelta) -> None:
+    """Append ``df`` to the table ``results`` under ``run``, and let all its waiting times end.
+
+    ``df`` takes in the heartbeats under ``clock`` in that folder.  Once everything is
+    read they move its clock ``after`` past the newest record.
+    """
+    spark, clock = df.sparkSession, f"{run}/clock"
+    query = run_append(df, f"{run}/checkpoint", f"{run}/results")
+    newest = [p["eventTime"]["max"] for p in query.recentProgress if "max" in p["eventTime"]]
+    if newest:
+        for _ in range(2):  # the first sets the watermark, by which the next batch goes
+            beat(spark, clock, datetime.fromisoformat(max(newest)) + after)
+        run_append(df, f"{run}/checkpoint", f"{run}/results")
+
+
 def run_append(
     df: DataFrame,
     checkpoint: str,

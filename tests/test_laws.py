@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.text import tokens
 from tagstream.plans import corpus, feeds, topic_counts, tweets
 from tagstream.plans.topic_counts import topic_messages
+from tests.support import as_multiset, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
@@ -67,6 +68,14 @@ def test_reach_within_five_percent(spark, data_dir):
         assert r["people_estimate"] >= 1 and abs(r["people_estimate"] - exact[r["hashtag"]]) <= 0.05 * exact[r["hashtag"]]
 
 
+def test_people_of_every_level_within_five_percent(spark, data_dir):
+    exact = {r[:3]: r[3] for r in as_multiset(duck_rows(tweets.HASHTAG_PEOPLE_LEVELS_SQL, data_dir))}
+    got = {r[:3]: r[3] for r in as_multiset(spark_rows(tweets.hashtag_people_rollup(spark, data_dir)))}
+    assert got.keys() == exact.keys()
+    for group, people in exact.items():
+        assert abs(got[group] - people) <= max(1, 0.05 * people)
+
+
 def test_payload_quantiles_rank_error(spark, data_dir):
     replay = feeds.all_records(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
     lengths = {}

@@ -58,6 +58,21 @@ def test_statuses_are_reported_once_their_time_is_over(spark, tmp_path):
     assert job() == {1: 0, 2: 1}
 
 
+def test_notices_take_stored_texts_with_them(spark, tmp_path):
+    d, run = str(tmp_path / "data"), str(tmp_path / "run")
+    post = lambda number, text: json.dumps({"id": number, "text": text})
+    notice = lambda number: json.dumps({"delete": {"status": {"id": number}}})
+    job = lambda: {r["id"]: json.loads(r["value"])["text"] for r in reposts.statuses_after_deletes(spark, d, run_dir=run).collect()}
+    texts = lambda: {json.loads(r[0])["text"] for r in spark.read.parquet(f"{run}/statuses").select("value").dropna().collect()}
+    write_feed(spark, f"{d}/tweet_feed.parquet", "tweets", [(0, post(1, "a")), (1, post(2, "b")), (5, post(1, "again"))])
+    write_feed(spark, f"{d}/repost_feed.parquet", "reposts", [(0, post(3, "c")), (2, notice(4))])
+    assert job() == {1: "a", 2: "b", 3: "c"}
+    write_feed(spark, f"{d}/tweet_feed.parquet", "tweets", [(9, notice(1)), (9, post(4, "late")), (9, post(5, "e"))], 10)
+    assert job() == {2: "b", 3: "c", 5: "e"} and texts() == {"b", "c", "e"}
+    write_feed(spark, f"{d}/repost_feed.parquet", "reposts", [(10, notice(3)), (10, notice(2)), (10, notice(5))], 10)
+    assert job() == {} and texts() == set()
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_alert_for_each_silence(spark, tmp_path, files):
     # Ann pauses for exactly five minutes, then for longer; Bob's last message is recent.

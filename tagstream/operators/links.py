@@ -47,6 +47,40 @@ def chain_ends(links: DataFrame, folder: str) -> DataFrame:
     return ends.where("done").select("id", "end", "steps")
 
 
+def triangle_counts(edges: DataFrame, folder: str) -> DataFrame:
+    """How closely knit each name's neighbours are: name, neighbours, triangles, clustering.
+
+    ``edges`` holds pairs (author, mentioned) in any direction, repeats and all; a name
+    paired with itself alone has no neighbours.  ``clustering`` is the share of a name's
+    pairs of neighbours that are neighbours too, null for fewer than two.
+
+    Each link points to the end with more neighbours.  A name then has few links that
+    start from it, at most the square root of twice their number, however popular it is,
+    and each triangle is found once, from the end that two of its links start from.
+    """
+    pair = F.array_sort(F.array("author", "mentioned"))
+    links = edges.where("author <> mentioned").select(pair[0].alias("a"), pair[1].alias("b")).distinct()
+    links = _stored(links, f"{folder}/links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("name"))
+    degrees = _stored(ends.groupBy("name").agg(F.count(F.lit(1)).alias("neighbours")), f"{folder}/degrees")
+
+    def rank(end: str) -> DataFrame:
+        return degrees.select(F.col("name").alias(end), F.struct("neighbours", "name").alias(f"rank_{end}"))
+
+    ranked = links.join(rank("a"), "a").join(rank("b"), "b")
+    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
+    directed = _stored(ranked.select(low.alias("low"), high.alias("high")), f"{folder}/directed")
+    left = directed.select("low", F.col("high").alias("mid"))
+    corners = left.join(directed, "low").where("mid < high")
+    closing = directed.select(F.col("low").alias("mid"), "high")
+    found = corners.join(closing, ["mid", "high"]).select(F.explode(F.array("low.name", "mid.name", "high.name")).alias("name"))
+    triangles = found.groupBy("name").agg(F.count(F.lit(1)).alias("triangles"))
+    names = edges.select(F.explode(F.array("author", "mentioned")).alias("name")).distinct()
+    counted = names.join(degrees, "name", "left").join(triangles, "name", "left").na.fill(0, ["neighbours", "triangles"])
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counted.select("name", "neighbours", "triangles", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).alias("clustering"))
+
+
 def attention_scores(edges: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
     """Score names by the attention they draw: name, score; scores sum to 1.
 

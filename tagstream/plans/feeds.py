@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.operators.archive_diff import record_differences
 from tagstream.operators.feed_health import late_records as find_late
 from tagstream.operators.feed_health import offset_gaps as find_gaps
 from tagstream.operators.feed_health import volume_per_window
 from tagstream.sources.feed import (
     ENVELOPE_SCHEMA,
     RECORD_KEY,
+    KafkaTopics,
     distinct_records as drop_copies,
     payload_failures,
     read_feed,
@@ -76,6 +78,12 @@ def duplicate_free_ranges(
     return ledger.ranges(spark).select("topic", "partition", "range_start", "range_end", (F.col("rows") - length).alias("copies"))
 
 
+def archive_differences(spark: SparkSession, original: str | KafkaTopics, copy: str | KafkaTopics, run_dir: str | None = None) -> DataFrame:
+    """Records that a copied archive lacks, adds or has changed: topic, partition, offset, difference."""
+    run = run_dir or new_run_dir(spark, "archive_differences")
+    return record_differences(read_feed(spark, original), read_feed(spark, copy), run)
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset runs inside each topic partition."""
     return find_gaps(all_records(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import tweets as tw
 from tagstream.operators.counts import top_k, top_k_per_group
-from tagstream.operators.links import attention_scores
+from tagstream.operators.links import attention_scores, triangle_counts
 from tagstream.operators.participation import hashtag_pairs, hashtag_summary_aggs, participation, person_pairs
 from tagstream.sources.feed import KafkaTopics, distinct_records, read_feed, stream_feed
 from tagstream.sources.tables import TWEET_FEED, TWEET_TOPIC, table_path
@@ -292,6 +292,13 @@ def mention_influence(spark: SparkSession, data_dir: str, damping: float = 0.85,
     return attention_scores(spark.read.parquet(f"{run}/mentions"), f"{run}/scores", damping)
 
 
+def mention_triangles(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """For each screen name, how many of the names it is tied to by mentions are tied to each other."""
+    run = run_dir or new_run_dir(spark, "mention_triangles")
+    mention_graph(spark, data_dir).write.mode("overwrite").parquet(f"{run}/mentions")
+    return triangle_counts(spark.read.parquet(f"{run}/mentions"), f"{run}/triangles")
+
+
 def statuses_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status records, distinct ids and first/last record time per screen name."""
     parsed = parsed_copies(spark, data_dir)
@@ -689,3 +696,19 @@ SELECT 'hashtag', hashtag, NULL, count(DISTINCT person) FROM each GROUP BY hasht
 UNION ALL
 SELECT 'topic', NULL, NULL, count(DISTINCT person) FROM each HAVING count(*) > 0
 """
+
+MENTION_TRIANGLES_SQL = f"""
+WITH g AS ({MENTION_GRAPH_SQL}),
+both_ways AS (
+    SELECT author AS a, mentioned AS b FROM g WHERE author <> mentioned UNION SELECT mentioned, author FROM g WHERE author <> mentioned
+),
+names AS (SELECT author AS name FROM g UNION SELECT mentioned FROM g),
+near AS (SELECT a AS name, count(*) AS neighbours FROM both_ways GROUP BY a),
+tri AS (
+    SELECT x.a AS name, count(*) AS triangles
+    FROM both_ways x JOIN both_ways y ON x.a = y.a AND x.b < y.b JOIN both_ways z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT name, coalesce(neighbours, 0), coalesce(triangles, 0),
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END
+FROM names LEFT JOIN near USING (name) LEFT JOIN tri USING (name)
+"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tagstream.operators.links import attention_scores, chain_ends
+from tagstream.operators.links import attention_scores, chain_ends, triangle_counts
 from tagstream.plans import boards, signed, topic_counts, tweets
 
 
@@ -59,3 +59,12 @@ def test_live_boards_equal_the_single_boards(spark, data_root, capsys):
     }
     assert got == sorted((name, *r) for name, board in single.items() for r in board.collect())
     assert "UTC\nhashtags\n  (1, " in capsys.readouterr().out
+
+
+def test_triangles_of_a_small_graph(spark, tmp_path):
+    # a, b, c, d all know each other; e knows only a; f mentions itself alone.
+    rows = [("a", "b"), ("b", "a"), ("c", "a"), ("a", "d"), ("b", "c"), ("d", "b"), ("c", "d"), ("c", "d"), ("e", "a"), ("f", "f")]
+    edges = spark.createDataFrame(rows, "author string, mentioned string")
+    got = {tuple(r) for r in triangle_counts(edges, str(tmp_path / "some")).collect()}
+    assert got == {("a", 4, 3, 0.5), ("b", 3, 3, 1.0), ("c", 3, 3, 1.0), ("d", 3, 3, 1.0), ("e", 1, 0, None), ("f", 0, 0, None)}
+    assert triangle_counts(edges.limit(0), str(tmp_path / "none")).collect() == []

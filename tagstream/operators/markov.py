@@ -81,6 +81,40 @@ def with_probability(counts: DataFrame) -> DataFrame:
     )
 
 
+def smoothed_probabilities(counts: DataFrame, wanted: DataFrame, discount: float = 0.75) -> DataFrame:
+    """Probability of each transition in ``wanted`` (word1, word2, next), known to the chain or not.
+
+    Interpolated smoothing after Kneser and Ney, *Improved Backing-off for M-gram Language
+    Modeling*, 1995.  Each known transition gives up ``discount`` of its count, and what a
+    context saves goes to all words by a shorter context.  There a word counts by the
+    different words it has followed, not by how often.  In every context the known words
+    and one unknown word sum to 1.  ``counts`` is a transition table with column n.
+
+    Hot contexts are summed in each task first; ``wanted`` should hold each transition once.
+    """
+    pairs = counts.groupBy("word2", "next").agg(F.count(F.lit(1)).alias("c2"))
+    words = pairs.groupBy("next").agg(F.count(F.lit(1)).alias("c1"))
+    all_words = words.agg(F.coalesce(F.sum("c1"), F.lit(0)).alias("t1"), F.count(F.lit(1)).alias("k1"))
+    t1, k1 = all_words.first()  # two numbers
+    after_two = counts.groupBy("word1", "word2").agg(F.sum("n").alias("t3"), F.count(F.lit(1)).alias("k3"))
+    after_one = pairs.groupBy("word2").agg(F.sum("c2").alias("t2"), F.count(F.lit(1)).alias("k2"))
+    found = (
+        wanted.join(counts.select("word1", "word2", "next", F.col("n").alias("c3")), ["word1", "word2", "next"], "left")
+        .join(after_two, ["word1", "word2"], "left")
+        .join(pairs, ["word2", "next"], "left")
+        .join(after_one, "word2", "left")
+        .join(words, "next", "left")
+    )
+
+    def mixed(count: str, total: Column, kinds: Column, shorter: Column) -> Column:
+        own = F.greatest(F.coalesce(F.col(count), F.lit(0)) - F.lit(discount), F.lit(0.0))
+        return F.when(total > 0, (own + discount * kinds * shorter) / total).otherwise(shorter)
+
+    any_word = mixed("c1", F.lit(t1), F.lit(k1), F.lit(1 / (k1 + 1)))
+    by_one = mixed("c2", F.col("t2"), F.col("k2"), any_word)
+    return found.select("word1", "word2", "next", mixed("c3", F.col("t3"), F.col("k3"), by_one).alias("probability"))
+
+
 def merge_counts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Sum two transition count tables by transition."""
     return (

@@ -13,6 +13,7 @@ from tagstream.operators.markov import (
     merge_counts,
     sample_walks,
     sampling_index,
+    smoothed_probabilities,
     transition_counts,
     with_probability,
 )
@@ -61,6 +62,24 @@ def message_chain_scores(spark: SparkSession, data_dir: str, topic: str = PLAIN_
     )
 
 
+def smoothed_chain_scores(spark: SparkSession, data_dir: str, topic: str = PLAIN_TOPIC, run_dir: str | None = None) -> DataFrame:
+    """Score every message with words under the corpus chain: partition, offset, transitions, log_probability.
+
+    Transitions that the corpus lacks get a probability from shorter contexts, so all
+    messages have a finite score and can be compared.
+    """
+    run = run_dir or new_run_dir(spark, "smoothed_chain_scores")
+    model = markov_transitions(spark, data_dir, run)
+    msgs = decoded_messages(read_feed(spark, table_path(data_dir, TEXT_FEED), topic), ("topic", "partition", "offset", "timestamp"))
+    steps = explode_transitions(distinct_records(msgs, time_col="ts"), "payload", ("partition", "offset"))
+    wanted = steps.select("word1", "word2", "next").distinct()
+    smoothed_probabilities(model, wanted).write.mode("overwrite").parquet(f"{run}/probabilities")
+    scored = steps.join(spark.read.parquet(f"{run}/probabilities"), ["word1", "word2", "next"])
+    return scored.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("transitions"), F.sum(F.ln("probability")).alias("log_probability")
+    )
+
+
 class TransitionStore:
     """A stored transition table that new corpus lines can be folded into.
 
@@ -251,3 +270,34 @@ steps AS (
 SELECT "partition", "offset", count(*), count(probability), sum(ln(probability))
 FROM steps LEFT JOIN model USING (word1, word2, "next") GROUP BY ALL
 """
+
+SMOOTHED_CHAIN_SCORES_SQL = rf"""
+WITH model AS ({MARKOV_TRANSITIONS_SQL}),
+rec AS (
+    SELECT "partition", "offset", regexp_extract_all(try(decode(value)), '[^ \t\n\r\f\x0B]+') AS words
+    FROM text_feed WHERE topic = 'chatter'
+    QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1
+),
+pads AS (SELECT "partition", "offset", ['', ''] || words || [''] AS pad, len(words) AS m FROM rec WHERE len(words) > 0),
+steps AS (
+    SELECT "partition", "offset", pad[i + 1] AS a, pad[i + 2] AS b, pad[i + 3] AS w FROM pads, range(0, m + 1) AS r(i)
+),
+m1 AS (SELECT "next" AS w, count(DISTINCT word2) AS c FROM model GROUP BY 1),
+m2 AS (SELECT word2 AS b, "next" AS w, count(DISTINCT word1) AS c FROM model GROUP BY 1, 2),
+t1 AS (SELECT sum(c) AS t, count(*) AS k FROM m1),
+t2 AS (SELECT b, sum(c) AS t, count(*) AS k FROM m2 GROUP BY b),
+t3 AS (SELECT word1 AS a, word2 AS b, sum(n) AS t, count(*) AS k FROM model GROUP BY 1, 2),
+p1 AS (
+    SELECT s.*, (greatest(coalesce(m1.c, 0) - 0.75::DOUBLE, 0) + 0.75::DOUBLE * t1.k / (t1.k + 1)) / t1.t AS p
+    FROM steps s LEFT JOIN m1 USING (w), t1
+),
+p2 AS (
+    SELECT p1.* EXCLUDE (p), CASE WHEN t2.t IS NULL THEN p ELSE (greatest(coalesce(m2.c, 0) - 0.75::DOUBLE, 0) + 0.75::DOUBLE * t2.k * p) / t2.t END AS p
+    FROM p1 LEFT JOIN m2 USING (b, w) LEFT JOIN t2 USING (b)
+),
+p3 AS (
+    SELECT p2.* EXCLUDE (p), CASE WHEN t3.t IS NULL THEN p ELSE (greatest(coalesce(m.n, 0) - 0.75::DOUBLE, 0) + 0.75::DOUBLE * t3.k * p) / t3.t END AS p
+    FROM p2 LEFT JOIN model m ON m.word1 = a AND m.word2 = b AND m."next" = w LEFT JOIN t3 USING (a, b)
+)
+SELECT "partition", "offset", count(*), sum(ln(p)) FROM p3 GROUP BY ALL
+"""

@@ -72,6 +72,16 @@ def test_long_items_with_all_edits_allowed():
         assert [(t, e <= k) for t, _, _, e in search([item], docs)] == [(t, True) for t in range(4)]
 
 
+def test_recall_with_as_many_edits_as_allowed():
+    rng = random.Random(9)
+    word = lambda: "w" + str(rng.randrange(3000))
+    for size in (10, 19, 27, 28, 55, 120):
+        items = [[word() for _ in range(size)] for _ in range(200)]
+        docs = [[word() for _ in range(30)] + edited(item, size // 5, rng) + [word() for _ in range(30)] for item in items]
+        found = {(t, i) for t, i, _, _ in search(items, docs)}
+        assert sum((i, i) in found for i in range(200)) >= 198
+
+
 def test_short_items_and_scripts_without_spaces():
     items = [["Who", "wrote", "Faust?"], ["水の沸点は何度ですか。"], ["yes"]]
     docs = [["so", "who", "wrote", "Faust", "then"], ["who", "really", "wrote", "Faust"], ["問題:水の沸点は何℃ですか?答え"], ["水の味"]]

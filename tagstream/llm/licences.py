@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or from the nearest folder above.
 
-A notice is compared with known wordings by the cosine of TF-IDF vectors.  A file
-without one inherits from the licence file in its own folder or the nearest above.
+Notices, headers and whole licence texts are compared with known wordings by the cosine
+of TF-IDF vectors.  A file without any inherits from the licence file in its own folder or
+the nearest above.
 """
 
 from __future__ import annotations
@@ -9,71 +10,83 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tagstream.llm.wordings import WORDINGS
 from tagstream.workspace import ensure_checkpoint_dir
 
-#: Known licences and typical wordings of their notices.
-WORDINGS = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
 NOTICE = r"(?i)licen[cs]e|copyright|permission is hereby granted|redistribution and use"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 LEAST_COSINE = 0.6
-_TERMS = r"[a-z0-9]+(?:\.[0-9]+)*"
-
-
-def _weights() -> tuple[list[tuple[int, str, float]], dict[str, float], float]:
-    """Unit vectors of the wordings, the weight of each term, and that of any other term."""
-    terms = [Counter(re.findall(_TERMS, text.lower())) for _, text in WORDINGS]
-    n = Counter(t for c in terms for t in c)
-    rare = math.log(1 + len(terms)) + 1
-    weight = {t: rare - math.log(1 + c) for t, c in n.items()}
-    vectors = []
-    for i, own in enumerate(terms):
-        size = math.sqrt(sum((c * weight[t]) ** 2 for t, c in own.items()))
-        vectors += [(i, t, c * weight[t] / size) for t, c in own.items()]
-    return vectors, weight, rare
-
-
-def match_notices(notices: DataFrame) -> DataFrame:
-    """Closest wording of each notice: _row, licence and score, for scores high enough.
-
-    ``notices`` has columns _row and _notice (an array of lines).  Each line is
-    compared on its own, and the best counts.
-    """
-    spark = notices.sparkSession
-    vectors, weight, rare = _weights()
-    wordings = spark.createDataFrame([(i, t, w, weight[t]) for i, t, w in vectors], "_wording int, _term string, _known double, _weight double")
-    terms = (
-        notices.select("_row", F.posexplode("_notice").alias("_line", "_words"))
-        .select("_row", "_line", F.explode(F.regexp_extract_all(F.lower("_words"), F.lit(_TERMS), F.lit(0))).alias("_term"))
-        .groupBy("_row", "_line", "_term").agg(F.count("*").alias("_n"))
-    )
-    known = wordings.groupBy("_term").agg(F.first("_weight").alias("_weight"), F.collect_list(F.struct("_wording", "_known")).alias("_in"))
-    weighed = terms.join(F.broadcast(known), "_term", "left").withColumn("_value", F.col("_n") * F.coalesce("_weight", F.lit(rare)))
-
-    def share_of(wording: int):
-        return F.coalesce(F.get(F.filter("_in", lambda e: e["_wording"] == wording), F.lit(0))["_known"], F.lit(0.0))
-
-    sizes = weighed.groupBy("_row", "_line").agg(
-        F.sqrt(F.sum(F.col("_value") * F.col("_value"))).alias("_size"),
-        # One sum for each wording, in the same pass as the length of the vector.
-        *(F.sum(F.col("_value") * share_of(i)).alias(f"_dot{i}") for i in range(len(WORDINGS))),
-    )
-    best = F.greatest(*(F.struct((F.col(f"_dot{i}") / F.col("_size")).alias("score"), F.lit(name).alias("licence")) for i, (name, _) in enumerate(WORDINGS)))
-    return sizes.groupBy("_row").agg(F.max(best).alias("_best")).where(F.col("_best.score") >= LEAST_COSINE).select("_row", "_best.licence", "_best.score")
+#: From here on a part is taken for the wording itself, and longer ones tell more.
+SAME_WORDING = 0.85
+#: Characters of a paragraph or text beyond which it is no wording, only its parts may be.
+LONGEST = 2 * max(len(text) for _, text in WORDINGS)
+#: Lines without a letter or digit, comment signs or not, part paragraphs.
+_BETWEEN = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+_TERMS = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+
+
+class Wordings:
+    """The known wordings as unit vectors, by term."""
+
+    def __init__(self) -> None:
+        texts = [Counter(_TERMS.findall(text.lower())) for _, text in WORDINGS]
+        uses = Counter(t for terms in texts for t in terms)
+        self.rare = math.log(1 + len(texts)) + 1
+        self.weight = {t: self.rare - math.log(1 + n) for t, n in uses.items()}
+        self.vectors = {t: np.zeros(len(texts)) for t in uses}
+        for i, terms in enumerate(texts):
+            size = math.hypot(*(n * self.weight[t] for t, n in terms.items()))
+            for t, n in terms.items():
+                self.vectors[t][i] = n * self.weight[t] / size
+
+    def closest(self, text: str) -> tuple[float, str]:
+        """Cosine and licence of the wording closest to ``text``."""
+        square, cosines = 0.0, np.zeros(len(WORDINGS))
+        for term, n in Counter(_TERMS.findall(text.lower())).items():
+            value = n * self.weight.get(term, self.rare)
+            square += value * value
+            if term in self.vectors:
+                cosines += value * self.vectors[term]
+        best = int(np.argmax(cosines))
+        return float(cosines[best]) / math.sqrt(square or 1.0), WORDINGS[best][0]
+
+    def licence(self, parts: list[str]) -> tuple[str | None, float | None]:
+        """Licence and cosine of the longest part that has a known wording, or else of the closest part."""
+        best = (0.0, None)
+        for part in sorted(set(parts), key=lambda p: (-len(p), p)):
+            found = self.closest(part)
+            if found[0] >= SAME_WORDING:
+                return found[1], found[0]
+            best = max(best, found, key=lambda f: f[0])
+        return (best[1], best[0]) if best[0] >= LEAST_COSINE else (None, None)
+
+
+def own_licences(files: DataFrame) -> DataFrame:
+    """Licence that each file states itself: doc_id, path, licence and score, null if none."""
+    lines, paragraphs = F.split("text", "\n"), F.filter(F.split("text", _BETWEEN), lambda p: F.length(p) <= LONGEST)
+    whole = F.when(F.length("text") <= LONGEST, F.array("text")).otherwise(F.array().cast("array<string>"))
+    parts = F.filter(F.concat(lines, paragraphs, whole), lambda part: part.rlike(NOTICE))
+    rows = files.select("doc_id", "path", F.when(F.col("text").rlike(NOTICE), parts).alias("parts"))
+    schema = T.StructType([*files.select("doc_id", "path").schema, T.StructField("licence", T.StringType()), T.StructField("score", T.DoubleType())])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wordings = Wordings()
+        for batch in batches:
+            found = [wordings.licence(parts.as_py() or []) for parts in batch.column("parts")]
+            columns = [pa.array(column, arrow.field(name).type) for name, column in (("licence", [f[0] for f in found]), ("score", [f[1] for f in found]))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("path"), *columns], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def file_licences(files: DataFrame) -> DataFrame:
@@ -81,16 +94,13 @@ def file_licences(files: DataFrame) -> DataFrame:
 
     ``files`` has columns doc_id, path and text.  inherited_from is the folder whose
     licence file applies, null for a file's own notice.  licence is null where neither
-    is known.  Null texts count as empty, and a null path has no folder.  If a folder
-    has several licence files, the closest match counts.  An empty table gives an empty
-    result, and other columns are ignored.
+    is known.  Null texts count as empty, and a null path has no folder.  Null and repeated
+    ids are files of their own.  If a folder has several licence files, the closest match
+    counts.  An empty table gives an empty result, and other columns are ignored.
     """
     ensure_checkpoint_dir(files.sparkSession)
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    rows = files.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "path", folder.alias("_folder"), "text")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    notices = rows.where(F.col("text").rlike(NOTICE)).select("_row", lines.alias("_notice"))
-    own = rows.drop("text").join(match_notices(notices), "_row", "left").checkpoint()
+    own = own_licences(files).withColumn("_folder", folder).checkpoint()
 
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     granted = own.where(name.rlike(LICENCE_FILE) & F.col("licence").isNotNull()).groupBy(F.col("_folder").alias("_above")).agg(F.max(F.struct("score", "licence")).alias("_grant"))

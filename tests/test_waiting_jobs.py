@@ -73,6 +73,23 @@ def test_notices_take_stored_texts_with_them(spark, tmp_path):
     assert job() == {} and texts() == set()
 
 
+def test_taking_texts_out_spreads_over_tasks(spark, tmp_path):
+    d, run = str(tmp_path / "data"), str(tmp_path / "run")
+    for i in range(4):
+        write_feed(spark, f"{d}/tweet_feed.parquet", "tweets", [(i, status(20 * i + n)) for n in range(20)], 20 * i)
+    write_feed(spark, f"{d}/repost_feed.parquet", "reposts", [(9, json.dumps({"delete": {"status": {"id": 7}}}))])
+    # Treats these few rows as Spark treats many.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    for key, value in large.items():
+        spark.conf.set(key, value)
+    try:
+        assert reposts.statuses_after_deletes(spark, d, run_dir=run).count() == 79
+    finally:
+        for key in large:
+            spark.conf.unset(key)
+    assert len(spark.read.parquet(f"{run}/statuses").inputFiles()) > 1
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_alert_for_each_silence(spark, tmp_path, files):
     # Ann pauses for exactly five minutes, then for longer; Bob's last message is recent.

@@ -17,13 +17,18 @@ from tagstream.functions.text import tokens
 
 #: Offsets in a block.
 BLOCK = 4096
+#: Bytes of text that one task indexes, and uses of searched tokens that one task scores.
+#: Both take far more memory than the shuffled bytes by which Spark would size the tasks.
+TEXT_SHARE, USES_SHARE = 4_000_000, 250_000
 #: How soon repeated tokens stop adding to the score, and how much long messages lose.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
-def build_index(messages: DataFrame) -> DataFrame:
+def build_index(messages: DataFrame, size: int = 0) -> DataFrame:
     """Index of ``messages`` (partition, offset, payload), in the order in which to store it.
 
+    ``size`` tells about how many bytes of text they hold, which sets the number of tasks.
+
     Columns: token, partition, block, records, words (in those records), most (uses in one
     record), shortest (words of the shortest record) and entries, which hold each record's
     place in the block, uses n and length.  The null token stands for the messages
@@ -41,7 +46,7 @@ def build_index(messages: DataFrame) -> DataFrame:
     # One shuffle serves both groupings and the order of the files.  A block bounds the
     # rows of a token that stay together, however frequent the token is.
     key = ["token", "partition", "block"]
-    records = uses.repartitionByRange(*key).groupBy(*key, "place", "length").agg(F.count("*").cast("int").alias("n"))
+    records = uses.repartitionByRange(size // TEXT_SHARE + 1, *key).groupBy(*key, "place", "length").agg(F.count("*").cast("int").alias("n"))
     entry = F.when(F.col("token").isNotNull(), F.struct("place", "n", "length"))
     return (
         records.groupBy(*key)
@@ -75,16 +80,18 @@ def search_index(index: DataFrame, searches: Sequence[str], k: int = 10) -> Data
     counts = {r["token"]: r["n"] for r in rows.groupBy("token").agg(F.sum("records").alias("n")).collect()}  # searched tokens only
     weighed = [(s, t, math.log(1 + (every["n"] - counts[t] + 0.5) / (counts[t] + 0.5))) for s, t in asked if t in counts]
     terms = F.broadcast(spark.createDataFrame(weighed, "search string, token string, weight double"))
-    hits = rows.join(terms, "token")
-
     at = ["search", "partition", "block"]
+    uses = sum(counts[t] for _, t, _ in weighed)
+    hits = rows.join(terms, "token").repartition(uses // USES_SHARE + 1, *at)
+
     blocks = hits.groupBy(*at).agg(F.sum(F.col("weight") * _share(F.col("most"), F.col("shortest"), mean)).alias("bound"))
 
     def scores(chosen: DataFrame) -> DataFrame:
         found = hits.join(chosen, at, "left_semi").select("*", F.explode("entries").alias("entry"))
         score = F.col("weight") * _share(F.col("entry.n"), F.col("entry.length"), mean)
-        offset = F.col("block") * BLOCK + F.col("entry.place")
-        return found.groupBy("search", "partition", offset.alias("offset")).agg(F.sum(score).alias("score"))
+        # A block's rows are together already, so this grouping moves none.
+        summed = found.groupBy(*at, F.col("entry.place").alias("place")).agg(F.sum(score).alias("score"))
+        return summed.select("search", "partition", (F.col("block") * BLOCK + F.col("place")).alias("offset"), "score")
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("search").orderBy(F.round(F.log2("score"), 9).desc(), "partition", "offset")

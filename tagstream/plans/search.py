@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagstream.operators.search_index import build_index, search_index
 from tagstream.sources.feed import decoded_messages, distinct_records, read_feed
@@ -16,8 +17,10 @@ SEARCHES = ("#quillmoot ust", "zo hu fa")
 
 def store_message_index(spark: SparkSession, data_dir: str, path: str, topic: str = PLAIN_TOPIC) -> DataFrame:
     """Write the search index of a topic's archive to ``path`` and return it."""
-    readable = decoded_messages(read_feed(spark, table_path(data_dir, TEXT_FEED), topic), keep=("topic", "partition", "offset"))
-    build_index(distinct_records(readable)).write.parquet(path)
+    archive = read_feed(spark, table_path(data_dir, TEXT_FEED), topic)
+    size = archive.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    readable = decoded_messages(archive, keep=("topic", "partition", "offset"))
+    build_index(distinct_records(readable), size).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -3,8 +3,9 @@
 import math
 from datetime import datetime, timedelta, timezone
 
+from tagstream.operators import search_index as searching
 from tagstream.operators.search_index import BLOCK, build_index, search_index
-from tagstream.plans import boards
+from tagstream.plans import boards, search
 from tests.test_waiting_jobs import write_feed
 
 
@@ -45,3 +46,13 @@ def test_search_equals_scoring_every_message(spark):
         got = sorted(search_index(index, [search], 5).collect(), key=lambda r: r["rank"])
         assert [(-round(r["score"], 9), r["partition"], r["offset"]) for r in got] == sorted(scores)[:5]
     assert search_index(index.limit(0), ["fox"]).collect() == []
+
+
+def test_more_text_is_indexed_and_searched_by_more_tasks(spark, tmp_path, monkeypatch):
+    texts = [(i, f"fox w{i}") for i in range(40)]
+    write_feed(spark, f"{tmp_path}/text_feed.parquet", "chatter", texts)
+    monkeypatch.setattr(searching, "TEXT_SHARE", 50, raising=False)
+    monkeypatch.setattr(searching, "USES_SHARE", 10, raising=False)
+    index = search.store_message_index(spark, str(tmp_path), f"{tmp_path}/index")
+    assert len(index.inputFiles()) > 4
+    assert [r["offset"] for r in search_index(index, ["fox"], 3).orderBy("rank").collect()] == [0, 1, 2]

@@ -7,6 +7,10 @@ a lost executor costs no more than the round under way.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +51,35 @@ def chain_ends(links: DataFrame, folder: str) -> DataFrame:
     return ends.where("done").select("id", "end", "steps")
 
 
+#: Links that are searched for triangles together, on average.
+GROUP = 1_000_000
+
+
+def _triangles_in_group(links: pd.DataFrame) -> pd.DataFrame:
+    """Triangles by corner, from links (side, a, b) that hold the sides low-mid, low-high and mid-high."""
+    (low, mid), (start, high), (closing, end) = (links.loc[links["side"] == s, ["a", "b"]].to_numpy().T for s in range(3))
+    mids, ends = np.unique(closing), np.unique(end)
+    closed = np.sort(np.searchsorted(mids, closing) * len(ends) + np.searchsorted(ends, end))
+    # Links that no third side can meet are left out.
+    kept, able = np.isin(mid, mids), np.isin(high, ends)
+    low, mid, start, high = low[kept], mid[kept], start[able], high[able]
+    order = np.argsort(start)
+    start, high = start[order], high[order]
+    first = np.searchsorted(start, low)
+    fans = np.searchsorted(start, low, "right") - first
+    done, corners = np.cumsum(fans), []
+    cuts = np.searchsorted(done, np.arange(0, fans.sum(), GROUP), "right")
+    for lo, hi in zip(cuts, [*cuts[1:], len(low)]):
+        n = fans[lo:hi]
+        link = np.repeat(np.arange(lo, hi), n)
+        other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[link]
+        key = np.searchsorted(mids, mid)[link] * len(ends) + np.searchsorted(ends, high)[other]
+        found = closed[np.minimum(np.searchsorted(closed, key), len(closed) - 1)] == key
+        corners += [low[link[found]], mid[link[found]], high[other[found]]]
+    ids, counts = np.unique(np.concatenate([low[:0], *corners]), return_counts=True)
+    return pd.DataFrame({"id": ids, "triangles": counts})
+
+
 def triangle_counts(edges: DataFrame, folder: str) -> DataFrame:
     """How closely knit each name's neighbours are: name, neighbours, triangles, clustering.
 
@@ -57,26 +90,38 @@ def triangle_counts(edges: DataFrame, folder: str) -> DataFrame:
     Each link points to the end with more neighbours.  A name then has few links that
     start from it, at most the square root of twice their number, however popular it is,
     and each triangle is found once, from the end that two of its links start from.
+
+    Names are dealt into colours, and each three colours make a group that gets the links
+    between them.  So links are shuffled a few times each, but never pairs of links, which
+    are far more.
     """
     pair = F.array_sort(F.array("author", "mentioned"))
     links = edges.where("author <> mentioned").select(pair[0].alias("a"), pair[1].alias("b")).distinct()
     links = _stored(links, f"{folder}/links")
     ends = links.select(F.explode(F.array("a", "b")).alias("name"))
-    degrees = _stored(ends.groupBy("name").agg(F.count(F.lit(1)).alias("neighbours")), f"{folder}/degrees")
-
-    def rank(end: str) -> DataFrame:
-        return degrees.select(F.col("name").alias(end), F.struct("neighbours", "name").alias(f"rank_{end}"))
-
-    ranked = links.join(rank("a"), "a").join(rank("b"), "b")
-    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
-    directed = _stored(ranked.select(low.alias("low"), high.alias("high")), f"{folder}/directed")
-    left = directed.select("low", F.col("high").alias("mid"))
-    corners = left.join(directed, "low").where("mid < high")
-    closing = directed.select(F.col("low").alias("mid"), "high")
-    found = corners.join(closing, ["mid", "high"]).select(F.explode(F.array("low.name", "mid.name", "high.name")).alias("name"))
-    triangles = found.groupBy("name").agg(F.count(F.lit(1)).alias("triangles"))
+    counts = ends.groupBy("name").agg(F.count(F.lit(1)).alias("neighbours"))
+    # Numbered in sorted order, so the greater number has more neighbours.
+    ordered = counts.orderBy("neighbours", "name").withColumn("id", F.monotonically_increasing_id())
+    degrees = _stored(ordered, f"{folder}/degrees")
+
+    numbers = [degrees.select(F.col("name").alias(end), F.col("id").alias(f"id_{end}")) for end in ("a", "b")]
+    numbered = links.join(numbers[0], "a").join(numbers[1], "b")
+    directed = _stored(numbered.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")), f"{folder}/directed")
+
+    colours = math.ceil(math.sqrt(3 * directed.count() / GROUP)) or 1
+    a, b = (F.pmod(F.xxhash64(end), F.lit(colours)).cast("int") for end in ("a", "b"))
+    any_colour = F.col("colour")
+    sides = F.array(
+        *(
+            F.struct(F.lit(side).alias("side"), *(c.alias(k) for k, c in zip(("low", "mid", "high"), group)))
+            for side, group in enumerate([(a, b, any_colour), (a, any_colour, b), (any_colour, a, b)])
+        )
+    )
+    dealt = directed.withColumn("colour", F.explode(F.array(*map(F.lit, range(colours))))).select("a", "b", F.inline(sides))
+    found = dealt.groupBy("low", "mid", "high").applyInPandas(_triangles_in_group, "id bigint, triangles bigint")
+    triangles = found.groupBy("id").agg(F.sum("triangles").alias("triangles"))
     names = edges.select(F.explode(F.array("author", "mentioned")).alias("name")).distinct()
-    counted = names.join(degrees, "name", "left").join(triangles, "name", "left").na.fill(0, ["neighbours", "triangles"])
+    counted = names.join(degrees.join(triangles, "id", "left"), "name", "left").na.fill(0, ["neighbours", "triangles"])
     pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
     return counted.select("name", "neighbours", "triangles", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).alias("clustering"))
 

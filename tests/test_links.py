@@ -2,9 +2,11 @@
 
 import math
 import os
+from itertools import combinations
 
 import pytest
 
+from tagstream.operators import links as linking
 from tagstream.operators.links import attention_scores, chain_ends, triangle_counts
 from tagstream.plans import boards, signed, topic_counts, tweets
 
@@ -68,3 +70,18 @@ def test_triangles_of_a_small_graph(spark, tmp_path):
     got = {tuple(r) for r in triangle_counts(edges, str(tmp_path / "some")).collect()}
     assert got == {("a", 4, 3, 0.5), ("b", 3, 3, 1.0), ("c", 3, 3, 1.0), ("d", 3, 3, 1.0), ("e", 1, 0, None), ("f", 0, 0, None)}
     assert triangle_counts(edges.limit(0), str(tmp_path / "none")).collect() == []
+
+
+def test_triangles_are_found_without_shuffling_pairs_of_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linking, "GROUP", 300, raising=False)  # several colours
+    names = [f"n{i}" for i in range(40)]
+    rows = [(a, b) for i, (a, b) in enumerate(combinations(names, 2)) if i % 7]
+    tied = {frozenset(r) for r in rows}
+    want = dict.fromkeys(names, 0)
+    for three in combinations(names, 3):
+        if all(frozenset(p) in tied for p in combinations(three, 2)):
+            for name in three:
+                want[name] += 1
+    got = triangle_counts(spark.createDataFrame(rows, "author string, mentioned string"), str(tmp_path))
+    assert {r["name"]: r["triangles"] for r in got.collect()} == want
+    assert "FlatMapGroupsInPandas" in got._jdf.queryExecution().optimizedPlan().toString()

smoothed_chain_scores: shuffle a transition as one text

Symptom: smoothed_chain_scores shuffled many times more data than it read, as every lookup sent three word columns for each transition and the pair counts were worked out several times.
Evidence: on 0.03 GB of input it wrote 1,157 MB of shuffle data and read 1,236 MB, with 13.0 million rows read.
Fix: transitions are grouped and joined by one text of their three words, whose parts are the shorter contexts, and all lookups are one plan, in which Spark uses equal shuffles again instead of a stored table in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1786 -> 1955 s, shuffle 9.67 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 336 -> 419 MB; at 6 GB of input CPU 7248 -> 6481 s, shuffle 49.86 -> 34.63 GB, spill 0.13 -> 0.00 GB, read 5.03 -> 2.63 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 839 -> 789 MB; with hot keys, at 1 GB of input CPU 1679 -> 1513 s, shuffle 9.67 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 419 MB.

@@ -62,9 +62,25 @@ def explode_transitions(lines: DataFrame, text: str = "value", keep: Sequence[st
     return triples.select(*keep, "t.*")
 
 
+def transition_text() -> Column:
+    """word1, word2 and next with single spaces between them: the key to group and join transitions by.
+
+    Words hold no space, so each transition has a text of its own, which begins with its
+    context.  One text takes up far less of a shuffle than three columns do.
+    """
+    return F.concat_ws(" ", "word1", "word2", "next")
+
+
+def transition_words(text: str) -> list[Column]:
+    """The columns word1, word2 and next of a ``transition_text``."""
+    word2 = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
+    return [F.substring_index(text, " ", 1).alias("word1"), word2.alias("word2"), F.substring_index(text, " ", -1).alias("next")]
+
+
 def transition_counts(lines: DataFrame, text: str = "value") -> DataFrame:
     """Occurrences of each (word1, word2, next) over the lines: word1, word2, next, n."""
-    return explode_transitions(lines, text).groupBy("word1", "word2", "next").agg(F.count(F.lit(1)).alias("n"))
+    counts = explode_transitions(lines, text).groupBy(transition_text().alias("transition")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(*transition_words("transition"), "n")
 
 
 def with_probability(counts: DataFrame) -> DataFrame:
@@ -73,9 +89,11 @@ def with_probability(counts: DataFrame) -> DataFrame:
     Every line passes through the start context.  Its total is summed in each task
     first and joined back, so its transitions never meet in one task.
     """
-    totals = counts.groupBy("word1", "word2").agg(F.sum("n").alias("total"))
-    return counts.join(totals, ["word1", "word2"]).select(
-        "word1", "word2", "next",
+    known = counts.select(transition_text().alias("transition"), "n")
+    context = F.substring_index("transition", " ", 2)
+    totals = known.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
+    return known.join(totals, context == F.col("context")).select(
+        *transition_words("transition"),
         F.col("n").cast("bigint").alias("n"),
         (F.col("n") / F.col("total")).cast("double").alias("probability"),
     )
@@ -84,35 +102,42 @@ def with_probability(counts: DataFrame) -> DataFrame:
 def smoothed_probabilities(counts: DataFrame, wanted: DataFrame, discount: float = 0.75) -> DataFrame:
     """Probability of each transition in ``wanted`` (word1, word2, next), known to the chain or not.
 
+    Output: word1, word2, next, probability, and their ``transition_text`` as ``transition``.
+
     Interpolated smoothing after Kneser and Ney, *Improved Backing-off for M-gram Language
     Modeling*, 1995.  Each known transition gives up ``discount`` of its count, and what a
     context saves goes to all words by a shorter context.  There a word counts by the
     different words it has followed, not by how often.  In every context the known words
     and one unknown word sum to 1.  ``counts`` is a transition table with column n.
 
-    Hot contexts are summed in each task first; ``wanted`` should hold each transition once.
+    Hot contexts are summed in each task first, and each transition is looked up once,
+    however often ``wanted`` holds it.
     """
-    pairs = counts.groupBy("word2", "next").agg(F.count(F.lit(1)).alias("c2"))
-    words = pairs.groupBy("next").agg(F.count(F.lit(1)).alias("c1"))
+    known = counts.select(transition_text().alias("transition"), F.col("n").alias("c3"))
+    first_two, last_two = F.substring_index("transition", " ", 2), F.substring_index("transition", " ", -2)
+    pairs = known.groupBy(last_two.alias("pair")).agg(F.count(F.lit(1)).alias("c2"))
+    words = pairs.groupBy(F.substring_index("pair", " ", -1).alias("word")).agg(F.count(F.lit(1)).alias("c1"))
     all_words = words.agg(F.coalesce(F.sum("c1"), F.lit(0)).alias("t1"), F.count(F.lit(1)).alias("k1"))
-    t1, k1 = all_words.first()  # two numbers
-    after_two = counts.groupBy("word1", "word2").agg(F.sum("n").alias("t3"), F.count(F.lit(1)).alias("k3"))
-    after_one = pairs.groupBy("word2").agg(F.sum("c2").alias("t2"), F.count(F.lit(1)).alias("k2"))
+    after_two = known.groupBy(first_two.alias("two")).agg(F.sum("c3").alias("t3"), F.count(F.lit(1)).alias("k3"))
+    after_one = pairs.groupBy(F.substring_index("pair", " ", 1).alias("one")).agg(F.sum("c2").alias("t2"), F.count(F.lit(1)).alias("k2"))
     found = (
-        wanted.join(counts.select("word1", "word2", "next", F.col("n").alias("c3")), ["word1", "word2", "next"], "left")
-        .join(after_two, ["word1", "word2"], "left")
-        .join(pairs, ["word2", "next"], "left")
-        .join(after_one, "word2", "left")
-        .join(words, "next", "left")
+        wanted.select(transition_text().alias("transition")).distinct()
+        .join(known, "transition", "left")
+        .join(after_two, first_two == F.col("two"), "left")
+        .join(pairs, last_two == F.col("pair"), "left")
+        .join(after_one, F.substring_index(last_two, " ", 1) == F.col("one"), "left")
+        .join(words, F.substring_index("transition", " ", -1) == F.col("word"), "left")
+        .crossJoin(F.broadcast(all_words))  # one row
     )
 
     def mixed(count: str, total: Column, kinds: Column, shorter: Column) -> Column:
         own = F.greatest(F.coalesce(F.col(count), F.lit(0)) - F.lit(discount), F.lit(0.0))
         return F.when(total > 0, (own + discount * kinds * shorter) / total).otherwise(shorter)
 
-    any_word = mixed("c1", F.lit(t1), F.lit(k1), F.lit(1 / (k1 + 1)))
+    any_word = mixed("c1", F.col("t1"), F.col("k1"), 1 / (F.col("k1") + 1))
     by_one = mixed("c2", F.col("t2"), F.col("k2"), any_word)
-    return found.select("word1", "word2", "next", mixed("c3", F.col("t3"), F.col("k3"), by_one).alias("probability"))
+    probability = mixed("c3", F.col("t3"), F.col("k3"), by_one)
+    return found.select(*transition_words("transition"), probability.alias("probability"), "transition")
 
 
 def merge_counts(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tagstream.operators.markov import (
     sampling_index,
     smoothed_probabilities,
     transition_counts,
+    transition_text,
     with_probability,
 )
 from tagstream.sources.feed import KafkaTopics, decoded_messages, distinct_records, read_feed
@@ -72,9 +73,8 @@ def smoothed_chain_scores(spark: SparkSession, data_dir: str, topic: str = PLAIN
     model = markov_transitions(spark, data_dir, run)
     msgs = decoded_messages(read_feed(spark, table_path(data_dir, TEXT_FEED), topic), ("topic", "partition", "offset", "timestamp"))
     steps = explode_transitions(distinct_records(msgs, time_col="ts"), "payload", ("partition", "offset"))
-    wanted = steps.select("word1", "word2", "next").distinct()
-    smoothed_probabilities(model, wanted).write.mode("overwrite").parquet(f"{run}/probabilities")
-    scored = steps.join(spark.read.parquet(f"{run}/probabilities"), ["word1", "word2", "next"])
+    probabilities = smoothed_probabilities(model, steps).select("transition", "probability")
+    scored = steps.select("partition", "offset", transition_text().alias("transition")).join(probabilities, "transition")
     return scored.groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("transitions"), F.sum(F.ln("probability")).alias("log_probability")
     )

@@ -89,11 +89,10 @@ def with_probability(counts: DataFrame) -> DataFrame:
     Every line passes through the start context.  Its total is summed in each task
     first and joined back, so its transitions never meet in one task.
     """
-    known = counts.select(transition_text().alias("transition"), "n")
-    context = F.substring_index("transition", " ", 2)
-    totals = known.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-    return known.join(totals, context == F.col("context")).select(
-        *transition_words("transition"),
+    known = counts.select(F.concat_ws(" ", "word1", "word2").alias("context"), "next", "n")
+    totals = known.groupBy("context").agg(F.sum("n").alias("total"))
+    return known.join(totals, "context").select(
+        F.substring_index("context", " ", 1).alias("word1"), F.substring_index("context", " ", -1).alias("word2"), "next",
         F.col("n").cast("bigint").alias("n"),
         (F.col("n") / F.col("total")).cast("double").alias("probability"),
     )

@@ -55,10 +55,11 @@ def message_chain_scores(spark: SparkSession, data_dir: str, topic: str = PLAIN_
     many of them the chain has ``known``, and the sum of those natural logarithms.
     A message the generator wrote has no unknown transition.
     """
-    model = markov_transitions(spark, data_dir, run_dir).select("word1", "word2", "next", F.ln("probability").alias("log_p"))
+    transition = transition_text().alias("transition")
+    model = markov_transitions(spark, data_dir, run_dir).select(transition, F.ln("probability").alias("log_p"))
     msgs = decoded_messages(read_feed(spark, table_path(data_dir, TEXT_FEED), topic), ("topic", "partition", "offset", "timestamp"))
     steps = explode_transitions(distinct_records(msgs, time_col="ts"), "payload", ("partition", "offset"))
-    return steps.join(model, ["word1", "word2", "next"], "left").groupBy("partition", "offset").agg(
+    return steps.select("partition", "offset", transition).join(model, "transition", "left").groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("transitions"), F.count("log_p").alias("known"), F.sum("log_p").alias("log_probability")
     )
 

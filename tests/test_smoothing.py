@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from tagstream.operators.markov import smoothed_probabilities, transition_counts, with_probability
-from tagstream.plans.corpus import smoothed_chain_scores
+from tagstream.plans.corpus import message_chain_scores, smoothed_chain_scores
 from tests.tables import data_folder, envelope_rows
 
 
@@ -60,3 +60,16 @@ def test_a_repeated_transition_counts_each_time_in_a_message(spark):
     found = {r["offset"]: r for r in smoothed_chain_scores(spark, folder).collect()}
     assert {k: r["transitions"] for k, r in found.items()} == {0: 7, 1: 3}
     assert found[0]["log_probability"] < found[1]["log_probability"] < 0
+
+
+def test_messages_are_scored_by_whole_transitions(spark):
+    # Made up: the second message shares words with the corpus, but no three in a row.
+    messages = envelope_rows(["a b a", "b b c", None, "  "], "chatter")
+    scores = message_chain_scores(spark, data_folder(spark, text_rows=messages + messages[:1], corpus=["a b a", "a b a"]))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a large chain is shuffled
+    try:
+        assert not [k for k in shuffle_keys(scores) if "word" in k]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert {tuple(r)[1:] for r in scores.collect()} == {(0, 4, 4, 0.0), (1, 4, 0, None)}

@@ -46,14 +46,16 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def unseen_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
+def unseen_records(records: DataFrame, ranges: DataFrame, own: DataFrame | None = None) -> DataFrame:
     """One row for each record of ``records`` whose offset lies in none of ``ranges``.
 
     Records and ranges are sorted together, block by block, so each record is compared
     with its neighbours only.  Of the ranges, only the blocks that ``records`` reach count.
+    How far they reach is read from ``own``, their ``offset_ranges``, if the caller has them.
     """
     place = ["topic", "partition"]
-    reach = records.groupBy(*place).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    own = offset_ranges(records) if own is None else own
+    reach = own.groupBy(*place).agg(F.min("range_start").alias("first"), F.max("range_end").alias("last"))
     near = ranges.join(reach, place).where("range_start <= last and range_end >= first")
     blocks = F.sequence(_block(F.greatest("range_start", "first")), _block(F.least("range_end", "last")))
     marks = near.select(*place, "range_start", "range_end", F.explode(blocks).alias("block")).select(

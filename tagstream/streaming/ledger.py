@@ -38,8 +38,13 @@ class OffsetLedger:
 
         def take(batch: DataFrame, batch_id: int) -> None:
             known = self.ranges(batch.sparkSession, before=batch_id)
-            if sink:
-                sink(unseen_records(batch, known), batch_id)
-            self.sink(merge_ranges(known.unionByName(offset_ranges(batch))), batch_id)
+            # The batch's own ranges are few.  Kept for both uses, they save a read of the batch.
+            own = offset_ranges(batch).persist()
+            try:
+                if sink:
+                    sink(unseen_records(batch, known, own), batch_id)
+                self.sink(merge_ranges(known.unionByName(own)), batch_id)
+            finally:
+                own.unpersist()
 
         return take

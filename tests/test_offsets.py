@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagstream.operators import offsets
 from tagstream.plans import feeds
 from tagstream.sources.feed import ENVELOPE_SCHEMA
+from tagstream.streaming.ledger import OffsetLedger
 
 
 def records(spark, rows):
@@ -50,3 +51,18 @@ def test_ledger_is_the_same_for_any_order_and_stops(spark, tmp_path, files_at_on
     assert [r[:4] for r in got] == [("t", p, a, b) for p in (0, 1) for a, b in ((0, 6), (8, 19), (21, 29))]
     assert sum(r[4] for r in got) == 15
     assert len(os.listdir(f"{run}/seen")) <= 3 * 10
+
+
+def test_ledger_reads_a_batch_once_for_records_and_once_for_ranges(spark, tmp_path):
+    read, got = spark.sparkContext.accumulator(0), []
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    take = OffsetLedger(str(tmp_path / "seen")).once_each(lambda batch, _: got.append(sorted(r["offset"] for r in batch.collect())))
+    for batch_id, batch_offsets in enumerate(([0, 1, 1, 4], [1, 2, 4, 5, 5], [1, 2, 4, 5, 5])):
+        rows = spark.sparkContext.parallelize([("t", 0, o, None) for o in batch_offsets], 2).map(seen)
+        take(spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string"), min(batch_id, 1))
+    assert got == [[0, 1, 4], [2, 5], [2, 5]]  # the last batch repeats the one before it, as after a failure
+    assert read.value == 2 * (4 + 5 + 5)
